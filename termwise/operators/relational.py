@@ -134,27 +134,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def dense_sequence(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+def dense_sequence(df: DataFrame, order: Sequence[str], name: str, buckets: int | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` without funnelling them into one task.
 
-    Rows are range-partitioned and sorted on ``order``; a per-partition position
-    comes from ``monotonically_increasing_id`` (partition index in the high
-    bits). After materializing, per-partition row counts (one row per partition)
-    give each partition's offset, which is broadcast back.
+    The first order column (numeric) is cut into ``buckets`` ranges at its
+    approximate quantiles; the cut points are one bounded list of values. Each
+    bucket is numbered by a window partitioned on the bucket, and a bucket's
+    offset is the row count of all lower buckets (a table of ``buckets`` rows,
+    broadcast back). Every step is a function of the data, so recomputing any
+    part after a lost executor gives the same numbers.
     """
-    order = [col(c) for c in order]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(ranged.withColumn("__pos", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("__part", F.shiftright(F.col("__pos"), 33))
-    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: a bounded table, safe to order in one task.
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    ).select("__part", "__offset")
-    # Positions inside a partition are consecutive from 0 in the low 33 bits.
-    local = F.col("__pos").bitwiseAND(F.lit((1 << 33) - 1))
-    out = ranged.join(F.broadcast(offsets), "__part")
-    out = out.withColumn(name, (F.col("__offset") + local + 1).cast("int"))
-    return out.drop("__pos", "__part", "__offset")
+    spark = df.sparkSession
+    k = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first = order[0]
+    probs = [i / k for i in range(1, k)]
+    cuts = []
+    if probs:
+        row = df.agg(F.percentile_approx(first, probs, 10_000).alias("q")).first()
+        cuts = sorted(set(row["q"] or []))
+    bucket = (F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col(first)))
+              if cuts else F.lit(0))
+    keyed = df.withColumn("__bucket", bucket)
+    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per bucket: a bounded table, safe to order in one task.
+    offsets = counts.select("__bucket", F.coalesce(
+        F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("__offset"))
+    local = F.row_number().over(Window.partitionBy("__bucket").orderBy(*order))
+    out = keyed.join(F.broadcast(offsets), "__bucket")
+    out = out.withColumn(name, (F.col("__offset") + local).cast("int"))
+    return out.drop("__bucket", "__offset")

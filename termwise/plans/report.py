@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, ReportConfig
-from . import calendar as cal
+from . import term_calendar as cal
 from . import classify as cl
 from . import progress as pg
 from . import roster as ro

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import concat_skip_null, term_label
 from ..sources.tables import Sources
-from . import calendar as cal
+from . import term_calendar as cal
 from . import classify as cl
 from . import progress as pg
 
