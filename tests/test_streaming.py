@@ -85,3 +85,24 @@ def test_late_windows_account_for_every_row(spark, feed):
     assert counted + n_late == table.count()
     assert n_late > 0
     assert daily.where("closed").count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enrollment_merge_stream_equals_batch_merge(spark, data_root, folder):
+    from termwise.plans.merge import merged_enrollments
+    from termwise.streaming.enrollment_feed import run_enrollment_merge_stream
+
+    base = os.path.join(data_root, folder)
+    src = Sources(spark, base)
+    parts = tempfile.mkdtemp(prefix="termwise-updates-parts-")
+    (src.enrollment_updates.repartitionByRange(4, "upd_id").sortWithinPartitions("upd_id")
+     .write.mode("overwrite").parquet(parts + "/all"))
+    files = sorted(f for f in os.listdir(parts + "/all") if f.endswith(".parquet"))
+    watched = tempfile.mkdtemp(prefix="termwise-watched-")
+    out = tempfile.mkdtemp(prefix="termwise-stream-out-")
+    _release(parts + "/all", watched, files[:2])
+    run_enrollment_merge_stream(spark, base, out, source=watched, max_files=1)
+    _release(parts + "/all", watched, files[2:])
+    _release(parts + "/all", watched, files[:1], prefix="again-")
+    result = run_enrollment_merge_stream(spark, base, out, source=watched, max_files=1)
+    assert rows(result.collect()) == rows(merged_enrollments(src).collect())
