@@ -1,6 +1,7 @@
 """Streaming jobs survive stops, restarts and redelivered files, and end equal
 to the same computation over the whole table."""
 
+import itertools
 import os
 import shutil
 import tempfile
@@ -28,9 +29,17 @@ def feed(spark, data_root):
     return base, table, parts + "/all", files
 
 
+_ARRIVALS = itertools.count(1)
+
+
 def _release(src_dir, watched, names, prefix=""):
+    """Copy files into the watched folder with strictly increasing modification
+    times: the file source takes new files in that order."""
     for n in names:
-        shutil.copy(os.path.join(src_dir, n), os.path.join(watched, prefix + n))
+        dest = os.path.join(watched, prefix + n)
+        shutil.copy(os.path.join(src_dir, n), dest)
+        t = 1_700_000_000 + next(_ARRIVALS)
+        os.utime(dest, (t, t))
 
 
 def _run_in_stages(job, spark, feed):
