@@ -102,7 +102,10 @@ def cohort_year_lookup(members: DataFrame, years: DataFrame) -> DataFrame:
     keys = (members.where(F.col("hp3_pidm").isNotNull())
             .select(F.col("hp3_pidm").alias("pidm"), F.col("hp3_term_code").alias("term_code"))
             .distinct())
-    return keys.join(years.distinct(), ["pidm", "term_code"], "left").select("pidm", "term_code", "year_code")
+    # Year rows of one (pidm, term) are copies of each other: keep one per key,
+    # grouped on the join key so the join reuses that partitioning.
+    one = years.dropDuplicates(["pidm", "term_code"])
+    return keys.join(one, ["pidm", "term_code"], "left").select("pidm", "term_code", "year_code")
 
 
 def course_registrants(registrations: DataFrame, cur: int | None, cfg: ReportConfig) -> DataFrame:

@@ -32,11 +32,13 @@ LATEST_COLUMNS = (
 def latest_enrollment(enrollments: DataFrame) -> DataFrame:
     """Distinct attribute rows at each student's highest enrolled term, ties kept.
 
-    The distinct runs after the window, on data already hash-partitioned by
-    pidm, so it adds no shuffle.
+    Rows are made distinct first: the partial aggregate collapses repeated
+    copies inside each map task, so however many copies one row has, the
+    shuffle carries at most one per task, and the ranking window then sees
+    one row per distinct attribute set.
     """
-    rows = enrollments.select(*[F.col(s).alias(d) for s, d in LATEST_COLUMNS])
-    return latest_rows(rows, "pidm", "termcode").distinct()
+    rows = enrollments.select(*[F.col(s).alias(d) for s, d in LATEST_COLUMNS]).distinct()
+    return latest_rows(rows, "pidm", "termcode")
 
 
 def in_report_terms(termcode: str, award_terms: Sequence[int], term_floor: int):
@@ -172,7 +174,7 @@ def transfer_milestone(students: DataFrame, enrollments: DataFrame, gpa_lifetime
     cohort = members.where(F.col("hp3_term_code") == F.lit(cur))
     rows = exclude_null_aware(rows, cohort, left_key="pidm", right_key="hp3_pidm",
                               left_part="termcode", right_part="hp3_term_code")
-    ug = undergrad_gpa(gpa_lifetime, cfg).select("pidm", "credits").distinct()
+    ug = undergrad_gpa(gpa_lifetime, cfg).select("pidm", "credits").dropDuplicates(["pidm"])
     rows = rows.join(ug, "pidm", "left")
     credits0 = F.coalesce(F.col("credits"), F.lit(0))
     label = (F.when(F.col("enr_category_code") == cfg.new_category, F.lit(cfg.milestone_first))

@@ -66,10 +66,13 @@ def source_validation(src: Sources, tables: tuple[str, ...] = tuple(SCHEMAS)) ->
             parts.append(bad.agg(F.lit(name).alias("table_name"), F.lit("unknown_term").alias("rule"),
                                  F.count(F.lit(1)).alias("violations")))
         if name in STUDENT_KEY and name != "students":
+            # Count rows per student first (map-side combined), so a student
+            # holding a large share of a table is one row in the anti join.
             p = STUDENT_KEY[name]
-            bad = df.where(F.col(p).isNotNull()).join(student_keys, F.col(p) == F.col("__p"), "left_anti")
+            per = df.where(F.col(p).isNotNull()).groupBy(F.col(p).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
+            bad = per.join(student_keys, F.col("__k") == F.col("__p"), "left_anti")
             parts.append(bad.agg(F.lit(name).alias("table_name"), F.lit("orphan_student").alias("rule"),
-                                 F.count(F.lit(1)).alias("violations")))
+                                 F.coalesce(F.sum("__c"), F.lit(0)).alias("violations")))
     total = totals[0]
     for t in totals[1:]:
         total = total.unionByName(t)
@@ -86,6 +89,24 @@ def source_validation(src: Sources, tables: tuple[str, ...] = tuple(SCHEMAS)) ->
                       F.col("rows").cast("long").alias("rows"))
 
 
+COPY_CHUNK = 100_000
+
+
+def _regenerate_copies(groups: DataFrame, n: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """``n - 1`` rows per group (the surplus copies of a repeated row).
+
+    A group is first cut into chunks of at most ``chunk`` copies; the chunk
+    rows are spread round-robin over the cluster before each is expanded, so a
+    row repeated millions of times is regenerated by many tasks, not one.
+    """
+    extra = F.col(n) - 1
+    chunks = groups.where(extra > 0).withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.floor((extra - 1) / chunk))))
+    chunks = chunks.withColumn("__size", F.least(F.lit(chunk), extra - F.col("__chunk") * chunk))
+    spread = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__size")))).drop(
+        "__chunk", "__size", "__copy")
+
+
 def _quarantine(df: DataFrame, reason: Column, out_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into (clean, quarantined-with-reason).
 
@@ -98,9 +119,7 @@ def _quarantine(df: DataFrame, reason: Column, out_cols: list[str]) -> tuple[Dat
     groups = (tagged.where(F.col("__reason").isNull()).drop("__reason")
               .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")))
     clean = groups.drop("__n")
-    copies = (groups.where(F.col("__n") > 1)
-              .withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__n"))))
-              .withColumn("__reason", F.lit("repeated_row")))
+    copies = _regenerate_copies(groups.where(F.col("__n") > 1), "__n").withColumn("__reason", F.lit("repeated_row"))
     quarantined = (flagged.select(*out_cols, F.col("__reason").alias("reason"))
                    .unionByName(copies.select(*out_cols, F.col("__reason").alias("reason"))))
     return clean, quarantined
@@ -233,22 +252,30 @@ def run_partnership_spelling_audit(spark: SparkSession, base_dir: str) -> DataFr
     return partnership_spelling_audit(Sources(spark, base_dir).enrollments)
 
 
-def duplicate_student_contacts(students: DataFrame) -> DataFrame:
+PAIR_CHUNK = 2_000
+
+
+def duplicate_student_contacts(students: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Unordered pairs of students whose trimmed, lower-cased emails are equal.
 
-    An equi-join on the match key: its output grows with the square of each
-    shared address's group size, which the extract keeps at two or three
-    records per address.
+    The output is quadratic in the size of each shared address, so large
+    groups are split: members of an address with ``g`` students fall into
+    ``ceil(g / chunk)`` buckets, every member is offered to every bucket, and
+    the join on (address, bucket) gives each task one bucket's share of the
+    pairs. An address shared by a third of all students is then paired by many
+    tasks instead of one, and each pair is still formed exactly once.
     """
     keyed = (students.select(F.col("stu_pidm").alias("pidm"), F.lower(trim_ws("stu_email")).alias("email"))
              .where(F.col("email").isNotNull() & (F.col("email") != "")).distinct())
-    # Only addresses held by two or more students take part in the join.
-    shared = keyed.groupBy("email").agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") >= 2)
-    keyed = keyed.join(shared.select("email"), "email", "left_semi")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    pairs = a.join(b, (F.col("a.email") == F.col("b.email")) & (F.col("a.pidm") < F.col("b.pidm")))
-    return pairs.select(F.col("a.pidm").alias("pidm_a"), F.col("b.pidm").alias("pidm_b"),
-                        F.col("a.email").alias("email"))
+    sizes = keyed.groupBy("email").agg(F.count(F.lit(1)).alias("__g")).where(F.col("__g") >= 2)
+    members = keyed.join(sizes, "email").withColumn("__buckets", F.ceil(F.col("__g") / chunk).cast("int"))
+    members = members.withColumn("__b", F.pmod(F.xxhash64("pidm"), F.col("__buckets")).cast("int"))
+    offered = members.select(F.col("email").alias("a_email"), F.col("pidm").alias("pidm_a"),
+                             F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("a_to"))
+    held = members.select(F.col("email").alias("b_email"), F.col("pidm").alias("pidm_b"), F.col("__b").alias("b_b"))
+    pairs = offered.join(held, (F.col("a_email") == F.col("b_email")) & (F.col("a_to") == F.col("b_b"))
+                         & (F.col("pidm_a") < F.col("pidm_b")))
+    return pairs.select("pidm_a", "pidm_b", F.col("a_email").alias("email"))
 
 
 def run_duplicate_student_contacts(spark: SparkSession, base_dir: str) -> DataFrame:

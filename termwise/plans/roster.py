@@ -65,18 +65,30 @@ def student_contact(students: DataFrame) -> DataFrame:
         F.substring("stu_zip", 1, 5).alias("zipcode"), "stu_state")
 
 
-def population_latest(run: ReportRun) -> DataFrame:
-    """Latest-enrollment rows of report-population students (students row required)."""
+def population_latest(run: ReportRun, require_student: bool = True) -> DataFrame:
+    """Latest-enrollment rows of report-population students.
+
+    ``require_student`` keeps only students with a students row; callers that
+    inner-join the students table anyway skip that extra semi join.
+    """
     latest = pg.latest_enrollment(run.src.enrollments)
     latest = latest.where(pg.in_report_terms("termcode", run.award_terms, run.cfg.term_floor))
+    if not require_student:
+        return latest
     known = run.src.students.select(F.col("stu_pidm").alias("pidm"))
     return latest.join(known, "pidm", "left_semi")
 
 
 def with_ug_credits(df: DataFrame, run: ReportRun, keep_gpa: bool = False) -> DataFrame:
+    """Left-join the student's undergraduate credits (and GPA).
+
+    Lifetime rows of one student and level are copies of each other, so one
+    row per pidm is kept; grouping on pidm alone lets the join reuse that
+    partitioning instead of shuffling again.
+    """
     ug = pg.undergrad_gpa(run.src.gpa_lifetime, run.cfg)
     ug = ug if keep_gpa else ug.select("pidm", "credits")
-    return df.join(ug.distinct(), "pidm", "left")
+    return df.join(ug.dropDuplicates(["pidm"]), "pidm", "left")
 
 
 def with_graduation_lookups(df: DataFrame, run: ReportRun) -> DataFrame:
@@ -142,7 +154,8 @@ def course_flags(run: ReportRun) -> DataFrame:
 def student_roster(run: ReportRun) -> DataFrame:
     """The 26-column roster, distinct over all columns."""
     src, cfg, cur = run.src, run.cfg, run.cur
-    rows = population_latest(run)
+    # The inner join with the contact columns also requires a students row.
+    rows = population_latest(run, require_student=False)
     rows = rows.join(student_contact(src.students), "pidm")
     rows = with_ug_credits(rows, run, keep_gpa=True)
     rows = with_graduation_lookups(rows, run)
