@@ -45,14 +45,13 @@ class ReportRun:
     cfg: ReportConfig
     cur: int | None
     award_terms: tuple[int, ...]
+    calendar_rows: int = 0
 
     @classmethod
     def open(cls, spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> "ReportRun":
         src = Sources(spark, base_dir)
-        calendar = src.term_calendar
-        cur = cal.resolve_current_term(calendar, cfg.as_of)
-        award = tuple(cal.award_year_term_list(calendar, cfg))
-        return cls(src, cfg, cur, award)
+        cur, award, n = cal.resolve_run_terms(src.term_calendar, cfg)
+        return cls(src, cfg, cur, tuple(award), n)
 
 
 def student_contact(students: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def with_graduation_lookups(df: DataFrame, run: ReportRun) -> DataFrame:
     df = df.join(pg.applicant_lookup(src.degree_applications, cur), "pidm", "left")
     df = df.join(pg.near_completion_lookup(near), "pidm", "left")
     df = df.withColumn("credits0", cl.credits_zero("credits"))
-    return cal.with_projected_terms(df, src.term_calendar, cur, cfg)
+    return cal.with_projected_terms(df, src.term_calendar, cur, cfg, calendar_rows=run.calendar_rows)
 
 
 def graduation_status(run: ReportRun) -> DataFrame:
@@ -113,7 +112,7 @@ def projected_term(run: ReportRun) -> DataFrame:
     """Remaining 15-credit terms and the term reaching 180 credits, per population student."""
     pop = pg.report_population(run.src.students, run.src.enrollments, run.award_terms, run.cfg.term_floor)
     rows = with_ug_credits(pop.select("pidm"), run).withColumn("credits0", cl.credits_zero("credits"))
-    rows = cal.with_projected_terms(rows, run.src.term_calendar, run.cur, run.cfg)
+    rows = cal.with_projected_terms(rows, run.src.term_calendar, run.cur, run.cfg, calendar_rows=run.calendar_rows)
     return rows.select("pidm", "remaining_terms", "term_no_summer", "term_all")
 
 

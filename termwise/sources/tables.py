@@ -9,7 +9,7 @@ load time is cheaper than a silently wrong report.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -112,15 +112,19 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """Lazily loaded source tables of one extract folder."""
+    """Source tables of one extract folder, each read and checked once per
+    ``Sources`` object (file listing and footer reads happen on first use)."""
 
     spark: SparkSession
     base_dir: str
+    _loaded: dict = field(default_factory=dict, compare=False, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return load_table(self.spark, self.base_dir, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.base_dir, name)
+        if name not in self._loaded:
+            self._loaded[name] = load_table(self.spark, self.base_dir, name)
+        return self._loaded[name]
