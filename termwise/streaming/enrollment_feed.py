@@ -1,11 +1,13 @@
 """The enrollment change feed applied continuously to the enrollments table.
 
-Each micro-batch produces a new version of the table together with the last
-change number applied per enrollment key, both inside one version folder
-``v=<batch id>`` published with a single rename. A replayed batch finds its
-version and skips; the current table is the highest version. Changes whose
-number is not above the key's last applied one (redeliveries, stragglers)
-are dropped, so a change never undoes a later one.
+The base table is never rewritten. Each micro-batch publishes a new version
+folder ``v=<batch id>`` (one rename) holding an overlay: the keys the feed has
+touched so far, the current rows of those keys, and the last change number
+applied per key. The current table is the base without the touched keys plus
+the overlay rows, so a batch costs work proportional to the feed, not to the
+table. A replayed batch finds its version and skips; changes whose number is
+not above the key's last applied one (redeliveries, stragglers) are dropped,
+so a change never undoes a later one.
 """
 
 from __future__ import annotations
@@ -36,12 +38,22 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
 
 
 def latest_state(spark: SparkSession, folder: str, before: int | None = None):
-    """(table, applied) of the highest version below ``before``, or None."""
+    """(overlay rows, touched keys with last change number) of the highest
+    version below ``before``, or None before the first version."""
     vs = [v for v in _versions(spark, folder) if before is None or v < before]
     if not vs:
         return None
     v = f"{folder}/v={vs[-1]}"
-    return spark.read.parquet(f"{v}/table"), spark.read.parquet(f"{v}/applied")
+    return spark.read.parquet(f"{v}/rows"), spark.read.parquet(f"{v}/applied")
+
+
+def current_table(base: DataFrame, state) -> DataFrame:
+    """The base table with the overlay applied."""
+    if state is None:
+        return base
+    rows, applied = state
+    kept = base.join(applied.select(*KEY), list(KEY), "left_anti").select(*base.columns)
+    return kept.unionByName(rows.select(*base.columns))
 
 
 def merge_batch(spark: SparkSession, folder: str, base: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -50,19 +62,28 @@ def merge_batch(spark: SparkSession, folder: str, base: DataFrame, batch: DataFr
         return
     state = latest_state(spark, folder, before=batch_id)
     if state is None:
-        table = base
+        rows = base.limit(0)
         applied = spark.createDataFrame([], "enr_pidm bigint, enr_term_code int, enr_program_code string, "
                                             "last_upd_id bigint")
     else:
-        table, applied = state
+        rows, applied = state
     changes = clean_changes(batch).join(applied, list(KEY), "left")
     changes = changes.where(F.col("last_upd_id").isNull() | (F.col("upd_id") > F.col("last_upd_id")))
     changes = changes.drop("last_upd_id")
-    new_table = apply_changes(table, changes)
+    keys = changes.select(*KEY).distinct()
+    # Current rows of the keys this batch changes: from the overlay when the
+    # feed touched the key before, else from the base table.
+    touched_before = applied.select(*KEY)
+    from_overlay = rows.join(keys, list(KEY), "left_semi")
+    from_base = base.join(keys, list(KEY), "left_semi").join(touched_before, list(KEY), "left_anti")
+    current = from_base.select(*base.columns).unionByName(from_overlay.select(*base.columns))
+    changed_rows = apply_changes(current, changes)
+    new_rows = (rows.select(*base.columns).join(keys, list(KEY), "left_anti").select(*base.columns)
+                .unionByName(changed_rows))
     new_applied = (applied.unionByName(changes.select(*KEY, F.col("upd_id").alias("last_upd_id")))
                    .groupBy(*KEY).agg(F.max("last_upd_id").alias("last_upd_id")))
     staged = f"{folder}/_staging/{uuid.uuid4().hex}"
-    new_table.write.parquet(f"{staged}/table")
+    new_rows.write.parquet(f"{staged}/rows")
     new_applied.write.parquet(f"{staged}/applied")
     commit_folder(spark, staged, f"{folder}/v={batch_id}")
 
@@ -79,5 +100,4 @@ def run_enrollment_merge_stream(spark: SparkSession, base_dir: str, out_dir: str
         merge_batch(spark, versions, base, batch, batch_id)
 
     run_to_end(read_feed(spark, src, "enrollment_updates", max_files), f"{folder}/_checkpoint", handle)
-    state = latest_state(spark, versions)
-    return base if state is None else state[0]
+    return current_table(base, latest_state(spark, versions))
