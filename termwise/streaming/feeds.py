@@ -109,13 +109,22 @@ def store_new_distinct(batch: DataFrame, batch_id: int, store: BatchStore, prune
 
 def refresh_rollup(spark: SparkSession, path: str, rows: DataFrame, new_rows: DataFrame,
                    keys: Sequence[str], keyed: Callable[[DataFrame], DataFrame],
-                   compute: Callable[[DataFrame], DataFrame]) -> None:
+                   compute: Callable[[DataFrame], DataFrame], prune: tuple[str, str] | None = None) -> None:
     """Recompute the rollup for the keys ``new_rows`` touched and publish the
     table with those keys replaced. ``keyed`` adds the key columns to raw rows;
-    ``compute`` turns keyed rows into rollup rows."""
+    ``compute`` turns keyed rows into rollup rows. ``prune`` = (raw column, key
+    column) restricts the stored rows read to the touched values of a coarse
+    key such as the term, as literals the Parquet reader can push down."""
     touched = keyed(new_rows).select(*keys).distinct()
     if touched.limit(1).count() == 0:
         return
+    if prune is not None:
+        raw, key = prune
+        values = [r[0] for r in touched.select(key).distinct().collect()]
+        keep = F.col(raw).isin([v for v in values if v is not None])
+        if any(v is None for v in values):
+            keep = keep | F.col(raw).isNull()
+        rows = rows.where(keep)
     t = touched.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
 
     def matching(df: DataFrame, how: str) -> DataFrame:

@@ -73,7 +73,8 @@ def run_registration_stream_course_counts(spark: SparkSession, base_dir: str, ou
 
     def refresh(new: DataFrame, rows: DataFrame) -> None:
         refresh_rollup(spark, counts, rows, new, ("termcode", "subject", "number"), _course_keyed,
-                       lambda keyed: course_demand_by_term(keyed.select(*REG_SCHEMA.fieldNames())))
+                       lambda keyed: course_demand_by_term(keyed.select(*REG_SCHEMA.fieldNames())),
+                       prune=("reg_term_code", "termcode"))
 
     land_distinct(spark, src, folder, max_files, refresh)
     if path_exists(spark, counts):
