@@ -42,51 +42,62 @@ def source_validation(src: Sources, tables: tuple[str, ...] = tuple(SCHEMAS)) ->
 
     Rules: null_key, repeated_row (rows minus distinct rows), unknown_term
     (term not in the calendar) and orphan_student (pidm not in students).
-    Every count is a distributed aggregate; the results meet in one small
-    union keyed by table name.
+    Per table, one aggregate over a scan joined to the (broadcast, size-checked)
+    calendar gives the row count, NULL keys and unknown terms; a distinct count
+    and a per-student count anti-joined to the students give the other two.
+    The per-table results are one-row aggregates unioned by name.
     """
     calendar_terms = bounded_broadcast(
-        src.term_calendar.select(F.col("term_code").alias("__t")).distinct())
+        src.term_calendar.select(F.col("term_code").alias("__t")).distinct().withColumn("__known", F.lit(1)))
     student_keys = src.students.select(F.col("stu_pidm").alias("__p")).distinct()
-    parts, totals = [], []
+    metrics = None
     for name in tables:
         df = src.table(name)
         nk = None
         for c in null_key_columns(name):
             nk = F.col(c).isNull() if nk is None else nk | F.col(c).isNull()
-        totals.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                             F.sum(nk.cast("long")).alias("__nk")))
-        parts.append(df.agg(F.lit(name).alias("table_name"), F.lit("null_key").alias("rule"),
-                            F.coalesce(F.sum(nk.cast("long")), F.lit(0)).alias("violations")))
-        parts.append(df.distinct().agg(F.lit(name).alias("table_name"), F.lit("repeated_row").alias("rule"),
-                                       F.count(F.lit(1)).alias("__distinct")))
+        scan = df
+        unknown = F.lit(None).cast("long")
         if name in TERM_KEY:
             t = TERM_KEY[name]
-            bad = df.where(F.col(t).isNotNull()).join(calendar_terms, F.col(t) == F.col("__t"), "left_anti")
-            parts.append(bad.agg(F.lit(name).alias("table_name"), F.lit("unknown_term").alias("rule"),
-                                 F.count(F.lit(1)).alias("violations")))
+            scan = df.join(calendar_terms, F.col(t) == F.col("__t"), "left")
+            unknown = F.sum((F.col(t).isNotNull() & F.col("__known").isNull()).cast("long"))
+        counts = [scan.agg(F.count(F.lit(1)).alias("rows"),
+                           F.coalesce(F.sum(nk.cast("long")), F.lit(0)).alias("null_key"),
+                           F.coalesce(unknown, F.lit(0)).alias("unknown_term")),
+                  df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))]
         if name in STUDENT_KEY and name != "students":
             # Count rows per student first (map-side combined), so a student
             # holding a large share of a table is one row in the anti join.
             p = STUDENT_KEY[name]
             per = df.where(F.col(p).isNotNull()).groupBy(F.col(p).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
             bad = per.join(student_keys, F.col("__k") == F.col("__p"), "left_anti")
-            parts.append(bad.agg(F.lit(name).alias("table_name"), F.lit("orphan_student").alias("rule"),
-                                 F.coalesce(F.sum("__c"), F.lit(0)).alias("violations")))
-    total = totals[0]
-    for t in totals[1:]:
-        total = total.unionByName(t)
-    out = None
-    for p in parts:
-        if "__distinct" in p.columns:
-            p = p.withColumnRenamed("__distinct", "__d").withColumn("violations", F.lit(None).cast("long"))
-        else:
-            p = p.withColumn("__d", F.lit(None).cast("long"))
-        out = p if out is None else out.unionByName(p)
-    out = out.join(total.select("table_name", "rows"), "table_name")
-    violations = F.when(F.col("rule") == "repeated_row", F.col("rows") - F.col("__d")).otherwise(F.col("violations"))
-    return out.select("table_name", "rule", violations.cast("long").alias("violations"),
-                      F.col("rows").cast("long").alias("rows"))
+            counts.append(bad.agg(F.coalesce(F.sum("__c"), F.lit(0)).alias("orphan_student")))
+        # One-row counts become (table, metric, value) rows; a single grouped
+        # aggregate over all tables folds them back, with no joins of single rows.
+        for part in counts:
+            long_form = part.select(F.lit(name).alias("table_name"), F.explode(F.array(*[
+                F.struct(F.lit(c).alias("m"), F.col(c).cast("long").alias("v")) for c in part.columns])).alias("x"))
+            metrics = long_form if metrics is None else metrics.unionByName(long_form)
+    names = ["rows", "null_key", "unknown_term", "distinct_rows", "orphan_student"]
+    wide = metrics.groupBy("table_name").agg(*[F.max(F.when(F.col("x.m") == n, F.col("x.v"))).alias(n)
+                                                for n in names])
+    rule_rows = []
+    for name in tables:
+        rules = [("null_key", F.col("null_key")), ("repeated_row", F.col("rows") - F.col("distinct_rows"))]
+        if name in TERM_KEY:
+            rules.append(("unknown_term", F.col("unknown_term")))
+        if name in STUDENT_KEY and name != "students":
+            rules.append(("orphan_student", F.col("orphan_student")))
+        rule_rows.append((name, rules))
+    # Which rules apply depends on the table: one CASE per table name.
+    arr = None
+    for name, rules in rule_rows:
+        a_ = F.array(*[F.struct(F.lit(r).alias("rule"), v.cast("long").alias("violations")) for r, v in rules])
+        arr = F.when(F.col("table_name") == name, a_) if arr is None else arr.when(F.col("table_name") == name, a_)
+    out = wide.select("table_name", F.col("rows").cast("long").alias("rows"), F.explode(arr).alias("r"))
+    out = out.select("table_name", "r.rule", "r.violations", "rows")
+    return out
 
 
 COPY_CHUNK = 100_000
