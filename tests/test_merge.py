@@ -23,6 +23,7 @@ def test_merge_matches_reference_sql(spark, data_root, folder):
 
 
 def test_delete_then_upsert_starts_empty(spark):
+    # A made-up enrollment row and change feed.
     from pyspark.sql import Row
     import datetime as dt
     ts = dt.datetime(2021, 5, 1)

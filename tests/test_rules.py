@@ -1,4 +1,7 @@
-"""Hand-built cases for the report rules, relational operators and skew splits."""
+"""Hand-built cases for the report rules, relational operators and skew splits.
+
+Every row built in this module is made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal
