@@ -96,6 +96,7 @@ class ReportConfig:
     first_term_nds: str = "DW"
     bachelor_degrees: tuple[str, ...] = ("BA", "BS")
     new_category: str = "New"
+    returning_category: str = "Returning"
     cohort_partnership: str = "Pathways"
     # Partnerships projected on the full calendar and shown a transfer milestone.
     transfer_partnerships: tuple[str, ...] = (

@@ -9,6 +9,7 @@ aggregations on the grouping keys plus the student key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,7 @@ def enrollment_trend_by_term(enrollments: DataFrame, cfg: ReportConfig = DEFAULT
     from the same season a year earlier."""
     per_student = (enrollments.groupBy(F.col("enr_term_code").alias("termcode"), "enr_pidm").agg(
         F.max((F.col("enr_category_code") == cfg.new_category).cast("int")).alias("__new"),
-        F.max((F.col("enr_category_code") == "Returning").cast("int")).alias("__ret"),
+        F.max((F.col("enr_category_code") == cfg.returning_category).cast("int")).alias("__ret"),
         F.max(F.col("enr_pidm").isNotNull().cast("int")).alias("__known")))
     counts = per_student.groupBy("termcode").agg(
         F.sum("__known").cast("long").alias("students"),
@@ -89,7 +90,8 @@ def credit_band_mix(roster: DataFrame) -> DataFrame:
     """Distinct students per (partnership group, credit band, standing) and their
     share of all roster students (one scalar total, computed as an aggregate)."""
     keys = ["partnership", "credit_band", "school_year"]
-    rows = roster.select(*keys, "pidm").distinct()
+    # Kept for the second pass (the total), so the roster is computed once.
+    rows = roster.select(*keys, "pidm").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     total = rows.where(F.col("pidm").isNotNull()).select("pidm").distinct().count()
     grouped = rows.groupBy(*keys).agg(F.count(F.col("pidm")).cast("long").alias("students"))
     share = F.col("students") / F.lit(float(total)) if total else F.lit(None).cast("double")

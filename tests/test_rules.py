@@ -126,3 +126,26 @@ def test_schema_mismatch_fails_the_load(spark, tmp_path):
     bad = spark.createDataFrame([(1, "x")], "term_code string, term_desc string")
     with pytest.raises(SchemaMismatch):
         check_schema(bad, "term_calendar")
+
+
+def _outcome_rows(spark, rows):
+    schema = ("pidm long, partnership string, grad_n long, grad_desc string, app_n long, app_desc string, "
+              "near_n long, near_desc string, term_no_summer string, term_all string")
+    return spark.createDataFrame(rows, schema).select(cl.graduation_outcome(CFG).alias("g"))
+
+
+def test_graduation_lookup_fails_only_in_the_taken_arm(spark):
+    ok = _outcome_rows(spark, [
+        (1, "Day Time", 1, "Fall 2020", 2, "Spring 2021", None, None, "Fall 2021", "Summer 2021"),
+        (2, "Pathways", None, None, None, None, 1, None, "Fall 2021", "Summer 2021"),
+        (3, "Pathways", None, None, None, None, None, None, "Fall 2021", "Summer 2021"),
+        (4, "Day Time", None, None, None, None, None, None, "Fall 2021", "Summer 2021"),
+        (5, "Non-partnership", None, None, None, None, None, None, "Fall 2021", "Summer 2021"),
+        (6, "Day Time", None, None, None, None, None, None, None, "Summer 2021"),
+    ]).collect()
+    assert [r.g for r in ok] == ["Fall 2020 Graduate", " Estimated", "Fall 2021 Estimated",
+                                 "Summer 2021 Estimated", "Missed", "N/A"]
+    with pytest.raises(Exception, match="several values"):
+        _outcome_rows(spark, [(7, "Day Time", None, None, 2, "Spring 2021", None, None, "x", "y")]).collect()
+    with pytest.raises(Exception, match="several values"):
+        _outcome_rows(spark, [(8, "Day Time", 2, "Fall 2020", None, None, None, None, "x", "y")]).collect()
