@@ -9,6 +9,7 @@ the same run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,20 @@ OUTPUT_DIR_CONF = "termwise.output.dir"
 
 def output_root(spark: SparkSession) -> str:
     """Where jobs write tables: ``termwise.output.dir`` if set, else a folder
-    inside the cluster's shared ``spark.checkpoint.dir``."""
+    inside the cluster's shared ``spark.checkpoint.dir``. A local-mode session
+    with neither (one machine, so its disk is shared by every task) gets a
+    fresh scratch folder, remembered in the session."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
-    return ckpt.rstrip("/") + "/termwise-output"
+    if ckpt:
+        return ckpt.rstrip("/") + "/termwise-output"
+    if spark.sparkContext.master.startswith("local"):
+        scratch = tempfile.mkdtemp(prefix="termwise-")
+        spark.conf.set(OUTPUT_DIR_CONF, scratch)
+        return scratch
+    raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
 
 
 def _fs(spark: SparkSession, path: str):
