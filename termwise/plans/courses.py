@@ -176,3 +176,26 @@ def frequent_courses(registrations: DataFrame, min_share: float = 0.05) -> DataF
 
 def run_frequent_courses(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequent_courses(Sources(spark, base_dir).registrations)
+
+
+def section_demand_by_term(registrations: DataFrame) -> DataFrame:
+    """Seats, students, drops and withdrawals per section and term.
+
+    One section can hold a tenth of all registrations; the distinct-student
+    count first aggregates on (section, student), which spreads that section
+    over many tasks by student before it is reduced to one row.
+    """
+    rows = registrations.distinct()
+    active = F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)
+    keys = [F.col("reg_term_code").alias("termcode"), F.col("reg_crn").alias("crn"),
+            F.col("reg_crse_subj_code").alias("subject"), F.col("reg_crse_numb").alias("number")]
+    out = rows.groupBy(*keys).agg(
+        F.coalesce(F.sum(active.cast("long")), F.lit(0)).cast("long").alias("seats"),
+        F.count_distinct(F.when(active, F.col("reg_pidm"))).cast("long").alias("students"),
+        F.coalesce(F.sum(_status("DD")), F.lit(0)).cast("long").alias("drops"),
+        F.coalesce(F.sum(_status("WD")), F.lit(0)).cast("long").alias("withdrawals"))
+    return out
+
+
+def run_section_demand_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    return section_demand_by_term(Sources(spark, base_dir).registrations)

@@ -21,6 +21,7 @@ JOBS = {
     "course_pairs_same_term": courses.run_course_pairs_same_term,
     "billed_vs_registered_hours": courses.run_billed_vs_registered_hours,
     "grade_distribution_by_course": courses.run_grade_distribution_by_course,
+    "section_demand_by_term": courses.run_section_demand_by_term,
 }
 
 
