@@ -16,11 +16,11 @@ from termwise.streaming import registrations as rs
 from .oracle import rows
 
 
-@pytest.fixture(scope="module")
-def feed(spark, data_root):
-    """The registrations of sf0.01 cut into six files in load order, released
-    into a watched folder in stages by the tests."""
-    base = os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def feed(spark, data_root, request):
+    """The registrations of an extract cut into six files in load order,
+    released into a watched folder in stages by the tests."""
+    base = os.path.join(data_root, request.param)
     table = Sources(spark, base).registrations
     parts = tempfile.mkdtemp(prefix="termwise-feed-parts-")
     (table.repartitionByRange(6, "reg_loaded_ts").sortWithinPartitions("reg_loaded_ts")
