@@ -29,10 +29,6 @@ def concat_skip_null(*parts: str | Column) -> Column:
     return F.concat_ws("", *[col(p) for p in parts])
 
 
-def lit_text(s: str) -> Column:
-    return F.lit(s)
-
-
 def truncate_decimal(c: str | Column, places: int, precision: int = 9) -> Column:
     """Cut a decimal to ``places`` digits toward zero (never rounds)."""
     x = col(c)

@@ -67,12 +67,6 @@ def resolve_current_term(calendar: DataFrame, as_of: _dt.date | None) -> int | N
     return current_term_frame(calendar, as_of).first()["current_term"]
 
 
-def award_year_term_list(calendar: DataFrame, cfg: ReportConfig) -> list[int]:
-    """The award-year term codes as literals (a few per year, by construction)."""
-    terms = academic_year_terms(calendar, cfg.acyr, cfg.award_year_prefixes, cfg.prior_year_prefix)
-    return sorted(r["termcode"] for r in terms.collect())
-
-
 def term_sequence(calendar: DataFrame, cur: int | None,
                   suffixes: Sequence[int] | None = None) -> DataFrame:
     """Calendar terms from ``cur`` onward, optionally only those with the given
