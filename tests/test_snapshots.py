@@ -63,3 +63,16 @@ def test_changes_between_runs_brute_force(spark, data_root):
     got = {r.pidm: (r.change, tuple(r.changed_columns))
            for r in snapshots.run_roster_changes_between_runs(spark, base).collect()}
     assert got == want
+
+
+def test_rerun_after_a_stopped_write_gives_one_copy(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="termwise-snap-")
+    roster = run_student_roster(spark, base)
+    # A write that stopped part way leaves only an unpublished staging folder.
+    roster.limit(5).write.parquet(f"{folder}/_staging/stopped-run")
+    assert not os.path.exists(f"{folder}/snapshot_date=2021-04-15")
+    back = snapshots.run_roster_snapshot_export(spark, base, folder)
+    n = roster.count()
+    assert back.count() == n
+    assert spark.read.parquet(folder).count() == n
