@@ -136,3 +136,32 @@ def dense_sequence(df: DataFrame, order: Sequence[str], name: str, buckets: int
     out = keyed.join(F.broadcast(offsets), "__bucket")
     out = out.withColumn(name, (F.col("__offset") + local).cast("int"))
     return out.drop("__bucket", "__offset")
+
+
+PAIR_CHUNK = 2_000
+
+
+def pairs_within_groups(df: DataFrame, groups: Sequence[str], item: str, chunk: int = PAIR_CHUNK) -> DataFrame:
+    """Every unordered pair of distinct items within each group:
+    ``groups..., item_a, item_b`` with ``item_a < item_b``.
+
+    The output is quadratic in a group's size, so large groups are split: the
+    members of a group of ``g`` items fall into ``ceil(g / chunk)`` buckets by
+    hash, every member is offered to every bucket of its group, and the join
+    on (group, bucket) gives each task one bucket's share of the pairs. A group
+    holding a third of all rows is then paired by many tasks instead of one,
+    and each pair is still formed exactly once.
+    """
+    groups = list(groups)
+    items = df.select(*groups, item).distinct()
+    sizes = items.groupBy(*groups).agg(F.count(F.lit(1)).alias("__g")).where(F.col("__g") >= 2)
+    members = items.join(sizes, groups).withColumn("__buckets", F.ceil(F.col("__g") / chunk).cast("int"))
+    members = members.withColumn("__b", F.pmod(F.xxhash64(item), F.col("__buckets")).cast("int"))
+    offered = members.select(*[F.col(g).alias(f"__a_{g}") for g in groups], F.col(item).alias("item_a"),
+                             F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("__to"))
+    held = members.select(*[F.col(g).alias(f"__b_{g}") for g in groups], F.col(item).alias("item_b"), "__b")
+    cond = (F.col("__to") == F.col("__b")) & (F.col("item_a") < F.col("item_b"))
+    for g in groups:
+        cond = cond & (F.col(f"__a_{g}") == F.col(f"__b_{g}"))
+    pairs = offered.join(held, cond)
+    return pairs.select(*[F.col(f"__a_{g}").alias(g) for g in groups], "item_a", "item_b")

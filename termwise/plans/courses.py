@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.relational import pairs_within_groups
 from ..sources.tables import Sources
 
 ACTIVE_STATUSES = ("RE", "RW")
@@ -64,20 +65,18 @@ def course_pairs_same_term(registrations: DataFrame) -> DataFrame:
     """Distinct student-terms taking both courses, for every co-taken pair.
 
     Rows are first reduced to distinct (student, term, course), so a
-    student-term contributes one row per course it takes however many
-    sections or repeats it has; the self-join on (student, term) then forms
-    each schedule's course pairs, whose number is bounded by the square of
-    the courses one student takes in one term. Pair counts are partially
-    aggregated before the shuffle.
+    student-term contributes one row per course it takes however many sections
+    or repeats it has. Each schedule's course pairs are generated bucket by
+    bucket (:func:`pairs_within_groups`), so one student-term with a very large
+    schedule is paired by many tasks, and pair counts are partially aggregated
+    before the shuffle.
     """
     course = F.concat_ws(" ", F.col("reg_crse_subj_code"), F.col("reg_crse_numb"))
     taken = (registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES))
              .select(F.col("reg_pidm").alias("pidm"), F.col("reg_term_code").alias("term"),
-                     course.alias("course")).distinct())
-    a, b = taken.alias("a"), taken.alias("b")
-    pairs = a.join(b, (F.col("a.pidm") == F.col("b.pidm")) & (F.col("a.term") == F.col("b.term"))
-                   & (F.col("a.course") < F.col("b.course")))
-    return pairs.groupBy(F.col("a.course").alias("course_a"), F.col("b.course").alias("course_b")).agg(
+                     course.alias("course")))
+    pairs = pairs_within_groups(taken, ["pidm", "term"], "course")
+    return pairs.groupBy(F.col("item_a").alias("course_a"), F.col("item_b").alias("course_b")).agg(
         F.count(F.lit(1)).cast("long").alias("student_terms"))
 
 

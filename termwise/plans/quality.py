@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.relational import bounded_broadcast
+from ..operators.relational import PAIR_CHUNK, bounded_broadcast, pairs_within_groups
 from ..sources.sinks import output_root, write_atomically
 from ..sources.tables import SCHEMAS, STUDENT_KEY, TERM_KEY, Sources
 
@@ -263,30 +263,17 @@ def run_partnership_spelling_audit(spark: SparkSession, base_dir: str) -> DataFr
     return partnership_spelling_audit(Sources(spark, base_dir).enrollments)
 
 
-PAIR_CHUNK = 2_000
-
-
 def duplicate_student_contacts(students: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Unordered pairs of students whose trimmed, lower-cased emails are equal.
 
-    The output is quadratic in the size of each shared address, so large
-    groups are split: members of an address with ``g`` students fall into
-    ``ceil(g / chunk)`` buckets, every member is offered to every bucket, and
-    the join on (address, bucket) gives each task one bucket's share of the
-    pairs. An address shared by a third of all students is then paired by many
-    tasks instead of one, and each pair is still formed exactly once.
+    The pairs of one address are generated bucket by bucket
+    (:func:`pairs_within_groups`), so an address shared by a large share of all
+    students is paired by many tasks.
     """
     keyed = (students.select(F.col("stu_pidm").alias("pidm"), F.lower(trim_ws("stu_email")).alias("email"))
-             .where(F.col("email").isNotNull() & (F.col("email") != "")).distinct())
-    sizes = keyed.groupBy("email").agg(F.count(F.lit(1)).alias("__g")).where(F.col("__g") >= 2)
-    members = keyed.join(sizes, "email").withColumn("__buckets", F.ceil(F.col("__g") / chunk).cast("int"))
-    members = members.withColumn("__b", F.pmod(F.xxhash64("pidm"), F.col("__buckets")).cast("int"))
-    offered = members.select(F.col("email").alias("a_email"), F.col("pidm").alias("pidm_a"),
-                             F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("a_to"))
-    held = members.select(F.col("email").alias("b_email"), F.col("pidm").alias("pidm_b"), F.col("__b").alias("b_b"))
-    pairs = offered.join(held, (F.col("a_email") == F.col("b_email")) & (F.col("a_to") == F.col("b_b"))
-                         & (F.col("pidm_a") < F.col("pidm_b")))
-    return pairs.select("pidm_a", "pidm_b", F.col("a_email").alias("email"))
+             .where(F.col("email").isNotNull() & (F.col("email") != "") & F.col("pidm").isNotNull()))
+    pairs = pairs_within_groups(keyed, ["email"], "pidm", chunk)
+    return pairs.select(F.col("item_a").alias("pidm_a"), F.col("item_b").alias("pidm_b"), "email")
 
 
 def run_duplicate_student_contacts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -149,3 +149,12 @@ def test_graduation_lookup_fails_only_in_the_taken_arm(spark):
         _outcome_rows(spark, [(7, "Day Time", None, None, 2, "Spring 2021", None, None, "x", "y")]).collect()
     with pytest.raises(Exception, match="several values"):
         _outcome_rows(spark, [(8, "Day Time", 2, "Fall 2020", None, None, None, None, "x", "y")]).collect()
+
+
+def test_pairs_within_groups_forms_each_pair_once(spark):
+    from termwise.operators.relational import pairs_within_groups
+    rows = [("g1", i) for i in range(12)] + [("g1", 3), ("g2", 1), ("g3", 5), ("g3", 6)]
+    df = spark.createDataFrame(rows, "g string, item int")
+    got = sorted(tuple(r) for r in pairs_within_groups(df, ["g"], "item", chunk=4).collect())
+    want = sorted([("g1", a, b) for a in range(12) for b in range(a + 1, 12)] + [("g3", 5, 6)])
+    assert got == want
