@@ -2,11 +2,11 @@
 per-batch store, and rollups refreshed for the keys a batch touched.
 
 Exactly-once across stops and restarts rests on two facts. Structured
-Streaming replays a micro-batch with the same batch id after a failure, and
-every write here is keyed by that id and published with one rename, so a
-replayed batch finds its output already there and skips it. Anything derived
-from the stored rows (rollups) is recomputed from them, never incremented, so
-recomputing twice gives the same table.
+Streaming replays a micro-batch with the same batch id (and the state it had
+before it) after a failure, and every write here is keyed by that id and
+published with one rename, so a replayed batch finds its output already there
+and skips it. Anything derived from the stored rows (rollups) is recomputed
+from them, never incremented, so recomputing twice gives the same table.
 """
 
 from __future__ import annotations
@@ -79,34 +79,6 @@ class BatchStore:
         return self.spark.read.schema(self.schema).parquet(self._batch_path(batch_id))
 
 
-def store_new_distinct(batch: DataFrame, batch_id: int, store: BatchStore, prune_col: str) -> DataFrame:
-    """Add the batch's rows not yet in ``store`` (all columns equal, NULLs
-    equal) as batch ``batch_id``; return exactly the rows stored for it.
-
-    The comparison with earlier batches reads only stored rows whose
-    ``prune_col`` value occurs in this batch (a handful of term codes), which
-    Parquet statistics prune further.
-    """
-    if not store.has(batch_id):
-        new = batch.distinct()
-        existing = store.read()
-        if existing is not None:
-            values = [r[0] for r in new.select(prune_col).distinct().collect()]
-            keep = F.col(prune_col).isin([v for v in values if v is not None])
-            if any(v is None for v in values):
-                keep = keep | F.col(prune_col).isNull()
-            existing = existing.where(keep)
-            cols = store.schema.fieldNames()
-            e = existing.select(*[F.col(c).alias(f"__e_{c}") for c in cols])
-            cond = None
-            for c in cols:
-                t = new[c].eqNullSafe(e[f"__e_{c}"])
-                cond = t if cond is None else cond & t
-            new = new.join(e, cond, "left_anti")
-        store.write(new, batch_id)
-    return store.read_batch(batch_id)
-
-
 def refresh_rollup(spark: SparkSession, path: str, rows: DataFrame, new_rows: DataFrame,
                    keys: Sequence[str], keyed: Callable[[DataFrame], DataFrame],
                    compute: Callable[[DataFrame], DataFrame], prune: tuple[str, str] | None = None) -> None:

@@ -22,8 +22,7 @@ from ..functions.expressions import course_is
 from ..plans.courses import course_demand_by_term
 from ..sources.sinks import path_exists, write_atomically
 from ..sources.tables import SCHEMAS
-from .feeds import (BatchStore, feed_path, job_folder, read_feed, refresh_rollup, run_to_end,
-                    store_new_distinct)
+from .feeds import BatchStore, feed_path, job_folder, read_feed, refresh_rollup, run_to_end
 
 REG_SCHEMA = SCHEMAS["registrations"]
 LATE_SCHEMA = T.StructType(REG_SCHEMA.fields + [T.StructField("missed_watermark", T.TimestampNTZType())])
@@ -36,15 +35,21 @@ def _source(base_dir: str, source: str | None) -> str:
 def land_distinct(spark: SparkSession, src: str, folder: str, max_files: int | None = None,
                   on_new: Callable[[DataFrame, DataFrame], None] | None = None) -> BatchStore:
     """Land each distinct registration row once in ``folder/rows``; ``on_new``
-    sees the rows each batch added, together with all rows stored so far."""
+    sees the rows each batch added, together with all rows stored so far.
+
+    Redelivered copies are dropped by the stream's own deduplication state
+    (all ten columns, NULLs equal), kept in the checkpoint with the progress;
+    a replayed batch recomputes the same rows and finds its folder published.
+    """
     store = BatchStore(spark, f"{folder}/rows", REG_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store_new_distinct(batch, batch_id, store, "reg_term_code")
+        store.write(batch, batch_id)
         if on_new is not None:
-            on_new(new, store.read())
+            on_new(store.read_batch(batch_id), store.read())
 
-    run_to_end(read_feed(spark, src, "registrations", max_files), f"{folder}/_checkpoint", handle)
+    stream = read_feed(spark, src, "registrations", max_files).dropDuplicates()
+    run_to_end(stream, f"{folder}/_checkpoint", handle)
     return store
 
 
