@@ -87,6 +87,18 @@ def run_registration_stream_course_counts(spark: SparkSession, base_dir: str, ou
     return course_demand_by_term(spark.createDataFrame([], REG_SCHEMA))
 
 
+def _within_days_of(rows: DataFrame, new: DataFrame, ts: str) -> DataFrame:
+    """Stored rows whose ``ts`` falls on a day spanned by the new rows (one
+    min/max aggregate; the range is pushed down to the Parquet reader)."""
+    lo, hi = new.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts))).first()
+    if lo is None:
+        return rows.where(F.col(ts).isNull())
+    start = _dt.datetime.combine(lo, _dt.time())
+    end = _dt.datetime.combine(hi + _dt.timedelta(days=1), _dt.time())
+    in_range = (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+    return rows.where(in_range | F.col(ts).isNull())
+
+
 def _load_day_keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("load_date", F.to_date("reg_loaded_ts"))
 
@@ -110,7 +122,8 @@ def run_registration_lateness_monitor(spark: SparkSession, base_dir: str, out_di
     monitor = f"{folder}/monitor"
 
     def refresh(new: DataFrame, rows: DataFrame) -> None:
-        refresh_rollup(spark, monitor, rows, new, ("load_date",), _load_day_keyed, lateness_by_load_day)
+        refresh_rollup(spark, monitor, _within_days_of(rows, new, "reg_loaded_ts"), new, ("load_date",),
+                       _load_day_keyed, lateness_by_load_day)
 
     land_distinct(spark, src, folder, max_files, refresh)
     if path_exists(spark, monitor):
@@ -191,8 +204,8 @@ def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: s
                        batch_id)
             on_time.write(tagged.where(~F.col("__late")), batch_id)
             new = on_time.read_batch(batch_id)
-        refresh_rollup(spark, counts, on_time.read(), new, ("activity_date",), _activity_day_keyed,
-                       _daily_counts)
+        refresh_rollup(spark, counts, _within_days_of(on_time.read(), new, "reg_activity_ts"), new,
+                       ("activity_date",), _activity_day_keyed, _daily_counts)
 
     run_to_end(read_feed(spark, src, "registrations", max_files), f"{folder}/_checkpoint", handle)
     wm = watermark()
