@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import concat_skip_null, term_label
+from ..operators.relational import with_membership
 from ..sources.tables import Sources
 from . import term_calendar as cal
 from . import classify as cl
@@ -145,8 +146,8 @@ def credit_bands(run: ReportRun) -> DataFrame:
 
 def course_flags(run: ReportRun) -> DataFrame:
     pop = pg.report_population(run.src.students, run.src.enrollments, run.award_terms, run.cfg.term_floor)
-    flagged = cl.course_registrants(run.src.registrations, run.cur, run.cfg).withColumn("__hit", F.lit(True))
-    out = pop.select("pidm").join(flagged, "pidm", "left")
+    registrants = cl.course_registrants(run.src.registrations, run.cur, run.cfg)
+    out = with_membership(pop.select("pidm"), registrants, [("pidm", "pidm")], "__hit")
     return out.select("pidm", F.when(F.col("__hit"), F.lit("Yes")).otherwise(F.lit("No")).alias("car_218"))
 
 
@@ -162,8 +163,7 @@ def student_roster(run: ReportRun) -> DataFrame:
     milestones = pg.transfer_milestone(src.students, src.enrollments, src.gpa_lifetime,
                                        src.cohort_members, cur, cfg)
     rows = rows.join(pg.milestone_lookup(milestones), "pidm", "left")
-    flagged = cl.course_registrants(src.registrations, cur, cfg).withColumn("__car", F.lit(True))
-    rows = rows.join(flagged, "pidm", "left")
+    rows = with_membership(rows, cl.course_registrants(src.registrations, cur, cfg), [("pidm", "pidm")], "__car")
     credits, band = cl.credit_columns("deg_level", "credits", cfg)
     out = rows.select(
         "pidm", "id", "first", "last", "name", "email", "deg_level", "college", "program", "prog_desc",
