@@ -87,6 +87,13 @@ def run_registration_stream_course_counts(spark: SparkSession, base_dir: str, ou
     return course_demand_by_term(spark.createDataFrame([], REG_SCHEMA))
 
 
+def _ntz(value: _dt.datetime | None):
+    """A zone-less timestamp literal, independent of the session time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _within_days_of(rows: DataFrame, new: DataFrame, ts: str) -> DataFrame:
     """Stored rows whose ``ts`` falls on a day spanned by the new rows (one
     min/max aggregate; the range is pushed down to the Parquet reader)."""
@@ -95,7 +102,7 @@ def _within_days_of(rows: DataFrame, new: DataFrame, ts: str) -> DataFrame:
         return rows.where(F.col(ts).isNull())
     start = _dt.datetime.combine(lo, _dt.time())
     end = _dt.datetime.combine(hi + _dt.timedelta(days=1), _dt.time())
-    in_range = (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+    in_range = (F.col(ts) >= _ntz(start)) & (F.col(ts) < _ntz(end))
     return rows.where(in_range | F.col(ts).isNull())
 
 
@@ -198,9 +205,9 @@ def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: s
             wm = watermark()
             # A day is closed once it ends at or before the watermark.
             too_late = (F.lit(False) if wm is None else
-                        F.date_add(F.to_date("reg_activity_ts"), 1).cast("timestamp_ntz") <= F.lit(wm))
+                        F.date_add(F.to_date("reg_activity_ts"), 1).cast("timestamp_ntz") <= _ntz(wm))
             tagged = batch.withColumn("__late", F.coalesce(too_late, F.lit(False)))
-            late.write(tagged.where("__late").withColumn("missed_watermark", F.lit(wm).cast("timestamp_ntz")),
+            late.write(tagged.where("__late").withColumn("missed_watermark", _ntz(wm)),
                        batch_id)
             on_time.write(tagged.where(~F.col("__late")), batch_id)
             new = on_time.read_batch(batch_id)
@@ -216,7 +223,7 @@ def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: s
         return spark.createDataFrame([], schema)
     daily = spark.read.parquet(counts)
     closed = (F.lit(False) if wm is None else
-              F.date_add(F.col("activity_date"), 1).cast("timestamp_ntz") <= F.lit(wm))
+              F.date_add(F.col("activity_date"), 1).cast("timestamp_ntz") <= _ntz(wm))
     return daily.withColumn("closed", closed)
 
 
