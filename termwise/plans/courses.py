@@ -118,7 +118,7 @@ def run_grade_distribution_by_course(spark: SparkSession, base_dir: str) -> Data
 
 
 def approx_distinct_students_by_course(registrations: DataFrame, lg_k: int = 14,
-                                       exact_below: int = 1_000) -> DataFrame:
+                                       exact_below: int = 200) -> DataFrame:
     """Estimated distinct students per course and term from mergeable HLL sketches.
 
     Sketches are built map-side and merged; large courses carry a relative
