@@ -30,19 +30,34 @@ def _checksum(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["s"])
 
 
-def write_snapshot(roster: DataFrame, folder: str, snapshot_date: _dt.date) -> DataFrame:
+# Text export keeps values exactly: blanks around codes matter to the rules.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _writer(df: DataFrame, fmt: str):
+    w = df.write.mode("errorifexists").format(fmt)
+    return w.options(**CSV_OPTIONS) if fmt == "csv" else w
+
+
+def _reader(spark, schema, fmt: str):
+    r = spark.read.schema(schema).format(fmt)
+    return r.options(**CSV_OPTIONS) if fmt == "csv" else r
+
+
+def write_snapshot(roster: DataFrame, folder: str, snapshot_date: _dt.date, fmt: str = "parquet") -> DataFrame:
     """Publish ``roster`` as the ``snapshot_date`` partition of ``folder`` and
     return the partition as read back, after checking it holds exactly the
-    rows that were staged."""
+    rows that were staged. ``fmt`` is ``parquet`` or ``csv`` (with a header
+    line, for BI tools that load text files)."""
     spark = roster.sparkSession
     folder = folder.rstrip("/")
     staged = f"{folder}/_staging/{uuid.uuid4().hex}"
-    roster.select(*ROSTER_COLUMNS).write.mode("errorifexists").parquet(staged)
+    _writer(roster.select(*ROSTER_COLUMNS), fmt).save(staged)
     schema = roster.select(*ROSTER_COLUMNS).schema
-    expected = _checksum(spark.read.schema(schema).parquet(staged))
+    expected = _checksum(_reader(spark, schema, fmt).load(staged))
     final = f"{folder}/snapshot_date={snapshot_date.isoformat()}"
     commit_folder(spark, staged, final)
-    back = spark.read.schema(schema).parquet(final)
+    back = _reader(spark, schema, fmt).load(final)
     found = _checksum(back)
     if found != expected:
         raise RuntimeError(f"snapshot {final} does not match the staged rows: {found} != {expected}")
@@ -50,11 +65,11 @@ def write_snapshot(roster: DataFrame, folder: str, snapshot_date: _dt.date) -> D
 
 
 def run_roster_snapshot_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                               cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+                               cfg: ReportConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Compute the roster for ``cfg.as_of`` and publish it as that date's snapshot."""
     as_of = cfg.as_of or _dt.date.today()
     folder = (out_dir or output_root(spark) + "/roster_snapshots")
-    return write_snapshot(run_student_roster(spark, base_dir, cfg), folder, as_of)
+    return write_snapshot(run_student_roster(spark, base_dir, cfg), folder, as_of, fmt)
 
 
 def _per_student(roster: DataFrame) -> DataFrame:

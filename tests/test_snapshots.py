@@ -76,3 +76,10 @@ def test_rerun_after_a_stopped_write_gives_one_copy(spark, data_root):
     n = roster.count()
     assert back.count() == n
     assert spark.read.parquet(folder).count() == n
+
+
+def test_csv_snapshot_round_trip(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="termwise-snap-csv-")
+    back = snapshots.run_roster_snapshot_export(spark, base, folder, fmt="csv")
+    assert_same(back.drop("snapshot_date"), base, reference_sql("student_roster"))
