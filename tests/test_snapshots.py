@@ -83,3 +83,9 @@ def test_csv_snapshot_round_trip(spark, data_root):
     folder = tempfile.mkdtemp(prefix="termwise-snap-csv-")
     back = snapshots.run_roster_snapshot_export(spark, base, folder, fmt="csv")
     assert_same(back.drop("snapshot_date"), base, reference_sql("student_roster"))
+
+
+def test_changes_between_runs_match_reference_sql(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    assert_same(snapshots.run_roster_changes_between_runs(spark, base), base,
+                reference_sql("roster_changes_between_runs"))
