@@ -1,6 +1,6 @@
-"""Relational building blocks the report composes: latest rows per key, guarded
+"""Relational building blocks the jobs compose: latest rows per key, guarded
 single-value lookups, membership flags, null-aware exclusion, size-checked
-broadcasts and distributed dense numbering.
+broadcasts, distributed dense numbering and skew-split pair generation.
 
 Each works for any key and column and is expressed with DataFrame operators
 only, so Catalyst keeps choosing the physical strategy.
