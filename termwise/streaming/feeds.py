@@ -18,7 +18,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ..sources.sinks import commit_folder, output_root, path_exists, write_atomically
 from ..sources.tables import SCHEMAS
@@ -44,11 +43,30 @@ def job_folder(spark: SparkSession, job: str, source: str, out_dir: str | None)
     return f"{root}/streams/{job}/{tag}"
 
 
+def _child_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numeric suffixes of ``<prefix><n>`` entries directly under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
+                  if st.getPath().getName().startswith(prefix))
+
+
 class BatchStore:
-    """Append-only table made of one ``batch=<id>`` folder per micro-batch."""
+    """Append-only table made of one ``batch=<id>`` folder per micro-batch.
+
+    Every ``compact_every`` batches the rows so far are rewritten once into
+    ``compacted/upto=<id>``; readers then open that table plus the batch
+    folders after it, so the number of small folders a reader opens stays
+    bounded however long the feed runs. Compaction at a given batch id always
+    writes the same rows, so a replayed batch leaves the same state.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compact_every: int = 50):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.compact_every = compact_every
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -57,23 +75,38 @@ class BatchStore:
         return path_exists(self.spark, self._batch_path(batch_id))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if self.has(batch_id):
+        if not self.has(batch_id):
+            staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+            df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(staged)
+            commit_folder(self.spark, staged, self._batch_path(batch_id))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self._compact(batch_id)
+
+    def _compact(self, upto: int) -> None:
+        final = f"{self.path}/compacted/upto={upto}"
+        if path_exists(self.spark, final):
+            return
+        rows = self._read(upto)
+        if rows is None:
             return
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(staged)
-        commit_folder(self.spark, staged, self._batch_path(batch_id))
+        rows.write.mode("errorifexists").parquet(staged)
+        commit_folder(self.spark, staged, final)
+
+    def _read(self, upto: int | None = None) -> DataFrame | None:
+        compacted = [c for c in _child_ids(self.spark, f"{self.path}/compacted", "upto=")
+                     if upto is None or c <= upto]
+        base = compacted[-1] if compacted else -1
+        batches = [b for b in _child_ids(self.spark, self.path, "batch=")
+                   if b > base and (upto is None or b <= upto)]
+        paths = ([f"{self.path}/compacted/upto={base}"] if compacted else []) + [self._batch_path(b) for b in batches]
+        if not paths:
+            return None
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame | None:
         """All stored rows, or None before the first batch is published."""
-        if not path_exists(self.spark, self.path):
-            return None
-        try:
-            df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(f"{self.path}/batch=*")
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return None
-            raise
-        return df.select(*self.schema.fieldNames())
+        return self._read()
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._batch_path(batch_id))

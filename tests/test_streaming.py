@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termwise.plans.courses import course_demand_by_term
 from termwise.sources.tables import Sources
@@ -115,3 +116,18 @@ def test_enrollment_merge_stream_equals_batch_merge(spark, data_root, folder):
     _release(parts + "/all", watched, files[:1], prefix="again-")
     result = run_enrollment_merge_stream(spark, base, out, source=watched, max_files=1)
     assert rows(result.collect()) == rows(merged_enrollments(src).collect())
+
+
+def test_store_compaction_keeps_every_row_once(spark, tmp_path):
+    from termwise.streaming.feeds import BatchStore
+    # Made-up rows, one small batch at a time.
+    store = BatchStore(spark, str(tmp_path / "store"), REG_SCHEMA_FOR_TEST, compact_every=2)
+    for b in range(7):
+        store.write(spark.createDataFrame([(b, f"r{b}")], REG_SCHEMA_FOR_TEST), b)
+    store.write(spark.createDataFrame([(4, "r4")], REG_SCHEMA_FOR_TEST), 4)   # a replayed batch
+    got = sorted(tuple(r) for r in store.read().collect())
+    assert got == [(b, f"r{b}") for b in range(7)]
+    assert os.path.isdir(tmp_path / "store" / "compacted" / "upto=6")
+
+
+REG_SCHEMA_FOR_TEST = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
