@@ -48,3 +48,17 @@ def test_quarantine_is_complete(spark, data_root, table, runner, folder):
     again = runner(spark, base, out)
     assert again.count() == n_bad
     assert spark.read.parquet(f"{out}/clean/{table}").count() == n_clean
+
+
+def test_load_fails_on_a_retyped_column(spark, data_root):
+    from pyspark.sql import functions as F
+    from termwise.sources.tables import SchemaMismatch
+    base = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="termwise-retyped-")
+    for name in ("term_calendar", "students"):
+        df = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+        if name == "term_calendar":
+            df = df.withColumn("term_code", F.col("term_code").cast("string"))
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    with pytest.raises(SchemaMismatch, match="term_code is string"):
+        quality.run_source_validation(spark, folder)
