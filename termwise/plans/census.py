@@ -20,18 +20,19 @@ from .report import run_graduation_status, run_student_roster
 
 
 def headcount_by_term_program(enrollments: DataFrame) -> DataFrame:
-    """Students and billed hours per (term, program, campus, level); repeats once."""
-    rows = enrollments.distinct()
+    """Students and billed hours per (term, program, campus, level); repeats once.
+
+    Distinct rows are summed per (group, student) and then per group, so one
+    chain of partial aggregates gives both the distinct-student count and the
+    hours, with no join between two aggregates.
+    """
     keys = [F.col("enr_term_code").alias("termcode"), F.col("enr_program_code").alias("program"),
             F.col("enr_campus_code").alias("campus"), F.col("enr_level_code").alias("level")]
-    hours = rows.groupBy(*keys).agg(F.sum("enr_hours_bill").cast(T.DecimalType(17, 2)).alias("hours_billed"))
-    students = (rows.select(*keys, "enr_pidm").distinct()
-                .groupBy("termcode", "program", "campus", "level")
-                .agg(F.count(F.lit(1)).cast("long").alias("students")))
-    cond = [students[c].eqNullSafe(hours[c]) for c in ("termcode", "program", "campus", "level")]
-    out = students.join(hours, cond)
-    return out.select(*[students[c] for c in ("termcode", "program", "campus", "level")],
-                      "students", "hours_billed")
+    per_student = (enrollments.distinct().groupBy(*keys, "enr_pidm")
+                   .agg(F.sum("enr_hours_bill").alias("__hours")))
+    return per_student.groupBy("termcode", "program", "campus", "level").agg(
+        F.count("enr_pidm").cast("long").alias("students"),
+        F.sum("__hours").cast(T.DecimalType(17, 2)).alias("hours_billed"))
 
 
 def run_headcount_by_term_program(spark: SparkSession, base_dir: str) -> DataFrame:
