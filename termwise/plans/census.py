@@ -41,22 +41,25 @@ def run_headcount_by_term_program(spark: SparkSession, base_dir: str) -> DataFra
 
 def enrollment_trend_by_term(enrollments: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Students, new and returning students and hours per term, with the change
-    from the same season a year earlier."""
-    per_student = (enrollments.groupBy(F.col("enr_term_code").alias("termcode"), "enr_pidm").agg(
-        F.max((F.col("enr_category_code") == cfg.new_category).cast("int")).alias("__new"),
-        F.max((F.col("enr_category_code") == cfg.returning_category).cast("int")).alias("__ret"),
-        F.max(F.col("enr_pidm").isNotNull().cast("int")).alias("__known")))
-    counts = per_student.groupBy("termcode").agg(
-        F.sum("__known").cast("long").alias("students"),
-        F.sum(F.when(F.col("enr_pidm").isNotNull(), F.coalesce(F.col("__new"), F.lit(0)))).cast("long")
+    from the same season a year earlier.
+
+    Distinct rows are reduced per (term, student) and then per term in one
+    chain of partial aggregates; only the per-term result (one row per term)
+    is joined to itself for the year-ago comparison.
+    """
+    per_student = (enrollments.distinct()
+                   .groupBy(F.col("enr_term_code").alias("termcode"), "enr_pidm").agg(
+                       F.max((F.col("enr_category_code") == cfg.new_category).cast("int")).alias("__new"),
+                       F.max((F.col("enr_category_code") == cfg.returning_category).cast("int")).alias("__ret"),
+                       F.sum("enr_hours_bill").alias("__hours")))
+    known = F.col("enr_pidm").isNotNull()
+    terms = per_student.groupBy("termcode").agg(
+        F.count("enr_pidm").cast("long").alias("students"),
+        F.coalesce(F.sum(F.when(known, F.coalesce(F.col("__new"), F.lit(0)))), F.lit(0)).cast("long")
         .alias("new_students"),
-        F.sum(F.when(F.col("enr_pidm").isNotNull(), F.coalesce(F.col("__ret"), F.lit(0)))).cast("long")
-        .alias("returning_students"))
-    counts = counts.withColumn("new_students", F.coalesce("new_students", F.lit(0)).cast("long")).withColumn(
-        "returning_students", F.coalesce("returning_students", F.lit(0)).cast("long"))
-    hours = (enrollments.distinct().groupBy(F.col("enr_term_code").alias("termcode"))
-             .agg(F.sum("enr_hours_bill").cast(T.DecimalType(17, 2)).alias("hours_billed")))
-    terms = counts.join(hours, counts["termcode"].eqNullSafe(hours["termcode"])).drop(hours["termcode"])
+        F.coalesce(F.sum(F.when(known, F.coalesce(F.col("__ret"), F.lit(0)))), F.lit(0)).cast("long")
+        .alias("returning_students"),
+        F.sum("__hours").cast(T.DecimalType(17, 2)).alias("hours_billed"))
     prior = terms.select((F.col("termcode") + 100).alias("__t"), F.col("students").alias("students_year_ago"))
     out = terms.join(prior, terms["termcode"] == prior["__t"], "left").drop("__t")
     return out.select("termcode", "students", "new_students", "returning_students", "hours_billed",
