@@ -25,21 +25,33 @@ def _status(code: str):
     return (F.col("reg_crse_status_code") == code).cast("long")
 
 
+def _demand(rows: DataFrame, keys: list, with_unknown: bool) -> DataFrame:
+    """Seats, distinct students, drops, withdrawals (and NULL-status rows) per
+    group, as one chain of partial aggregates: first per (group, student), then
+    per group. The busiest group is spread over many tasks by student before
+    it is reduced to one row, and no row is duplicated for the distinct count."""
+    active = F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)
+    per = rows.groupBy(*keys, "reg_pidm").agg(
+        F.sum(active.cast("long")).alias("__seats"),
+        F.sum(_status("DD")).alias("__drops"),
+        F.sum(_status("WD")).alias("__wd"),
+        F.sum(F.col("reg_crse_status_code").isNull().cast("long")).alias("__unknown"))
+    group_cols = [c for c in per.columns if c not in ("reg_pidm", "__seats", "__drops", "__wd", "__unknown")]
+    aggs = [F.coalesce(F.sum("__seats"), F.lit(0)).cast("long").alias("seats"),
+            F.count(F.when((F.col("__seats") > 0) & F.col("reg_pidm").isNotNull(), F.lit(1))).cast("long")
+            .alias("students"),
+            F.coalesce(F.sum("__drops"), F.lit(0)).cast("long").alias("drops"),
+            F.coalesce(F.sum("__wd"), F.lit(0)).cast("long").alias("withdrawals")]
+    if with_unknown:
+        aggs.append(F.coalesce(F.sum("__unknown"), F.lit(0)).cast("long").alias("unknown"))
+    return per.groupBy(*group_cols).agg(*aggs)
+
+
 def course_demand_by_term(registrations: DataFrame) -> DataFrame:
     """Seats, students, drops, withdrawals and unknown-status rows per course and term."""
-    rows = registrations.distinct()
-    active = F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)
     keys = [F.col("reg_term_code").alias("termcode"), F.col("reg_crse_subj_code").alias("subject"),
             F.col("reg_crse_numb").alias("number")]
-    counts = rows.groupBy(*keys).agg(
-        F.coalesce(F.sum(active.cast("long")), F.lit(0)).alias("seats"),
-        F.count_distinct(F.when(active, F.col("reg_pidm"))).cast("long").alias("students"),
-        F.coalesce(F.sum(_status("DD")), F.lit(0)).alias("drops"),
-        F.coalesce(F.sum(_status("WD")), F.lit(0)).alias("withdrawals"),
-        F.sum(F.col("reg_crse_status_code").isNull().cast("long")).alias("unknown"))
-    return counts.select("termcode", "subject", "number", *[F.col(c).cast("long").alias(c) for c in
-                                                              ("seats", "students", "drops", "withdrawals",
-                                                               "unknown")])
+    return _demand(registrations.distinct(), keys, with_unknown=True)
 
 
 def run_course_demand_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,20 +197,13 @@ def run_frequent_courses(spark: SparkSession, base_dir: str) -> DataFrame:
 def section_demand_by_term(registrations: DataFrame) -> DataFrame:
     """Seats, students, drops and withdrawals per section and term.
 
-    One section can hold a tenth of all registrations; the distinct-student
-    count first aggregates on (section, student), which spreads that section
-    over many tasks by student before it is reduced to one row.
+    One section can hold a tenth of all registrations; the counts first
+    aggregate per (section, student), which spreads that section over many
+    tasks by student before it is reduced to one row.
     """
-    rows = registrations.distinct()
-    active = F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)
     keys = [F.col("reg_term_code").alias("termcode"), F.col("reg_crn").alias("crn"),
             F.col("reg_crse_subj_code").alias("subject"), F.col("reg_crse_numb").alias("number")]
-    out = rows.groupBy(*keys).agg(
-        F.coalesce(F.sum(active.cast("long")), F.lit(0)).cast("long").alias("seats"),
-        F.count_distinct(F.when(active, F.col("reg_pidm"))).cast("long").alias("students"),
-        F.coalesce(F.sum(_status("DD")), F.lit(0)).cast("long").alias("drops"),
-        F.coalesce(F.sum(_status("WD")), F.lit(0)).cast("long").alias("withdrawals"))
-    return out
+    return _demand(registrations.distinct(), keys, with_unknown=False)
 
 
 def run_section_demand_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
