@@ -219,12 +219,18 @@ def run_student_contact_standardized(spark: SparkSession, base_dir: str) -> Data
 
 
 def duplicate_enrollment_keys(enrollments: DataFrame) -> DataFrame:
-    """Student-terms with two or more rows: all rows, distinct rows, programs."""
+    """Student-terms with two or more rows: all rows, distinct rows, programs.
+
+    One chain of partial aggregates: per distinct row (its copies), per
+    (student, term, program), then per student-term.
+    """
     rows = enrollments.groupBy(*enrollments.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    per_key = rows.groupBy(F.col("enr_pidm").alias("pidm"), F.col("enr_term_code").alias("termcode")).agg(
-        F.sum("__copies").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_distinct"),
-        F.count_distinct("enr_program_code").cast("long").alias("n_programs"))
+    per_program = rows.groupBy("enr_pidm", "enr_term_code", "enr_program_code").agg(
+        F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct"))
+    per_key = per_program.groupBy(F.col("enr_pidm").alias("pidm"), F.col("enr_term_code").alias("termcode")).agg(
+        F.sum("__rows").cast("long").alias("n_rows"),
+        F.sum("__distinct").cast("long").alias("n_distinct"),
+        F.count("enr_program_code").cast("long").alias("n_programs"))
     return per_key.where(F.col("n_rows") >= 2)
 
 
