@@ -158,3 +158,22 @@ def test_pairs_within_groups_forms_each_pair_once(spark):
     got = sorted(tuple(r) for r in pairs_within_groups(df, ["g"], "item", chunk=4).collect())
     want = sorted([("g1", a, b) for a in range(12) for b in range(a + 1, 12)] + [("g3", 5, 6)])
     assert got == want
+
+
+def test_run_terms_from_one_calendar_aggregate(spark, data_root):
+    import os
+    from termwise.sources.tables import load_table
+    calendar = load_table(spark, os.path.join(data_root, "sf0.01"), "term_calendar")
+    cur, award, n = cal.resolve_run_terms(calendar, CFG)
+    assert cur == 202130 and award == [202060, 202090, 202110] and n == calendar.count()
+    later = cal.resolve_run_terms(calendar, CFG.with_(as_of=dt.date(2021, 3, 29), acyr=2020))
+    assert later[0] == 202120 and 202130 not in later[1]
+
+
+def test_session_settings_helper():
+    from pyspark.sql import SparkSession
+    from termwise.session import RECOMMENDED, configure
+    builder = configure(SparkSession.Builder(), 64)
+    options = builder._options
+    assert options["spark.sql.shuffle.partitions"] == "64"
+    assert all(options[k] == v for k, v in RECOMMENDED.items())
