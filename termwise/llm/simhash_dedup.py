@@ -81,7 +81,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     through others that do. ``prints`` holds each fingerprint once."""
     short, far = _masks(max_bits)
     flips = F.when(F.bit_count("fingerprint") % 2 == 1, _array(short + far)).otherwise(_array(short)) if far else _array(short)
-    met = (prints.select("fingerprint", F.explode(flips).alias("flip"))
+    # Each row becomes hundreds: a fixed number of tasks, as a count fitted to the short rows would be far too small.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    met = (spread.select("fingerprint", F.explode(flips).alias("flip"))
            .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point")))
     long_way = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("point"))) > max_bits // 2
     first = Window.partitionBy("point").orderBy(long_way, "fingerprint")
