@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.components import connected_components
 from termwise.llm.shared import checkpointed, read_table
+from termwise.operators.relational import bounded_broadcast
 
 BITS = 64
 _CHUNK = 1 << 16
@@ -127,8 +128,9 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
     ids = found.groupBy(id_col).agg(F.count("*").alias("n"), F.max(F.col(id_col) == F.col("component_id")).alias("first"))
     ids = checkpointed(ids.where("n > 1 or not first"))
-    rest = docs.join(ids.where("not first").select(id_col), id_col, "left_anti")
-    repeated = ids.where("first").select(id_col)
+    # Few documents are copies; their ids reach the texts, not the other way round, unless they are too many to broadcast.
+    rest = docs.join(bounded_broadcast(ids.where("not first").select(id_col)), id_col, "left_anti")
+    repeated = bounded_broadcast(ids.where("first").select(id_col))
     once = rest.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
     return rest.join(repeated, id_col, "left_anti").unionByName(once)
 
