@@ -12,16 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import free_name, read_table
+from termwise.llm.shared import checkpointed, free_name, let, read_table
 
 WINDOW = 3
+#: Up to so many removed lines, their numbers are sent to the texts; beyond, both are shuffled.
+_BROADCAST_LINES = 1_000_000
 
 
 def _windows(lines: Column) -> Column:
     """(start, hash) of each window that has any text; a line counts without its outer blanks."""
-    trimmed = F.transform(lines, lambda line: F.trim(line))
-    starts = F.when(F.size(lines) >= WINDOW, F.sequence(F.lit(0), F.size(lines) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    windows = F.transform(starts, lambda at: F.struct(at.alias("start"), F.array_join(F.slice(trimmed, at + 1, WINDOW), "\n").alias("body")))
+    def of(trimmed: Column) -> Column:
+        starts = F.when(F.size(trimmed) >= WINDOW, F.sequence(F.lit(0), F.size(trimmed) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct(at.alias("start"), F.array_join(F.slice(trimmed, at + 1, WINDOW), "\n").alias("body")))
+
+    windows = let(F.transform(lines, lambda line: F.trim(line)), of)
     return F.transform(F.filter(windows, lambda w: F.length(w.body) >= WINDOW),
                        lambda w: F.struct(w.start.alias("start"), F.unhex(F.md5(w.body.cast("binary"))).alias("hash")))
 
@@ -50,8 +54,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .where("start + k >= own").groupBy("document").agg(F.collect_set(F.col("start") + F.col("k")).alias("gone")))
     key, gone, count = (free_name(docs, n) for n in ("document", "gone", "removed_lines"))
     covered = covered.select(F.col("document").alias(key), F.col("gone").alias(gone))
+    covered = checkpointed(covered)
+    if covered.agg(F.coalesce(F.sum(F.size(gone)), F.lit(0))).first()[0] <= _BROADCAST_LINES:
+        covered = F.broadcast(covered)
     marked = docs.join(covered, F.col(key).eqNullSafe(document), "left")
-    kept = F.filter(lines, lambda line, at: ~F.array_contains(gone, at))
+    kept = let(lines, lambda all_lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone), lambda at: F.get(all_lines, at)))
     return (marked.withColumn(text_col, F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
             .withColumn(count, F.coalesce(F.size(gone), F.lit(0))).select(*docs.columns, count))
 

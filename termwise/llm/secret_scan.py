@@ -8,13 +8,12 @@ the log of their likelihood ratio. Everything is a Spark SQL expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import read_table, text_or_empty
+from termwise.llm.shared import let, read_table, text_or_empty
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in their order, with patterns. An assigned value has 12 characters or more.
@@ -25,11 +24,6 @@ _CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
 _BLOCK, _ASCII = 128, 128
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body names it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b)
 
@@ -44,17 +38,17 @@ def _matches(text: Column, pattern: str) -> Column:
     def located(found: Column) -> Column:
         sizes = F.transform(F.arrays_zip(found.bodies.alias("body"), F.slice(found.gaps, 1, F.size(found.bodies)).alias("gap")),
                             lambda x: F.struct(F.length(x["body"]).alias("body"), F.length(x["gap"]).alias("gap")))
-        return _let(F.struct(found.bodies.alias("bodies"), sizes.alias("sizes"), F.transform(sizes, lambda x: x.body + x.gap).alias("steps")), summed)
+        return let(F.struct(found.bodies.alias("bodies"), sizes.alias("sizes"), F.transform(sizes, lambda x: x.body + x.gap).alias("steps")), summed)
 
     def summed(x: Column) -> Column:
         blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(x.steps) - 1) / _BLOCK).cast("int")), lambda b: _sum(F.slice(x.steps, b * _BLOCK + 1, _BLOCK)))
-        return _let(blocks, lambda totals: _let(F.transform(totals, lambda _, b: _sum(F.slice(totals, F.lit(1), b))), lambda before: F.transform(
-            x.bodies, lambda body, i: _let(
+        return let(blocks, lambda totals: let(F.transform(totals, lambda _, b: _sum(F.slice(totals, F.lit(1), b))), lambda before: F.transform(
+            x.bodies, lambda body, i: let(
                 F.get(before, F.floor(i / _BLOCK).cast("int")) + _sum(F.slice(x.steps, i - i % _BLOCK + 1, i % _BLOCK)) + F.get(x.sizes, i).gap,
                 lambda start: F.struct(start.alias("start"), (start + F.length(body)).alias("end"), body.alias("body"))))))
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda bodies: F.when(F.size(bodies) == 0, none).otherwise(
-        _let(F.struct(bodies.alias("bodies"), F.split(text, pattern, -1).alias("gaps")), located)))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda bodies: F.when(F.size(bodies) == 0, none).otherwise(
+        let(F.struct(bodies.alias("bodies"), F.split(text, pattern, -1).alias("gaps")), located)))
 
 
 def _pairs(word: Column) -> Column:
@@ -108,7 +102,7 @@ def find_secrets(text: Column, ratios: list[float], min_ratio: float = 10.0) ->
     score = lambda word: F.aggregate(_pairs(word), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
     odd = F.filter(_matches(text, _CANDIDATE), lambda m: score(m.body) >= min_ratio)
     base = F.concat(*[spans(k, kind) for k, kind in enumerate(PATTERNS)])
-    return _let(F.struct(base.alias("base"), odd.alias("odd")), lambda x: F.array_sort(F.concat(x.base, F.transform(
+    return let(F.struct(base.alias("base"), odd.alias("odd")), lambda x: F.array_sort(F.concat(x.base, F.transform(
         F.filter(x.odd, lambda m: ~F.exists(x.base, lambda b: (b.start < m.end) & (m.start < b.end))), lambda m: span(m, len(PATTERNS), RANDOM)))))
 
 
