@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import checkpointed, read_table
+from termwise.llm.shared import bounded_batches, checkpointed, read_table
 
 #: Stands for the end of a text; no word can hold a line break.
 END = b"\n"
@@ -150,6 +150,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     model). Repeated rows are scored each for itself. Other columns are left
     out. Without training texts, all words are equally likely.
     """
+    bounded_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
     training = rows.where(~F.col("held_out")).select("text")

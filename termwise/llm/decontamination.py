@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import free_name, read_table
+from termwise.llm.shared import bounded_batches, free_name, read_table
 
 #: Words are ASCII digits and letters and all other characters beyond ASCII; A-Z become lower case.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -154,6 +154,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
     """
     if block_words >= 1 << _BITS - 1:
         raise ValueError(f"block_words must be under {1 << _BITS - 1}")
+    bounded_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     found = []
     for block in _blocks(benchmark, item_id_col, item_text_col, window, block_words):

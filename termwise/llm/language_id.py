@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm.markup import declared_language, host, page_text
-from termwise.llm.shared import checkpointed, free_name, read_table
+from termwise.llm.shared import bounded_batches, checkpointed, free_name, read_table
 from termwise.operators.relational import bounded_broadcast
 
 UNKNOWN = "und"
@@ -59,6 +59,7 @@ def train_trigrams(labelled: DataFrame, text_col: str = "text", language_col: st
             codes = np.flatnonzero(counts)
             yield pd.DataFrame({"language": language, "code": codes, "n": counts[codes]})
 
+    bounded_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).where("language is not null")
     counts = (rows.mapInPandas(count, "language string, code int, n long").groupBy("language", "code").agg(F.sum("n").alias("n"))
               .groupBy("language").agg(F.collect_list(F.struct("code", "n")).alias("counts")).orderBy("language").collect())

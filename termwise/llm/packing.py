@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import checkpointed, read_table
+from termwise.llm.shared import bounded_batches, checkpointed, read_table
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +30,7 @@ END_OF_TEXT = "<|endoftext|>"
 PIECES = "array<struct<start:long,length:long,sequence_id:long,offset:long,ids:binary>>"
 _BLANKS = re.compile(r"\s\s")
 #: Words whose ids a Python worker remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
 
 
 class Words(dict):
@@ -112,6 +112,7 @@ def pack_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Repeated
     rows are packed each for itself. Other columns are left out.
     """
+    bounded_batches(docs.sparkSession)
     tokens = checkpointed(docs.select(F.col(id_col).alias("id"), _tokens(F.col(text_col), vocabulary, end_id).alias("t"))
                           .select("id", "t.*", F.spark_partition_id().alias("part")))
     totals = tokens.groupBy("part").agg(F.sum("n").alias("n"), F.max(F.length("ids") / F.col("n")).alias("width")).orderBy("part").collect()

@@ -10,6 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Largest batch of rows that a Python worker gets at once.
+_BATCH_BYTES = 8 << 20
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Has Python workers get long texts in small batches, for the session's later queries too.
+
+    A smaller bound that the session already has stays."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = spark.conf.get(name, "") or ""
+    if not now.rstrip("b").isdigit() or int(now.rstrip("b")) > _BATCH_BYTES:
+        spark.conf.set(name, f"{_BATCH_BYTES}b")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 

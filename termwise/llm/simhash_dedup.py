@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termwise.llm.components import connected_components
-from termwise.llm.shared import checkpointed, read_table
+from termwise.llm.shared import bounded_batches, checkpointed, read_table
 from termwise.operators.relational import bounded_broadcast
 
 BITS = 64
@@ -108,6 +108,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("max_bits must be from 0 to 5")
+    bounded_batches(docs.sparkSession)
     prints = checkpointed(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
     groups = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
     parts = connected_components(fingerprint_links(groups.select("fingerprint"), max_bits))

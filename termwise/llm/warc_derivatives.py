@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.llm.markup import plain_text
+from termwise.llm.shared import bounded_batches
 
 RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, record_date string, content_type string, "
            "source_headers map<string,string>, payload_digest string, block_digest string, block binary")
@@ -96,6 +97,7 @@ def derivatives(responses: DataFrame, id_col: str = "record_id", uri_col: str =
                 rows = [r for row in batch.iloc[at: at + 500].itertuples(index=False, name=None) for r in _derived(*row)]
                 yield pd.DataFrame(rows, columns=names)
 
+    bounded_batches(responses.sparkSession)
     return responses.select(id_col, uri_col, date_col, F.col(block_col).cast("binary").alias("block_")).mapInPandas(build, RECORDS)
 
 
