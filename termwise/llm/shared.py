@@ -19,8 +19,8 @@ def bounded_batches(spark: SparkSession) -> None:
 
     A smaller bound that the session already has stays."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    now = spark.conf.get(name, "") or ""
-    if not now.rstrip("b").isdigit() or int(now.rstrip("b")) > _BATCH_BYTES:
+    now = spark.conf.get(name).rstrip("b")
+    if not now.isdigit() or int(now) > _BATCH_BYTES:
         spark.conf.set(name, f"{_BATCH_BYTES}b")
 
 
