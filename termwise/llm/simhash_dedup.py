@@ -81,18 +81,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     ``fingerprint`` that differ in at most ``max_bits`` bits, directly or
     through others that do. ``prints`` holds each fingerprint once."""
     short, far = _masks(max_bits)
-    flips = F.when(F.bit_count("fingerprint") % 2 == 1, _array(short + far)).otherwise(_array(short)) if far else _array(short)
+    flips = _array(short + far)
     # Each row becomes hundreds: a fixed number of tasks, as a count fitted to the short rows would be far too small.
     spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-    met = (spread.select("fingerprint", F.explode(flips).alias("flip"))
-           .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point")))
-    long_way = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("point"))) > max_bits // 2
-    first = Window.partitionBy("point").orderBy(long_way, "fingerprint")
-    hub = F.first("fingerprint").over(first)
-    return (met.select(F.col("fingerprint").alias("node"), "point", hub.alias("hub"))
-            .where("node <> hub")
-            .where(F.bit_count(F.col("hub").bitwiseXOR(F.col("point"))) <= max_bits // 2)
-            .select("node", "hub"))
+    own = F.when(F.bit_count("fingerprint") % 2 == 1, flips).otherwise(_array(short)) if far else flips
+    # A flip's number takes two bytes in the shuffle, where the fingerprint would take eight; both lead back to it.
+    met = (spread.select("fingerprint", F.posexplode(own).alias("number", "flip"))
+           .select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), "number"))
+    first = F.first("number").over(Window.partitionBy("point").orderBy("number"))
+    origin = lambda number: F.col("point").bitwiseXOR(F.get(flips, F.col(number)))
+    return (met.withColumn("first", first).where((F.col("first") < len(short)) & (F.col("first") < F.col("number")))
+            .select(origin("number").alias("node"), origin("first").alias("hub")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
