@@ -38,9 +38,18 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*KEY).agg(last.alias("last"), F.max((F.col("op") == "D").cast("int")).alias("any_d"))
 
 
+def join_net_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Net changes of two parts of a feed, in whatever order they arrived."""
+    return first.unionByName(second).groupBy(*KEY).agg(
+        F.max_by("last", F.col("last.upd_id")).alias("last"), F.max("any_d").alias("any_d"))
+
+
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after applying ``changes`` (already cleaned) in change order."""
-    net = net_changes(changes)
+    return apply_net_changes(table, net_changes(changes))
+
+
+def apply_net_changes(table: DataFrame, net: DataFrame) -> DataFrame:
     touched = net.select(*KEY)
     unchanged = table.join(touched, list(KEY), "left_anti")
     current = (table.join(touched, list(KEY), "left_semi")

@@ -1,10 +1,10 @@
 """Dated roster snapshots for the BI tool, and the difference between two
 runs of the roster.
 
-A snapshot is one ``snapshot_date=YYYY-MM-DD`` partition of a snapshot
-folder. It is written by Spark into a staging folder and published with one
-rename, so readers of a date see either the previous complete snapshot or the
-new complete one; rerunning a date replaces only that date's partition.
+A snapshot is one ``snapshot_date=YYYY-MM-DD`` folder of versions. A new version
+is compared with the computed roster while it is still in a staging folder, and
+published with one rename, so readers of a date always find a complete snapshot;
+rerunning a date adds a version to that date only.
 """
 
 from __future__ import annotations
@@ -12,22 +12,20 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_CONFIG, ReportConfig
-from ..sources.sinks import commit_folder, output_root
+from ..sources.sinks import child_numbers, commit_folder, current_version, output_root
 from .report import run_student_roster
 from .roster import ROSTER_COLUMNS
 
 
-def _checksum(df: DataFrame) -> tuple[int, int]:
-    """(row count, order-independent sum of row hashes) as one aggregate."""
-    h = F.xxhash64(*[F.col(c) for c in ROSTER_COLUMNS]).cast("decimal(38,0)")
-    row = df.select(h.alias("__h")).agg(F.count(F.lit(1)).alias("n"),
-                                        F.coalesce(F.sum("__h"), F.lit(0)).alias("s")).first()
-    return int(row["n"]), int(row["s"])
+def _checksum() -> list[Column]:
+    """Row count and order-independent sum of row hashes."""
+    row = F.xxhash64(*[F.col(c) for c in ROSTER_COLUMNS]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row), F.lit(0)).alias("hash")]
 
 
 # Text export keeps values exactly: blanks around codes matter to the rules.
@@ -45,25 +43,33 @@ def _reader(spark, schema, fmt: str):
 
 
 def write_snapshot(roster: DataFrame, folder: str, snapshot_date: _dt.date, fmt: str = "parquet") -> DataFrame:
-    """Publish ``roster`` as the ``snapshot_date`` partition of ``folder`` and
-    return the partition as read back, after checking it holds exactly the
-    rows that were staged. ``fmt`` is ``parquet`` or ``csv`` (with a header
-    line, for BI tools that load text files)."""
-    spark = roster.sparkSession
-    folder = folder.rstrip("/")
-    staged = f"{folder}/_staging/{uuid.uuid4().hex}"
-    _writer(roster.select(*ROSTER_COLUMNS), fmt).save(staged)
-    schema = roster.select(*ROSTER_COLUMNS).schema
-    expected = _checksum(_reader(spark, schema, fmt).load(staged))
-    final = f"{folder}/snapshot_date={snapshot_date.isoformat()}"
+    """Publish ``roster`` as the current snapshot of ``snapshot_date`` and return
+    it as read back. The staged files are first compared with the roster as it
+    was computed; if they differ, nothing is published. ``fmt`` is ``parquet`` or
+    ``csv`` (with a header line, for BI tools that load text files)."""
+    spark, rows = roster.sparkSession, roster.select(*ROSTER_COLUMNS)
+    staged = f"{folder.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    computed = Observation()
+    _writer(rows.observe(computed, *_checksum()), fmt).save(staged)
+    found = _reader(spark, rows.schema, fmt).load(staged).agg(*_checksum()).first().asDict()
+    if found != computed.get:
+        raise RuntimeError(f"the files in {staged} do not hold the roster: {found} != {computed.get}")
+    versions = f"{folder.rstrip('/')}/snapshot_date={snapshot_date.isoformat()}"
+    final = f"{versions}/v={max(child_numbers(spark, versions, 'v='), default=0) + 1}"
     commit_folder(spark, staged, final)
-    back = _reader(spark, schema, fmt).load(final)
-    found = _checksum(back)
-    if found != expected:
-        raise RuntimeError(f"snapshot {final} does not match the staged rows: {found} != {expected}")
+    back = _reader(spark, rows.schema, fmt).load(final)
     return back.select(F.lit(snapshot_date).cast(T.DateType()).alias("snapshot_date"), *ROSTER_COLUMNS)
 
 
+def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The current snapshot of every date, as Parquet was written."""
+    dates = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = dates.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(dates)
+    names = sorted(f.getPath().getName() for f in files if f.getPath().getName().startswith("snapshot_date="))
+    current = [v for v in (current_version(spark, f"{folder.rstrip('/')}/{name}") for name in names) if v]
+    return spark.read.option("basePath", folder).parquet(*current).drop("v")
+
+
 def run_roster_snapshot_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                cfg: ReportConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Compute the roster for ``cfg.as_of`` and publish it as that date's snapshot."""

@@ -1,10 +1,10 @@
 """Writing results so that readers only ever see whole versions.
 
-A table is written by Spark into a staging folder next to its final place and
-then moved into place with file-system renames. A previous version is moved
-aside under ``_superseded/`` (ignored by Spark's partition discovery, as is
-``_staging/``), never deleted: the library removes nothing it did not create in
-the same run.
+A published table is a folder of versions, ``v=<number>``. Spark writes a version
+into a staging folder, and one rename gives it its name; the highest number is
+the current one. No version is ever changed, moved or deleted, so there is no
+moment without a complete table, whenever a job is stopped, and readers that
+have opened a version can finish with it.
 """
 
 from __future__ import annotations
@@ -50,29 +50,45 @@ def _parent(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[0]
 
 
+def child_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers n of the entries ``<prefix><n>`` right under ``folder``, in order."""
+    fs, path, _ = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = (status.getPath().getName() for status in fs.listStatus(path))
+    return sorted(int(name[len(prefix):]) for name in names if name.startswith(prefix))
+
+
 def commit_folder(spark: SparkSession, staged: str, final: str) -> None:
-    """Move ``staged`` to ``final``; an existing ``final`` is moved aside first."""
+    """Give the finished folder ``staged`` its final name, which must be new."""
     fs, final_p, jvm = _fs(spark, final)
-    staged_p = jvm.org.apache.hadoop.fs.Path(staged)
-    if fs.exists(final_p):
-        aside = jvm.org.apache.hadoop.fs.Path(
-            f"{_parent(final)}/_superseded/{final.rstrip('/').rsplit('/', 1)[1]}-{uuid.uuid4().hex}")
-        fs.mkdirs(aside.getParent())
-        if not fs.rename(final_p, aside):
-            raise OSError(f"could not move {final} aside")
     fs.mkdirs(final_p.getParent())
-    if not fs.rename(staged_p, final_p):
-        raise OSError(f"could not move {staged} to {final}")
+    if fs.exists(final_p) or not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), final_p):
+        raise OSError(f"could not publish {final}")
 
 
-def write_atomically(df: DataFrame, final: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a complete new version of the folder ``final``.
+def write_once(df: DataFrame, final: str) -> None:
+    """Write the folder ``final`` unless it is there already.
 
-    Spark's committer writes the files into a fresh staging folder (a stopped
-    attempt leaves only an unreferenced staging folder behind); the rename then
-    publishes the finished folder in one step.
-    """
+    ``df`` is read in either case: a stream that repeats a batch has to go
+    through its rows to bring its state up to date."""
+    if path_exists(df.sparkSession, final):
+        df.write.format("noop").mode("overwrite").save()
+        return
     staged = f"{_parent(final)}/_staging/{uuid.uuid4().hex}"
-    df.write.format(fmt).mode("errorifexists").save(staged)
+    df.write.mode("errorifexists").parquet(staged)
     commit_folder(df.sparkSession, staged, final)
+
+
+def current_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
+    """Folder of the table's highest version (under ``below``); None before the first."""
+    versions = [v for v in child_numbers(spark, table, "v=") if below is None or v < below]
+    return f"{table.rstrip('/')}/v={versions[-1]}" if versions else None
+
+
+def write_atomically(df: DataFrame, table: str) -> str:
+    """Publish ``df`` as the next version of ``table`` and return that version's folder."""
+    spark, table = df.sparkSession, table.rstrip("/")
+    final = f"{table}/v={max(child_numbers(spark, table, 'v='), default=0) + 1}"
+    write_once(df, final)
     return final

@@ -1,91 +1,27 @@
 """The enrollment change feed applied continuously to the enrollments table.
 
-The base table is never rewritten. Each micro-batch publishes a new version
-folder ``v=<batch id>`` (one rename) holding an overlay: the keys the feed has
-touched so far, the current rows of those keys, and the last change number
-applied per key. The current table is the base without the touched keys plus
-the overlay rows, so a batch costs work proportional to the feed, not to the
-table. A replayed batch finds its version and skips; changes whose number is
-not above the key's last applied one (redeliveries, stragglers) are dropped,
-so a change never undoes a later one.
+The base table is never rewritten, and no batch reads it. Each micro-batch
+publishes a version of what the feed amounts to so far: per key, its last change
+and whether any delete was among them. Both can be joined in any order, so
+changes may arrive late or twice. The current table is the base with that
+version applied, when it is read.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..plans.merge import KEY, apply_changes, clean_changes
-from ..sources.sinks import commit_folder, path_exists
+from ..plans.merge import apply_net_changes, clean_changes, join_net_changes, net_changes
+from ..sources.sinks import current_version, write_once
 from ..sources.tables import Sources
 from .feeds import feed_path, job_folder, read_feed, run_to_end
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v="):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_state(spark: SparkSession, folder: str, before: int | None = None):
-    """(overlay rows, touched keys with last change number) of the highest
-    version below ``before``, or None before the first version."""
-    vs = [v for v in _versions(spark, folder) if before is None or v < before]
-    if not vs:
-        return None
-    v = f"{folder}/v={vs[-1]}"
-    return spark.read.parquet(f"{v}/rows"), spark.read.parquet(f"{v}/applied")
-
-
-def current_table(base: DataFrame, state) -> DataFrame:
-    """The base table with the overlay applied."""
-    if state is None:
-        return base
-    rows, applied = state
-    kept = base.join(applied.select(*KEY), list(KEY), "left_anti").select(*base.columns)
-    return kept.unionByName(rows.select(*base.columns))
-
-
-def merge_batch(spark: SparkSession, folder: str, base: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of changes on top of the latest earlier version."""
-    if path_exists(spark, f"{folder}/v={batch_id}"):
-        return
-    state = latest_state(spark, folder, before=batch_id)
-    if state is None:
-        rows = base.limit(0)
-        applied = spark.createDataFrame([], "enr_pidm bigint, enr_term_code int, enr_program_code string, "
-                                            "last_upd_id bigint")
-    else:
-        rows, applied = state
-    changes = clean_changes(batch).join(applied, list(KEY), "left")
-    changes = changes.where(F.col("last_upd_id").isNull() | (F.col("upd_id") > F.col("last_upd_id")))
-    changes = changes.drop("last_upd_id")
-    keys = changes.select(*KEY).distinct()
-    # Current rows of the keys this batch changes: from the overlay when the
-    # feed touched the key before, else from the base table.
-    touched_before = applied.select(*KEY)
-    from_overlay = rows.join(keys, list(KEY), "left_semi")
-    from_base = base.join(keys, list(KEY), "left_semi").join(touched_before, list(KEY), "left_anti")
-    current = from_base.select(*base.columns).unionByName(from_overlay.select(*base.columns))
-    changed_rows = apply_changes(current, changes)
-    new_rows = (rows.select(*base.columns).join(keys, list(KEY), "left_anti").select(*base.columns)
-                .unionByName(changed_rows))
-    new_applied = (applied.unionByName(changes.select(*KEY, F.col("upd_id").alias("last_upd_id")))
-                   .groupBy(*KEY).agg(F.max("last_upd_id").alias("last_upd_id")))
-    staged = f"{folder}/_staging/{uuid.uuid4().hex}"
-    new_rows.write.parquet(f"{staged}/rows")
-    new_applied.write.parquet(f"{staged}/applied")
-    commit_folder(spark, staged, f"{folder}/v={batch_id}")
+def merge_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> None:
+    """Publish version ``batch_id``: the version below it joined with the batch's changes."""
+    net = net_changes(clean_changes(batch))
+    before = current_version(spark, folder, below=batch_id)
+    write_once(net if before is None else join_net_changes(spark.read.parquet(before), net), f"{folder}/v={batch_id}")
 
 
 def run_enrollment_merge_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -93,11 +29,11 @@ def run_enrollment_merge_stream(spark: SparkSession, base_dir: str, out_dir: str
     """Stream the change feed into the enrollments table; return the current table."""
     src = source or feed_path(base_dir, "enrollment_updates")
     folder = job_folder(spark, "enrollment_merge", src, out_dir)
-    base = Sources(spark, base_dir).enrollments
     versions = f"{folder}/versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, versions, base, batch, batch_id)
+        merge_batch(spark, versions, batch, batch_id)
 
     run_to_end(read_feed(spark, src, "enrollment_updates", max_files), f"{folder}/_checkpoint", handle)
-    return current_table(base, latest_state(spark, versions))
+    base, current = Sources(spark, base_dir).enrollments, current_version(spark, versions)
+    return apply_net_changes(base, spark.read.parquet(current)) if current else base

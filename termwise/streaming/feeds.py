@@ -3,23 +3,22 @@ per-batch store, and rollups refreshed for the keys a batch touched.
 
 Exactly-once across stops and restarts rests on two facts. Structured
 Streaming replays a micro-batch with the same batch id (and the state it had
-before it) after a failure, and every write here is keyed by that id and
-published with one rename, so a replayed batch finds its output already there
-and skips it. Anything derived from the stored rows (rollups) is recomputed
-from them, never incremented, so recomputing twice gives the same table.
+before it) after a failure, and every write here is named after that id and
+published with one rename, so a replayed batch finds its output already there.
+A rollup's version for a batch is built from the version below that id, never
+from its own, so a stop between any two steps leaves nothing half done.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import commit_folder, output_root, path_exists, write_atomically
+from ..sources.sinks import child_numbers, current_version, output_root, path_exists, write_once
 from ..sources.tables import SCHEMAS
 
 
@@ -43,25 +42,13 @@ def job_folder(spark: SparkSession, job: str, source: str, out_dir: str | None)
     return f"{root}/streams/{job}/{tag}"
 
 
-def _child_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numeric suffixes of ``<prefix><n>`` entries directly under ``folder``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
-                  if st.getPath().getName().startswith(prefix))
-
-
 class BatchStore:
     """Append-only table made of one ``batch=<id>`` folder per micro-batch.
 
-    Every ``compact_every`` batches the rows so far are rewritten once into
-    ``compacted/upto=<id>``; readers then open that table plus the batch
-    folders after it, so the number of small folders a reader opens stays
-    bounded however long the feed runs. Compaction at a given batch id always
-    writes the same rows, so a replayed batch leaves the same state.
+    Every ``compact_every`` batches, the batches since the last time are joined
+    into one segment, ``compacted/upto=<id>``; readers open the segments and the
+    batches after the last one. Each row is so rewritten once, however long the
+    feed runs, and a replayed batch leaves the same state.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compact_every: int = 50):
@@ -75,51 +62,47 @@ class BatchStore:
         return path_exists(self.spark, self._batch_path(batch_id))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if not self.has(batch_id):
-            staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-            df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(staged)
-            commit_folder(self.spark, staged, self._batch_path(batch_id))
+        write_once(df.select(*self.schema.fieldNames()), self._batch_path(batch_id))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self._compact(batch_id)
 
     def _compact(self, upto: int) -> None:
-        final = f"{self.path}/compacted/upto={upto}"
-        if path_exists(self.spark, final):
-            return
-        rows = self._read(upto)
-        if rows is None:
-            return
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(staged)
-        commit_folder(self.spark, staged, final)
-
-    def _read(self, upto: int | None = None) -> DataFrame | None:
-        compacted = [c for c in _child_ids(self.spark, f"{self.path}/compacted", "upto=")
-                     if upto is None or c <= upto]
-        base = compacted[-1] if compacted else -1
-        batches = [b for b in _child_ids(self.spark, self.path, "batch=")
-                   if b > base and (upto is None or b <= upto)]
-        paths = ([f"{self.path}/compacted/upto={base}"] if compacted else []) + [self._batch_path(b) for b in batches]
-        if not paths:
-            return None
+        segment = f"{self.path}/compacted/upto={upto}"
+        batches = self._loose_batches(upto - 1, upto)
+        if batches and not path_exists(self.spark, segment):
+            write_once(self._open(batches), segment)
+
+    def _segments(self, upto: int | None) -> list[int]:
+        return [c for c in child_numbers(self.spark, f"{self.path}/compacted", "upto=") if upto is None or c <= upto]
+
+    def _loose_batches(self, segments_upto: int | None, upto: int | None) -> list[str]:
+        """Batches after the last segment that ends by ``segments_upto``."""
+        after = max(self._segments(segments_upto), default=-1)
+        return [self._batch_path(b) for b in child_numbers(self.spark, self.path, "batch=")
+                if b > after and (upto is None or b <= upto)]
+
+    def _open(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
-    def read(self) -> DataFrame | None:
-        """All stored rows, or None before the first batch is published."""
-        return self._read()
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """Rows of all batches (up to ``upto``), or None before the first is published."""
+        paths = [f"{self.path}/compacted/upto={c}" for c in self._segments(upto)] + self._loose_batches(upto, upto)
+        return self._open(paths) if paths else None
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._batch_path(batch_id))
+        return self._open([self._batch_path(batch_id)])
 
 
-def refresh_rollup(spark: SparkSession, path: str, rows: DataFrame, new_rows: DataFrame,
+def refresh_rollup(spark: SparkSession, path: str, batch_id: int, rows: DataFrame, new_rows: DataFrame,
                    keys: Sequence[str], keyed: Callable[[DataFrame], DataFrame],
                    compute: Callable[[DataFrame], DataFrame], prune: tuple[str, str] | None = None) -> None:
-    """Recompute the rollup for the keys ``new_rows`` touched and publish the
-    table with those keys replaced. ``keyed`` adds the key columns to raw rows;
+    """Recompute the rollup for the keys ``new_rows`` touched and publish, as
+    version ``batch_id``, the version before it with those keys replaced. ``keyed`` adds the key columns to raw rows;
     ``compute`` turns keyed rows into rollup rows. ``prune`` = (raw column, key
     column) restricts the stored rows read to the touched values of a coarse
     key such as the term, as literals the Parquet reader can push down."""
+    if path_exists(spark, f"{path}/v={batch_id}"):
+        return
     touched = keyed(new_rows).select(*keys).distinct()
     if touched.limit(1).count() == 0:
         return
@@ -140,9 +123,10 @@ def refresh_rollup(spark: SparkSession, path: str, rows: DataFrame, new_rows: Da
         return df.join(t, cond, how)
 
     fresh = compute(matching(keyed(rows), "left_semi"))
-    if path_exists(spark, path):
-        fresh = matching(spark.read.parquet(path), "left_anti").unionByName(fresh)
-    write_atomically(fresh, path)
+    before = current_version(spark, path, below=batch_id)
+    if before is not None:
+        fresh = matching(spark.read.parquet(before), "left_anti").unionByName(fresh)
+    write_once(fresh, f"{path}/v={batch_id}")
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import course_is
 from ..plans.courses import course_demand_by_term
-from ..sources.sinks import path_exists, write_atomically
+from ..sources.sinks import current_version, write_once
 from ..sources.tables import SCHEMAS
 from .feeds import BatchStore, feed_path, job_folder, read_feed, refresh_rollup, run_to_end
 
@@ -33,9 +33,9 @@ def _source(base_dir: str, source: str | None) -> str:
 
 
 def land_distinct(spark: SparkSession, src: str, folder: str, max_files: int | None = None,
-                  on_new: Callable[[DataFrame, DataFrame], None] | None = None) -> BatchStore:
+                  on_new: Callable[[int, DataFrame, DataFrame], None] | None = None) -> BatchStore:
     """Land each distinct registration row once in ``folder/rows``; ``on_new``
-    sees the rows each batch added, together with all rows stored so far.
+    sees each batch's number and the rows it added, and all rows stored by then.
 
     Redelivered copies are dropped by the stream's own deduplication state
     (all ten columns, NULLs equal), kept in the checkpoint with the progress;
@@ -46,7 +46,7 @@ def land_distinct(spark: SparkSession, src: str, folder: str, max_files: int | N
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, batch_id)
         if on_new is not None:
-            on_new(store.read_batch(batch_id), store.read())
+            on_new(batch_id, store.read_batch(batch_id), store.read(batch_id))
 
     stream = read_feed(spark, src, "registrations", max_files).dropDuplicates()
     run_to_end(stream, f"{folder}/_checkpoint", handle)
@@ -76,14 +76,14 @@ def run_registration_stream_course_counts(spark: SparkSession, base_dir: str, ou
     folder = job_folder(spark, "registration_course_counts", src, out_dir)
     counts = f"{folder}/counts"
 
-    def refresh(new: DataFrame, rows: DataFrame) -> None:
-        refresh_rollup(spark, counts, rows, new, ("termcode", "subject", "number"), _course_keyed,
+    def refresh(batch_id: int, new: DataFrame, rows: DataFrame) -> None:
+        refresh_rollup(spark, counts, batch_id, rows, new, ("termcode", "subject", "number"), _course_keyed,
                        lambda keyed: course_demand_by_term(keyed.select(*REG_SCHEMA.fieldNames())),
                        prune=("reg_term_code", "termcode"))
 
     land_distinct(spark, src, folder, max_files, refresh)
-    if path_exists(spark, counts):
-        return spark.read.parquet(counts)
+    if current := current_version(spark, counts):
+        return spark.read.parquet(current)
     return course_demand_by_term(spark.createDataFrame([], REG_SCHEMA))
 
 
@@ -128,13 +128,13 @@ def run_registration_lateness_monitor(spark: SparkSession, base_dir: str, out_di
     folder = job_folder(spark, "registration_lateness", src, out_dir)
     monitor = f"{folder}/monitor"
 
-    def refresh(new: DataFrame, rows: DataFrame) -> None:
-        refresh_rollup(spark, monitor, _within_days_of(rows, new, "reg_loaded_ts"), new, ("load_date",),
+    def refresh(batch_id: int, new: DataFrame, rows: DataFrame) -> None:
+        refresh_rollup(spark, monitor, batch_id, _within_days_of(rows, new, "reg_loaded_ts"), new, ("load_date",),
                        _load_day_keyed, lateness_by_load_day)
 
     land_distinct(spark, src, folder, max_files, refresh)
-    if path_exists(spark, monitor):
-        return spark.read.parquet(monitor)
+    if current := current_version(spark, monitor):
+        return spark.read.parquet(current)
     return lateness_by_load_day(_load_day_keyed(spark.createDataFrame([], REG_SCHEMA)))
 
 
@@ -155,11 +155,12 @@ def run_course_flag_stream(spark: SparkSession, base_dir: str, out_dir: str | No
         F.min("reg_loaded_ts").alias("first_loaded"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_atomically(batch, out)
+        write_once(batch, f"{out}/v={batch_id}")
 
     run_to_end(flagged, f"{folder}/_checkpoint", publish, output_mode="complete")
     schema = T.StructType([T.StructField("pidm", T.LongType()), T.StructField("first_loaded", T.TimestampNTZType())])
-    return spark.read.parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)
+    current = current_version(spark, out)
+    return spark.read.parquet(current) if current else spark.createDataFrame([], schema)
 
 
 def _activity_day_keyed(df: DataFrame) -> DataFrame:
@@ -175,12 +176,12 @@ def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: s
                                   delay_days: int = 30) -> DataFrame:
     """Daily registration counts by activity date, closed by a watermark.
 
-    The watermark trails the latest activity time seen in earlier batches by
-    ``delay_days``. A row whose activity date is already closed when it
-    arrives is set aside in ``late`` (with the watermark it missed) instead of
-    changing a published count; the other rows are counted per day. Returns
-    activity_date, registrations and closed (the day ends before the current
-    watermark).
+    The watermark trails the time a row was loaded by ``delay_days``. A row whose
+    activity date had closed by the time it was loaded is set aside in ``late``
+    (with the watermark it missed) instead of changing a published count; the
+    others are counted per day. This depends on the row alone, not on how the
+    feed is cut into files or batches. Returns activity_date, registrations and
+    closed (the day ends before the watermark of the latest row).
     """
     src = _source(base_dir, source)
     folder = job_folder(spark, "late_registration_windows", src, out_dir)
@@ -188,43 +189,30 @@ def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: s
     late = BatchStore(spark, f"{folder}/late", LATE_SCHEMA)
     counts = f"{folder}/daily"
 
-    def watermark() -> _dt.datetime | None:
-        seen = [df for df in (on_time.read(), late.read()) if df is not None]
-        if not seen:
-            return None
-        latest = seen[0].select("reg_activity_ts")
-        for df in seen[1:]:
-            latest = latest.unionByName(df.select("reg_activity_ts"))
-        top = latest.agg(F.max("reg_activity_ts")).first()[0]
-        return None if top is None else top - _dt.timedelta(days=delay_days)
+    def day_end(column: str):
+        return F.date_add(F.to_date(column), 1).cast("timestamp_ntz")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if on_time.has(batch_id):
-            new = on_time.read_batch(batch_id)
-        else:
-            wm = watermark()
-            # A day is closed once it ends at or before the watermark.
-            too_late = (F.lit(False) if wm is None else
-                        F.date_add(F.to_date("reg_activity_ts"), 1).cast("timestamp_ntz") <= _ntz(wm))
-            tagged = batch.withColumn("__late", F.coalesce(too_late, F.lit(False)))
-            late.write(tagged.where("__late").withColumn("missed_watermark", _ntz(wm)),
-                       batch_id)
-            on_time.write(tagged.where(~F.col("__late")), batch_id)
-            new = on_time.read_batch(batch_id)
-        refresh_rollup(spark, counts, _within_days_of(on_time.read(), new, "reg_activity_ts"), new,
+        watermark = F.col("reg_loaded_ts") - F.expr(f"interval {delay_days} days")
+        tagged = (batch.withColumn("missed_watermark", watermark)
+                  .withColumn("__late", F.coalesce(day_end("reg_activity_ts") <= F.col("missed_watermark"), F.lit(False))))
+        late.write(tagged.where("__late"), batch_id)
+        on_time.write(tagged.where(~F.col("__late")), batch_id)
+        new = on_time.read_batch(batch_id)
+        refresh_rollup(spark, counts, batch_id, _within_days_of(on_time.read(batch_id), new, "reg_activity_ts"), new,
                        ("activity_date",), _activity_day_keyed, _daily_counts)
 
     run_to_end(read_feed(spark, src, "registrations", max_files), f"{folder}/_checkpoint", handle)
-    wm = watermark()
-    if not path_exists(spark, counts):
+    current = current_version(spark, counts)
+    if current is None:
         schema = T.StructType([T.StructField("activity_date", T.DateType()),
                                T.StructField("registrations", T.LongType()),
                                T.StructField("closed", T.BooleanType())])
         return spark.createDataFrame([], schema)
-    daily = spark.read.parquet(counts)
-    closed = (F.lit(False) if wm is None else
-              F.date_add(F.col("activity_date"), 1).cast("timestamp_ntz") <= _ntz(wm))
-    return daily.withColumn("closed", closed)
+    latest = max(filter(None, (s.read().agg(F.max("reg_loaded_ts")).first()[0] for s in (on_time, late))), default=None)
+    watermark = None if latest is None else latest - _dt.timedelta(days=delay_days)
+    closed = F.coalesce(day_end("activity_date") <= _ntz(watermark), F.lit(False))
+    return spark.read.parquet(current).withColumn("closed", closed)
 
 
 def set_aside_registrations(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from termwise.config import DEFAULT_CONFIG
 from termwise.plans import snapshots
 from termwise.plans.report import run_student_roster
@@ -22,7 +24,7 @@ def test_snapshot_is_the_roster_once(spark, data_root):
     snapshots.run_roster_snapshot_export(spark, base, folder)
     other = snapshots.run_roster_snapshot_export(spark, base, folder, DEFAULT_CONFIG.with_(as_of=dt.date(2021, 4, 20)))
     assert other.count() == n
-    everything = spark.read.parquet(folder)
+    everything = snapshots.read_snapshots(spark, folder)
     counts = {r[0]: r[1] for r in everything.groupBy("snapshot_date").count().collect()}
     assert counts == {dt.date(2021, 4, 15): n, dt.date(2021, 4, 20): n}
 
@@ -75,7 +77,7 @@ def test_rerun_after_a_stopped_write_gives_one_copy(spark, data_root):
     back = snapshots.run_roster_snapshot_export(spark, base, folder)
     n = roster.count()
     assert back.count() == n
-    assert spark.read.parquet(folder).count() == n
+    assert snapshots.read_snapshots(spark, folder).count() == n
 
 
 def test_csv_snapshot_round_trip(spark, data_root):
@@ -89,3 +91,21 @@ def test_changes_between_runs_match_reference_sql(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     assert_same(snapshots.run_roster_changes_between_runs(spark, base), base,
                 reference_sql("roster_changes_between_runs"))
+
+
+def test_damaged_files_are_never_published(spark, data_root, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="termwise-snap-")
+    roster = run_student_roster(spark, os.path.join(data_root, "sf0.001"))
+    reader = snapshots._reader
+
+    class Damaged:
+        def __init__(self, *args):
+            self.inner = reader(*args)
+
+        def load(self, path):
+            return self.inner.load(path).limit(3)
+
+    monkeypatch.setattr(snapshots, "_reader", Damaged)
+    with pytest.raises(RuntimeError, match="do not hold the roster"):
+        snapshots.write_snapshot(roster, folder, dt.date(2021, 4, 15))
+    assert not os.path.exists(f"{folder}/snapshot_date=2021-04-15")

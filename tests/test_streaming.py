@@ -128,6 +128,62 @@ def test_store_compaction_keeps_every_row_once(spark, tmp_path):
     got = sorted(tuple(r) for r in store.read().collect())
     assert got == [(b, f"r{b}") for b in range(7)]
     assert os.path.isdir(tmp_path / "store" / "compacted" / "upto=6")
+    # A later segment holds only what came after the one before it.
+    segments = {k: spark.read.parquet(str(tmp_path / "store" / "compacted" / f"upto={k}")).count() for k in (2, 4, 6)}
+    assert segments == {2: 3, 4: 2, 6: 2}
+
+
+class Stopped(Exception):
+    pass
+
+
+STEPS = ("before publishing", "after publishing")
+
+
+@pytest.mark.parametrize("step", STEPS)
+@pytest.mark.parametrize("job", [rs.run_registration_stream_dedup, rs.run_registration_stream_course_counts,
+                                 rs.run_registration_lateness_monitor, rs.run_late_registration_windows])
+def test_stop_in_a_batch_loses_nothing(spark, data_root, monkeypatch, job, step):
+    """Stops the second batch at one step of each of its writes in turn; the first restart goes on from there."""
+    from termwise.sources import sinks
+
+    base = os.path.join(data_root, "sf0.001")
+    table = Sources(spark, base).registrations
+    parts, watched, out = (tempfile.mkdtemp(prefix="termwise-stop-") for _ in range(3))
+    table.repartitionByRange(3, "reg_loaded_ts").write.mode("overwrite").parquet(parts + "/all")
+    files = sorted(f for f in os.listdir(parts + "/all") if f.endswith(".parquet"))
+    _release(parts + "/all", watched, files[:1])
+    job(spark, base, out, source=watched, max_files=1)
+    _release(parts + "/all", watched, files[1:])
+    commit = sinks.commit_folder
+    for stop_at in (1, 2):
+        def stopping(spark_, staged, final, n=itertools.count(1)):
+            stop = next(n) == stop_at
+            if stop and step != "after publishing":
+                raise Stopped(step)
+            commit(spark_, staged, final)
+            if stop:
+                raise Stopped(step)
+        monkeypatch.setattr(sinks, "commit_folder", stopping)
+        try:
+            job(spark, base, out, source=watched, max_files=1)
+        except Exception as stopped:
+            assert "Stopped" in str(stopped)
+        monkeypatch.setattr(sinks, "commit_folder", commit)
+    got = job(spark, base, out, source=watched, max_files=1)
+    fresh = job(spark, base, tempfile.mkdtemp(prefix="termwise-stop-"), source=parts + "/all")
+    assert rows(got.collect()) == rows(fresh.collect()) and got.count() > 0
 
 
 REG_SCHEMA_FOR_TEST = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def test_merge_stream_takes_changes_in_any_order(spark, data_root):
+    from termwise.plans.merge import merged_enrollments
+    from termwise.streaming.enrollment_feed import run_enrollment_merge_stream
+
+    base = os.path.join(data_root, "odd")
+    parts = tempfile.mkdtemp(prefix="termwise-updates-parts-")
+    Sources(spark, base).enrollment_updates.repartition(6, "upd_ts").write.mode("overwrite").parquet(parts + "/all")
+    result = run_enrollment_merge_stream(spark, base, tempfile.mkdtemp(prefix="termwise-stream-out-"), source=parts + "/all", max_files=1)
+    assert rows(result.collect()) == rows(merged_enrollments(Sources(spark, base)).collect())
