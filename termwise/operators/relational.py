@@ -85,7 +85,8 @@ def exclude_null_aware(left: DataFrame, right: DataFrame, *, left_key: str, righ
     rows that ``NOT IN`` removes.
     """
     r = right.select(F.col(right_key).alias("__nk"), F.col(right_part).alias("__np"))
-    parts = r.groupBy("__np").agg(F.max(F.col("__nk").isNull().cast("int")).alias("__has_null"))
+    # One row per part. Broadcast, it spares a shuffle by part alone, which would put each part in one task.
+    parts = bounded_broadcast(r.groupBy("__np").agg(F.max(F.col("__nk").isNull().cast("int")).alias("__has_null")))
     out = left.join(parts, left[left_part] == parts["__np"], "left")
     out = out.where(F.col("__has_null").isNull()
                     | ((F.col("__has_null") == 0) & F.col(left_key).isNotNull()))

@@ -129,27 +129,18 @@ def run_grade_distribution_by_course(spark: SparkSession, base_dir: str) -> Data
     return grade_distribution_by_course(Sources(spark, base_dir).registrations)
 
 
-def approx_distinct_students_by_course(registrations: DataFrame, lg_k: int = 14,
-                                       exact_below: int = 200) -> DataFrame:
-    """Estimated distinct students per course and term from mergeable HLL sketches.
-
-    Sketches are built map-side and merged; large courses carry a relative
-    standard error near ``1.04 / sqrt(2 ** lg_k)`` (under 1% at the default),
-    and the same sketches can be stored and unioned across terms for
-    dashboards. Courses whose estimate is below ``exact_below`` are recounted
-    exactly from their own rows (a small share of all rows), so small courses
-    never show a sketch collision.
+def approx_distinct_students_by_course(registrations: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct students per course and term from mergeable theta sketches.
+
+    Sketches are built map-side and merged, so a course with a tenth of all rows
+    is one sketch per task. A sketch is exact for up to about ``2 ** lg_k``
+    students; beyond, its relative standard error is near ``1 / sqrt(2 ** lg_k)``
+    (under 1% at the default).
     """
-    keys = ["termcode", "subject", "number"]
-    active = registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)).select(
-        F.col("reg_term_code").alias("termcode"), F.col("reg_crse_subj_code").alias("subject"),
-        F.col("reg_crse_numb").alias("number"), "reg_pidm")
-    est = active.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("reg_pidm", lg_k)).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select(*keys)
-    exact = (active.join(small, keys, "left_semi").select(*keys, "reg_pidm").distinct()
-             .groupBy(*keys).agg(F.count("reg_pidm").alias("__exact")))
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("__exact"), F.col("__est")).cast("long").alias("students"))
+    active = registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES))
+    students = F.theta_sketch_estimate(F.theta_sketch_agg("reg_pidm", lg_k))
+    return active.groupBy(F.col("reg_term_code").alias("termcode"), F.col("reg_crse_subj_code").alias("subject"),
+                          F.col("reg_crse_numb").alias("number")).agg(students.cast("long").alias("students"))
 
 
 def run_approx_distinct_students_by_course(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -95,8 +95,9 @@ def run_persistence_model(spark: SparkSession, base_dir: str, cfg: ReportConfig
 
 
 def graduation_examples(src: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Snapshots of students before their first degree, labelled with the
-    number of regular terms still to go until it."""
+    """Snapshots of students up to the term of their first degree, labelled with
+    the number of regular terms until it, the snapshot's own term counted as 1.
+    The degree itself is not yet known in that term, so it is no feature."""
     calendar = src.term_calendar
     codes = regular_term_codes(calendar, cfg)
 
@@ -104,8 +105,9 @@ def graduation_examples(src: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> Dat
         return F.size(F.filter(F.array(*[F.lit(x) for x in codes]), lambda x: x <= F.col(c)))
 
     snap = term_snapshots(src, cfg)
-    return (snap.where(F.col("degree_term").isNotNull() & (F.col("t") < F.col("degree_term")))
-            .withColumn("terms_to_degree", (ordinal("degree_term") - ordinal("t")).cast("double")))
+    return (snap.where(F.col("degree_term").isNotNull() & (F.col("t") <= F.col("degree_term")))
+            .withColumn("has_degree", F.lit(0.0))
+            .withColumn("terms_to_degree", (ordinal("degree_term") - ordinal("t") + 1).cast("double")))
 
 
 def graduation_pipeline() -> Pipeline:

@@ -45,11 +45,17 @@ def in_report_terms(termcode: str, award_terms: Sequence[int], term_floor: int):
     return F.col(termcode).isin(list(award_terms)) | (F.col(termcode) >= term_floor)
 
 
+def recent_enrollments(enrollments: DataFrame, award_terms: Sequence[int], term_floor: int) -> DataFrame:
+    """Enrollments from the earliest report term on. Rows before it can neither be
+    in a report term nor outrank one that is; the bound reaches the Parquet scan."""
+    return enrollments.where(F.col("enr_term_code") >= min([term_floor, *award_terms]))
+
+
 def report_population(students: DataFrame, enrollments: DataFrame, award_terms: Sequence[int],
                       term_floor: int) -> DataFrame:
     """Students (with a students row) whose latest term is an award-year term or
     at or after the floor: pidm, termcode."""
-    latest = (enrollments.where(F.col("enr_pidm").isNotNull())
+    latest = (recent_enrollments(enrollments, award_terms, term_floor).where(F.col("enr_pidm").isNotNull())
               .groupBy(F.col("enr_pidm").alias("pidm"))
               .agg(F.max("enr_term_code").alias("termcode")))
     latest = latest.where(in_report_terms("termcode", award_terms, term_floor))

@@ -15,6 +15,7 @@ from . import term_calendar as cal
 from . import classify as cl
 from . import progress as pg
 from . import roster as ro
+from ..sources.sinks import output_root, write_atomically
 from ..sources.tables import Sources
 from .roster import ReportRun
 
@@ -24,6 +25,13 @@ def run_student_roster(spark: SparkSession, base_dir: str, cfg: ReportConfig = D
     return ro.student_roster(ReportRun.open(spark, base_dir, cfg))
 
 
+def publish_student_roster(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the roster as the next version of the table the BI tool reads, and return it as read back."""
+    root = (out_dir or output_root(spark)).rstrip("/")
+    return spark.read.parquet(write_atomically(run_student_roster(spark, base_dir, cfg), f"{root}/student_roster"))
+
+
 def run_report_population(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     run = ReportRun.open(spark, base_dir, cfg)
     return pg.report_population(run.src.students, run.src.enrollments, run.award_terms, cfg.term_floor)

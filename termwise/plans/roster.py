@@ -71,7 +71,7 @@ def population_latest(run: ReportRun, require_student: bool = True) -> DataFrame
     ``require_student`` keeps only students with a students row; callers that
     inner-join the students table anyway skip that extra semi join.
     """
-    latest = pg.latest_enrollment(run.src.enrollments)
+    latest = pg.latest_enrollment(pg.recent_enrollments(run.src.enrollments, run.award_terms, run.cfg.term_floor))
     latest = latest.where(pg.in_report_terms("termcode", run.award_terms, run.cfg.term_floor))
     if not require_student:
         return latest

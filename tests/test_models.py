@@ -44,3 +44,13 @@ def test_graduation_forecast_rows(spark, data_root):
     out = models.run_graduation_term_model(spark, base)
     assert out.count() > 0
     assert out.where(F.col("predicted_terms") < 1).count() == 0
+
+
+def test_terms_to_degree_count_the_current_term_as_one(spark, data_root):
+    src = Sources(spark, os.path.join(data_root, "sf0.01"))
+    terms = [r.term for r in models.regular_terms(src.term_calendar, models.DEFAULT_CONFIG).orderBy("term").collect()]
+    examples = models.graduation_examples(src).select("t", "degree_term", "terms_to_degree").distinct().collect()
+    regular = [e for e in examples if e.t in terms and e.degree_term in terms]
+    assert any(e.t == e.degree_term for e in regular)
+    # The same count leads from the current term to the predicted one.
+    assert all(terms[terms.index(e.t) + int(e.terms_to_degree) - 1] == e.degree_term for e in regular)

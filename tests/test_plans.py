@@ -6,8 +6,12 @@ import re
 
 import pytest
 
+from termwise.config import DEFAULT_CONFIG
 from termwise.plans import census, courses, outcomes, quality, report
-from termwise.plans.roster import ReportRun, student_roster
+from termwise.plans.progress import in_report_terms, latest_enrollment
+from termwise.plans.roster import ReportRun, population_latest, student_roster
+
+from .oracle import rows
 
 BATCH_JOBS = [
     report.run_student_roster, report.run_graduation_status, report.run_school_year,
@@ -45,3 +49,23 @@ def test_roster_plan_shape(spark, data_root):
     single = re.findall(r"Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", formatted)
     assert len(single) == 2
     assert all("term_code" in cols for cols in single)
+
+
+@pytest.mark.parametrize("year", [2021, 2019])
+def test_report_term_bound_reaches_the_scan(spark, data_root, year):
+    run = ReportRun.open(spark, os.path.join(data_root, "sf0.001"), DEFAULT_CONFIG.with_(acyr=year))
+    bound = min([run.cfg.term_floor, *run.award_terms])
+    plan = plan_text(population_latest(run))
+    assert f"GreaterThanOrEqual(enr_term_code,{bound})" in plan
+    everyone = latest_enrollment(run.src.enrollments).where(in_report_terms("termcode", run.award_terms, run.cfg.term_floor))
+    assert rows(population_latest(run, require_student=False).collect()) == rows(everyone.collect())
+
+
+def test_not_in_never_shuffles_by_term_alone(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(report.run_non_cohort_enrollments(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"Exchange hashpartitioning\(enr_term_code#\d+, \d+\)", plan)
