@@ -29,34 +29,23 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_TEXT = "<|endoftext|>"
 PIECES = "array<struct<start:long,length:long,sequence_id:long,offset:long,ids:binary>>"
 _BLANKS = re.compile(r"\s\s")
-#: Words whose ids a Python worker remembers.
-_REMEMBERED = 150_000
 
 
-class Words(dict):
-    """Token ids of a word after a blank, as little-endian 16 or 32-bit numbers.
+class Tokenizer:
+    """Token ids of texts, as little-endian 16 or 32-bit numbers.
 
-    The tokenizer always splits before a single blank between two words, so
-    words can be encoded one by one, and frequent ones just once."""
+    Only runs of blanks need the split's look ahead, which is slow; texts
+    without any are split by the same pattern without it."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self.runs, self.single = (
+            tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+            for split in (SPLIT, SPLIT.replace(r"\s+(?!\S)|", "")))
         self.kind = np.dtype("<u2" if len(ranks) < 1 << 16 else "<u4")
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.plain.encode(text, allowed_special="all"), self.kind).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(f" {word}")
-        if len(self) < _REMEMBERED and len(word) < 50:
-            self[word] = ids
-        return ids
-
-    def text(self, text: str) -> bytes:
-        if _BLANKS.search(text):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        plain = self.runs if _BLANKS.search(text) else self.single
+        return plain.encode_to_numpy(text, allowed_special="all").astype(self.kind).tobytes()
 
 
 def default_vocabulary() -> str:
@@ -65,9 +54,9 @@ def default_vocabulary() -> str:
 
 
 @lru_cache(maxsize=1)
-def load_words(vocabulary: str) -> Words:
+def load_tokenizer(vocabulary: str) -> Tokenizer:
     with open(vocabulary, "rb") as lines:
-        return Words({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return Tokenizer({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
 def _tokens(text: Column, vocabulary: str, end_id: int) -> Column:
@@ -75,11 +64,11 @@ def _tokens(text: Column, vocabulary: str, end_id: int) -> Column:
 
     @F.pandas_udf("ids binary, n long, before long")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words, total = load_words(vocabulary), 0
-        end = np.array([end_id], words.kind).tobytes()
+        tokenizer, total = load_tokenizer(vocabulary), 0
+        end = np.array([end_id], tokenizer.kind).tobytes()
         for texts in batches:
-            ids = [words.text(t or "") + end for t in texts]
-            counts = np.fromiter(map(len, ids), np.int64, len(ids)) // words.kind.itemsize
+            ids = [tokenizer.encode(t or "") + end for t in texts]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids)) // tokenizer.kind.itemsize
             yield pd.DataFrame({"ids": ids, "n": counts, "before": total + np.cumsum(counts) - counts})
             total += int(counts.sum())
 

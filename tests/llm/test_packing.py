@@ -5,7 +5,7 @@ from itertools import groupby
 import numpy as np
 from tokenizers import Tokenizer
 
-from termwise.llm.packing import load_words, pack_sequences
+from termwise.llm.packing import load_tokenizer, pack_sequences
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -15,9 +15,9 @@ def test_ids_equal_the_tokenizers(data_root):
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "\t ", " ", "\x1c", " ", "it's", "'ll", "été", "１２", "12", "ß", "—", "👍🏽", "a_b", "<|endoftext|>", "x" * 70, "...", "日本語"]
     texts = ["", " ", " a", "a ", "<|endoftext|>"] + ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)]
-    tokenizer, words = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")), load_words(RANKS)
+    tokenizer, own = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")), load_tokenizer(RANKS)
     for text in texts:
-        assert np.frombuffer(words.text(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(own.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_round_trip_without_gaps(spark):
@@ -34,5 +34,5 @@ def test_round_trip_without_gaps(spark):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
         assert [p.start for p in own] == np.cumsum([0, *(p.length for p in own)])[:-1].tolist()
-        assert ids == [*np.frombuffer(load_words(RANKS).text(text or ""), "<u2").tolist(), 1] and own[0].doc_tokens == len(ids)
+        assert ids == [*np.frombuffer(load_tokenizer(RANKS).encode(text or ""), "<u2").tolist(), 1] and own[0].doc_tokens == len(ids)
     assert pack_sequences(docs.limit(0), RANKS).count() == 0
