@@ -8,13 +8,14 @@ same counts and half of them may move in a round.
 
 The most frequent words have numbers that every task knows. All others share one
 class, and their counts are looked up by a join, so the vocabulary may be of any
-size.
+size. Texts are split into words twice: to count them, and to store them as
+numbers, from which everything else is computed.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -52,25 +53,40 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _numbered(text: str | None, numbers: dict[bytes, int], other: int) -> np.ndarray:
-    words = tokens(text)
-    return np.fromiter(map(numbers.get, words, repeat(other)), np.int64, len(words))
+def _numbering(numbers: Broadcast, size: int) -> Callable[[Column], Column]:
+    """A text's tokens as 32-bit numbers, and the tokens without one, which have the number ``size``."""
 
+    @F.pandas_udf("ids binary, others array<binary>")
+    def number(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            words = tokens(text)
+            ids = np.fromiter(map(numbers.value.get, words, repeat(size)), np.int32, len(words))
+            out.append((ids.tobytes(), [words[k] for k in np.flatnonzero(ids == size)]))
+        return pd.DataFrame(out, columns=["ids", "others"])
+
+    return number
+
+
+def _joined(ids: pd.Series) -> np.ndarray:
+    """The numbers of several texts in a row. Each text ends with the end token, so the next one starts after it."""
+    return np.frombuffer(b"".join(ids), np.int32)
 
-def _neighbours(docs: DataFrame, text_col: str, numbers: Broadcast, size: int) -> DataFrame:
+
+def _neighbours(texts: DataFrame, size: int) -> DataFrame:
     """For each numbered word, how often each of the most frequent ones stands before it (2k) or after it (2k + 1)."""
     near = min(NEIGHBOURS, size)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = np.concatenate([[size], *(_numbered(t, numbers.value, size) for t in batch.iloc[:, 0])])
-            left, right = ids[:-1], ids[1:]
+            ids = _joined(batch["ids"]).astype(np.int64)
+            left, right = np.roll(ids, 1), ids
             before, after = (left < near) & (right < size), (right < near) & (left < size)
             codes = np.concatenate([right[before] * 2 * near + 2 * left[before], left[after] * 2 * near + 2 * right[after] + 1])
             code, n = np.unique(codes, return_counts=True)
             yield pd.DataFrame({"word": code // (2 * near), "place": code % (2 * near), "n": n})
 
-    return (docs.select(text_col).mapInPandas(pairs, "word int, place int, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
+    return (texts.select("ids").mapInPandas(pairs, "word int, place int, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
             .groupBy("word").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("n")))
 
 
@@ -78,14 +94,15 @@ def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def cluster_words(docs: DataFrame, text_col: str, numbers: Broadcast, counts: np.ndarray) -> np.ndarray:
+def cluster_words(texts: DataFrame, counts: np.ndarray) -> np.ndarray:
     """Class of each numbered word. The driver holds one number for each of them
     and a table of neighbours by classes, both of fixed size."""
     size = len(counts)
-    table = checkpointed(_neighbours(docs, text_col, numbers, size))
+    context = texts.sparkSession.sparkContext
+    table = checkpointed(_neighbours(texts, size))
     classes = np.arange(size) % CLASSES
     for turn in range(ROUNDS):
-        state = docs.sparkSession.sparkContext.broadcast(classes)
+        state = context.broadcast(classes)
 
         def shares(batches: Iterator[pd.DataFrame], state=state) -> Iterator[pd.DataFrame]:
             total = np.zeros((2 * NEIGHBOURS, CLASSES), np.int64)
@@ -98,7 +115,7 @@ def cluster_words(docs: DataFrame, text_col: str, numbers: Broadcast, counts: np
         held = np.zeros(2 * NEIGHBOURS * CLASSES)
         for at, n in table.mapInPandas(shares, "at long, n long").groupBy("at").agg(F.sum("n")).collect():
             held[at] = n
-        held = docs.sparkSession.sparkContext.broadcast((held.reshape(-1, CLASSES), np.bincount(classes, counts, CLASSES)))
+        held = context.broadcast((held.reshape(-1, CLASSES), np.bincount(classes, counts, CLASSES)))
 
         def exchange(batches: Iterator[pd.DataFrame], state=state, held=held) -> Iterator[pd.DataFrame]:
             near, total = held.value
@@ -120,20 +137,19 @@ def cluster_words(docs: DataFrame, text_col: str, numbers: Broadcast, counts: np
     return classes
 
 
-def _transitions(docs: DataFrame, text_col: str, numbers: Broadcast, classes: Broadcast) -> np.ndarray:
+def _transitions(texts: DataFrame, classes: Broadcast) -> np.ndarray:
     """Smoothed log10 probabilities of a class after another; a text starts after an end."""
     kinds = CLASSES + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
-            for text in batch.iloc[:, 0]:
-                ids = classes.value[_numbered(text, numbers.value, len(classes.value) - 1)]
-                total += np.bincount(np.concatenate((ids[-1:], ids[:-1])) * kinds + ids, minlength=kinds * kinds)
+            own = classes.value[_joined(batch["ids"])]
+            total += np.bincount(np.roll(own, 1) * kinds + own, minlength=kinds * kinds)
         yield pd.DataFrame({"at": np.arange(kinds * kinds), "n": total})
 
     table = np.full(kinds * kinds, 0.5)
-    for at, n in docs.select(text_col).mapInPandas(count, "at int, n long").groupBy("at").agg(F.sum("n")).collect():
+    for at, n in texts.select("ids").mapInPandas(count, "at int, n long").groupBy("at").agg(F.sum("n")).collect():
         table[at] += n
     table = table.reshape(kinds, kinds)
     return np.log10(table / table.sum(axis=1, keepdims=True))
@@ -153,37 +169,35 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     bounded_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
-    training = rows.where(~F.col("held_out")).select("text")
-    counts = checkpointed(count_tokens(training))
+    counts = checkpointed(count_tokens(rows.where(~F.col("held_out"))))
     all_n, all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.where(F.length("word") <= _LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     seen = np.array([r.n for r in top], float)
-    numbers = context.broadcast({bytes(r.word): k for k, r in enumerate(top)})
+    number = _numbering(context.broadcast({bytes(r.word): k for k, r in enumerate(top)}), len(top))
+    numbered = checkpointed(rows.select("id", "held_out", number("text").alias("t")).select("id", "held_out", "t.*", F.monotonically_increasing_id().alias("row")))
+    training = numbered.where(~F.col("held_out"))
 
     # The last number and class are those of all other words.
-    own = cluster_words(training, "text", numbers, seen) if top else np.empty(0, np.int64)
+    own = cluster_words(training, seen) if top else np.empty(0, np.int64)
     classes = context.broadcast(np.append(own, CLASSES))
-    steps = _transitions(training, "text", numbers, classes)
+    steps = _transitions(training, classes)
     base_size = all_n + 0.5 * (all_words + 1)
     other_size = all_n - seen.sum() + 0.5 * (all_words - len(top) + 1)
     base = np.append(np.log10((seen + 0.5) / base_size), 0.0)
     within = np.append(np.log10(seen / np.bincount(own, seen, CLASSES)[own]), 0.0)
     model = context.broadcast((steps, base, within))
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, others array<binary>")
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
     def score(texts: pd.Series) -> pd.DataFrame:
         steps, base, within = model.value
-        out = []
-        for text in texts:
-            words = tokens(text)
-            ids = np.fromiter(map(numbers.value.get, words, repeat(len(base) - 1)), np.int64, len(words))
-            kinds, others = classes.value[ids], np.flatnonzero(ids == len(base) - 1)
-            before = np.concatenate((classes.value[[numbers.value.get(END, len(base) - 1)]], kinds[:-1]))
-            out.append((len(words), len(words) - len(others), base[ids].sum(), steps[before, kinds].sum() + within[ids].sum(), [words[k] for k in others]))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "others"])
-
-    scored = checkpointed(rows.select("id", "held_out", score("text").alias("s")).select("id", "held_out", "s.*", F.monotonically_increasing_id().alias("row")))
-    rare = (scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+        ids, sizes = _joined(texts), texts.map(len).to_numpy() // 4
+        own = classes.value[ids]
+        total = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
+        return pd.DataFrame({"n_tokens": sizes, "n_known": total((ids < len(base) - 1).astype(np.int64)),
+                             "base": total(base[ids]), "score": total(steps[np.roll(own, 1), own] + within[ids])})
+
+    scored = numbered.select("row", "id", "held_out", score("ids").alias("s")).select("row", "id", "held_out", "s.*")
+    rare = (numbered.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
             .join(counts, "word", "left").groupBy("row").agg(
                 F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"), F.sum("times").alias("times"),
                 F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known")))
