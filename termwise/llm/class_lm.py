@@ -53,6 +53,22 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, ``FREQUENT`` at most.
+
+    Words are first tallied by how frequent they are, so the driver gets no more
+    words than it keeps. If those on the last level are too many, all of them are left out."""
+    short = counts.where(F.length("word") <= _LONGEST).withColumn("level", F.floor(F.log("n") * 1000))
+    room, last = FREQUENT, None
+    for level, n in sorted(short.groupBy("level").agg(F.count("*")).collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        last = level
+    found = short.where(F.col("level") >= last).select("word", "n").collect() if last is not None else []
+    return sorted(((bytes(r.word), r.n) for r in found), key=lambda w: (-w[1], w[0]))
+
+
 def _numbering(numbers: Broadcast, size: int) -> Callable[[Column], Column]:
     """A text's tokens as 32-bit numbers, and the tokens without one, which have the number ``size``."""
 
@@ -171,9 +187,9 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
     counts = checkpointed(count_tokens(rows.where(~F.col("held_out"))))
     all_n, all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.length("word") <= _LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    seen = np.array([r.n for r in top], float)
-    number = _numbering(context.broadcast({bytes(r.word): k for k, r in enumerate(top)}), len(top))
+    top = frequent_words(counts)
+    seen = np.array([n for _, n in top], float)
+    number = _numbering(context.broadcast({word: k for k, (word, _) in enumerate(top)}), len(top))
     numbered = checkpointed(rows.select("id", "held_out", number("text").alias("t")).select("id", "held_out", "t.*", F.monotonically_increasing_id().alias("row")))
     training = numbered.where(~F.col("held_out"))
 
