@@ -107,7 +107,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return df
 
 
-def dense_sequence(df: DataFrame, order: Sequence[str], name: str, buckets: int | None = None) -> DataFrame:
+def dense_sequence(df: DataFrame, order: Sequence[str], name: str, buckets: int = 256) -> DataFrame:
     """Number all rows 1..N in ``order`` without funnelling them into one task.
 
     The first order column (numeric) is cut into ``buckets`` ranges at its
@@ -117,10 +117,8 @@ def dense_sequence(df: DataFrame, order: Sequence[str], name: str, buckets: int
     broadcast back). Every step is a function of the data, so recomputing any
     part after a lost executor gives the same numbers.
     """
-    spark = df.sparkSession
-    k = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = order[0]
-    probs = [i / k for i in range(1, k)]
+    probs = [i / buckets for i in range(1, buckets)]
     cuts = []
     if probs:
         row = df.agg(F.percentile_approx(first, probs, 10_000).alias("q")).first()

@@ -9,6 +9,8 @@ each copy must appear, regenerating the copies with ``explode``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,62 +44,44 @@ def source_validation(src: Sources, tables: tuple[str, ...] = tuple(SCHEMAS)) ->
 
     Rules: null_key, repeated_row (rows minus distinct rows), unknown_term
     (term not in the calendar) and orphan_student (pidm not in students).
-    Per table, one aggregate over a scan joined to the (broadcast, size-checked)
-    calendar gives the row count, NULL keys and unknown terms; a distinct count
-    and a per-student count anti-joined to the students give the other two.
-    The per-table results are one-row aggregates unioned by name.
+    Each table is read once and grouped by all its columns, which tells rows
+    from distinct rows. Those groups are counted per student and term, and the
+    counts of all tables meet the calendar and the students in one join each.
     """
-    calendar_terms = bounded_broadcast(
-        src.term_calendar.select(F.col("term_code").alias("__t")).distinct().withColumn("__known", F.lit(1)))
-    student_keys = src.students.select(F.col("stu_pidm").alias("__p")).distinct()
-    metrics = None
+    rules, keys = [], None
     for name in tables:
         df = src.table(name)
-        nk = None
-        for c in null_key_columns(name):
-            nk = F.col(c).isNull() if nk is None else nk | F.col(c).isNull()
-        scan = df
-        unknown = F.lit(None).cast("long")
-        if name in TERM_KEY:
-            t = TERM_KEY[name]
-            scan = df.join(calendar_terms, F.col(t) == F.col("__t"), "left")
-            unknown = F.sum((F.col(t).isNotNull() & F.col("__known").isNull()).cast("long"))
-        counts = [scan.agg(F.count(F.lit(1)).alias("rows"),
-                           F.coalesce(F.sum(nk.cast("long")), F.lit(0)).alias("null_key"),
-                           F.coalesce(unknown, F.lit(0)).alias("unknown_term")),
-                  df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))]
-        if name in STUDENT_KEY and name != "students":
-            # Count rows per student first (map-side combined), so a student
-            # holding a large share of a table is one row in the anti join.
-            p = STUDENT_KEY[name]
-            per = df.where(F.col(p).isNotNull()).groupBy(F.col(p).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
-            bad = per.join(student_keys, F.col("__k") == F.col("__p"), "left_anti")
-            counts.append(bad.agg(F.coalesce(F.sum("__c"), F.lit(0)).alias("orphan_student")))
-        # One-row counts become (table, metric, value) rows; a single grouped
-        # aggregate over all tables folds them back, with no joins of single rows.
-        for part in counts:
-            long_form = part.select(F.lit(name).alias("table_name"), F.explode(F.array(*[
-                F.struct(F.lit(c).alias("m"), F.col(c).cast("long").alias("v")) for c in part.columns])).alias("x"))
-            metrics = long_form if metrics is None else metrics.unionByName(long_form)
-    names = ["rows", "null_key", "unknown_term", "distinct_rows", "orphan_student"]
-    wide = metrics.groupBy("table_name").agg(*[F.max(F.when(F.col("x.m") == n, F.col("x.v"))).alias(n)
-                                                for n in names])
-    rule_rows = []
-    for name in tables:
-        rules = [("null_key", F.col("null_key")), ("repeated_row", F.col("rows") - F.col("distinct_rows"))]
-        if name in TERM_KEY:
-            rules.append(("unknown_term", F.col("unknown_term")))
-        if name in STUDENT_KEY and name != "students":
-            rules.append(("orphan_student", F.col("orphan_student")))
-        rule_rows.append((name, rules))
-    # Which rules apply depends on the table: one CASE per table name.
-    arr = None
-    for name, rules in rule_rows:
-        a_ = F.array(*[F.struct(F.lit(r).alias("rule"), v.cast("long").alias("violations")) for r, v in rules])
-        arr = F.when(F.col("table_name") == name, a_) if arr is None else arr.when(F.col("table_name") == name, a_)
-    out = wide.select("table_name", F.col("rows").cast("long").alias("rows"), F.explode(arr).alias("r"))
-    out = out.select("table_name", "r.rule", "r.violations", "rows")
-    return out
+        term = TERM_KEY.get(name)
+        pidm = STUDENT_KEY.get(name) if name != "students" else None
+        rules += [(name, "null_key"), (name, "repeated_row")]
+        rules += [(name, "unknown_term")] * bool(term) + [(name, "orphan_student")] * bool(pidm)
+        null_key = reduce(Column.__or__, [F.col(c).isNull() for c in null_key_columns(name)])
+        part = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+                .select((F.col(pidm) if pidm else F.lit(None).cast("long")).alias("__pidm"),
+                        (F.col(term) if term else F.lit(None).cast("int")).alias("__term"),
+                        null_key.alias("__null"), "__n")
+                .groupBy("__pidm", "__term", "__null").agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__distinct"))
+                .withColumn("table_name", F.lit(name)))
+        keys = part if keys is None else keys.unionByName(part)
+    terms = bounded_broadcast(src.term_calendar.select(F.col("term_code").alias("__term")).distinct()
+                              .withColumn("__known_term", F.lit(True)))
+    students = (src.students.select(F.col("stu_pidm").alias("__pidm")).distinct()
+                .withColumn("__known_student", F.lit(True)))
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("__n")).otherwise(0))
+
+    totals = keys.join(terms, "__term", "left").join(students, "__pidm", "left").groupBy("table_name").agg(
+        F.sum("__n").alias("rows"), F.create_map(
+            F.lit("null_key"), count(F.col("__null")),
+            F.lit("repeated_row"), F.sum(F.col("__n") - F.col("__distinct")),
+            F.lit("unknown_term"), count(F.col("__term").isNotNull() & F.col("__known_term").isNull()),
+            F.lit("orphan_student"), count(F.col("__pidm").isNotNull() & F.col("__known_student").isNull())).alias("__found"))
+    # An empty table has no totals, but its rules are listed all the same.
+    listed = src.spark.createDataFrame(rules, "table_name string, rule string")
+    return listed.join(totals, "table_name", "left").select(
+        "table_name", "rule", F.coalesce(F.col("__found")[F.col("rule")], F.lit(0)).alias("violations"),
+        F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 COPY_CHUNK = 100_000

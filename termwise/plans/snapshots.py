@@ -1,5 +1,5 @@
-"""Dated roster snapshots for the BI tool, and the difference between two
-runs of the roster.
+"""Dated roster snapshots for the BI tool, their history per student, and the
+difference between two runs of the roster.
 
 A snapshot is one ``snapshot_date=YYYY-MM-DD`` folder of versions. A new version
 is compared with the computed roster while it is still in a staging folder, and
@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_CONFIG, ReportConfig
+from ..operators.relational import bounded_broadcast
 from ..sources.sinks import child_numbers, commit_folder, current_version, output_root
+from ..sources.tables import table_path
 from .report import run_student_roster
 from .roster import ROSTER_COLUMNS
 
@@ -113,3 +115,36 @@ def run_roster_changes_between_runs(spark: SparkSession, base_dir: str,
     old = run_student_roster(spark, base_dir, cfg.with_(as_of=before))
     new = run_student_roster(spark, base_dir, cfg.with_(as_of=after))
     return roster_changes(old, new)
+
+
+def snapshot_history(snapshots: DataFrame) -> DataFrame:
+    """Versions of each student's roster rows: the rows, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    A version lasts over consecutive snapshot dates on which the student has the
+    same set of rows. ``valid_to`` is the first snapshot date after it, NULL for
+    a version that the last snapshot still has. A student who is missing from a
+    snapshot starts a new version on return.
+    """
+    # One row per snapshot date: a calendar-sized window, safe in one task.
+    calendar = Window.orderBy("snapshot_date")
+    dates = snapshots.where(F.col("snapshot_date").isNotNull()).select("snapshot_date").distinct().select(
+        "snapshot_date", F.lag("snapshot_date").over(calendar).alias("__before"),
+        F.lead("snapshot_date").over(calendar).alias("__after"))
+    cols = [c for c in ROSTER_COLUMNS if c != "pidm"]
+    states = (snapshots.groupBy("pidm", "snapshot_date").agg(F.array_sort(F.collect_set(F.struct(*cols))).alias("__rows"))
+              .join(bounded_broadcast(dates), "snapshot_date"))
+    student = Window.partitionBy("pidm").orderBy("snapshot_date")
+    unchanged = ((F.lag("snapshot_date").over(student) == F.col("__before"))
+                 & (F.lag("__rows").over(student) == F.col("__rows")))
+    started = states.withColumn("__start", F.when(~F.coalesce(unchanged, F.lit(False)), F.col("snapshot_date")))
+    versions = (started.withColumn("valid_from", F.last("__start", ignorenulls=True).over(student))
+                .groupBy("pidm", "valid_from")
+                .agg(F.max(F.struct("snapshot_date", "__after")).alias("__last"), F.first("__rows").alias("__rows")))
+    return (versions.select("pidm", F.explode("__rows").alias("__row"), "valid_from", F.col("__last.__after").alias("valid_to"))
+            .select("pidm", "__row.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+            .select(*ROSTER_COLUMNS, "valid_from", "valid_to", "is_current"))
+
+
+def run_roster_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History of the stored roster snapshots."""
+    return snapshot_history(spark.read.parquet(table_path(base_dir, "roster_snapshots")))

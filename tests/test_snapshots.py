@@ -109,3 +109,20 @@ def test_damaged_files_are_never_published(spark, data_root, monkeypatch):
     with pytest.raises(RuntimeError, match="do not hold the roster"):
         snapshots.write_snapshot(roster, folder, dt.date(2021, 4, 15))
     assert not os.path.exists(f"{folder}/snapshot_date=2021-04-15")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_matches_reference_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    assert assert_same(snapshots.run_roster_snapshot_history(spark, base), base, reference_sql("roster_snapshot_history"))
+
+
+def test_history_gives_back_every_snapshot(spark, data_root):
+    stored = spark.read.parquet(os.path.join(data_root, "sf0.001", "roster_snapshots.parquet"))
+    history = snapshots.snapshot_history(stored).collect()
+    by_date = {}
+    for row in stored.collect():
+        by_date.setdefault(row.snapshot_date, set()).add(tuple(row)[1:])
+    for date, want in by_date.items():
+        valid = [tuple(r)[:-3] for r in history if r.valid_from <= date and (r.valid_to is None or r.valid_to > date)]
+        assert len(valid) == len(want) and set(valid) == want
