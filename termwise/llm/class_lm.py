@@ -3,8 +3,9 @@
 Words are assigned to classes; a text's probability is that of its sequence of
 classes times that of each word within its class. Classes come from exchange
 clustering: each word in turn moves to the class that makes its neighbours most
-probable. The words to cluster are dealt over the cluster; all of them see the
-same counts and half of them may move in a round.
+probable. All neighbours count, by the class they have at the time. The words to
+cluster are dealt over the cluster; all of them see the same counts and half of
+them may move in a round.
 
 The most frequent words have numbers that every task knows. All others share one
 class, and their counts are looked up by a join, so the vocabulary may be of any
@@ -28,9 +29,11 @@ from termwise.llm.shared import bounded_batches, checkpointed, read_table
 
 #: Stands for the end of a text; no word can hold a line break.
 END = b"\n"
-#: Words with numbers, the most frequent ones that serve as neighbours in clustering, classes, and rounds.
-FREQUENT, NEIGHBOURS, CLASSES, ROUNDS = 150_000, 400, 32, 6
-_LONGEST, _KEPT = 100, 400_000
+#: Words with numbers, those of them that are clustered first, classes, and rounds.
+FREQUENT, FIRST, CLASSES, ROUNDS = 150_000, 500, 32, 6
+#: The last kind is that of words without a class.
+KINDS = CLASSES + 1
+_LONGEST, _KEPT, _BLOCK = 100, 400_000, 512
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -89,85 +92,120 @@ def _joined(ids: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(ids), np.int32)
 
 
-def _neighbours(texts: DataFrame, size: int) -> DataFrame:
-    """For each numbered word, how often each of the most frequent ones stands before it (2k) or after it (2k + 1)."""
-    near = min(NEIGHBOURS, size)
+def _pairs(texts: DataFrame, kinds: Callable[[pd.Series], np.ndarray], size: int) -> np.ndarray:
+    """How often each kind of token stands before each other one, of ``size`` kinds.
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``kinds`` gives those of several texts in a row; a text starts after an end."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size * size, np.int64)
         for batch in batches:
-            ids = _joined(batch["ids"]).astype(np.int64)
-            left, right = np.roll(ids, 1), ids
-            before, after = (left < near) & (right < size), (right < near) & (left < size)
-            codes = np.concatenate([right[before] * 2 * near + 2 * left[before], left[after] * 2 * near + 2 * right[after] + 1])
-            code, n = np.unique(codes, return_counts=True)
-            yield pd.DataFrame({"word": code // (2 * near), "place": code % (2 * near), "n": n})
+            own = kinds(batch.iloc[:, 0]).astype(np.int64)
+            np.add.at(total, np.roll(own, 1) * size + own, 1)
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"at": at, "n": total[at]})
 
-    return (texts.select("ids").mapInPandas(pairs, "word int, place int, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("n")))
+    found = texts.mapInPandas(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(size * size)
+    table[found["at"]] = found["n"]
+    return table.reshape(size, size)
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def cluster_words(texts: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """Class of each numbered word. The driver holds one number for each of them
-    and a table of neighbours by classes, both of fixed size."""
-    size = len(counts)
-    context = texts.sparkSession.sparkContext
-    table = checkpointed(_neighbours(texts, size))
-    classes = np.arange(size) % CLASSES
+def _best_classes(counts: np.ndarray, own: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class that makes each word's neighbours most probable.
+
+    A row of ``counts`` has a word's neighbours before it by class, then those after it."""
+    near, total = np.concatenate([pairs[:, :CLASSES], pairs.T[:, :CLASSES]]), pairs[:, :CLASSES].sum(axis=0)
+    best = np.zeros(len(counts), np.int64)
+    for start in range(0, len(counts), _BLOCK):
+        part = counts[start:start + _BLOCK]
+        mine = own[start:start + _BLOCK, None] == np.arange(CLASSES)
+        word, place = np.nonzero(part)
+        n, size = part[word, place][:, None].astype(float), part[:, :KINDS].sum(axis=1)[:, None].astype(float)
+        rows, rest = near[place] - n * mine[word], total - size * mine
+        gain = -2 * (_x_log_x(rest + size) - _x_log_x(rest))
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        gain[word[first]] += np.add.reduceat(_x_log_x(rows + n) - _x_log_x(rows), first)
+        best[start:start + _BLOCK] = gain.argmax(axis=1)
+    return best
+
+
+def _first_classes(ids: DataFrame, size: int) -> np.ndarray:
+    """Classes of the ``FIRST`` most frequent words, which move one after the other, so that each sees the moves before it."""
+    first = min(FIRST, size)
+    pairs = _pairs(ids, lambda texts: np.minimum(_joined(texts), first), first + 1)
+    own = np.append(np.arange(first) % CLASSES, CLASSES)
+    member = np.eye(KINDS)[own]
+    after = pairs @ member
+    for _ in range(ROUNDS):
+        for word in range(first):
+            near = np.concatenate([pairs[:, word] @ member, after[word]])
+            best = _best_classes(near[None], own[word:word + 1], member.T @ after)[0]
+            if best != own[word]:
+                after[:, own[word]] -= pairs[:, word]
+                after[:, best] += pairs[:, word]
+                own[word], member[word] = best, np.eye(KINDS)[best]
+    return own[:first]
+
+
+def cluster_words(texts: DataFrame, size: int) -> np.ndarray:
+    """Class of each numbered word.
+
+    The most frequent ones start with classes; the others wait for a neighbour that has
+    one, until the last rounds. In each round, the neighbours of half of the words are
+    counted by their current class. Tasks and the driver hold tables whose size depends
+    on the number of numbered words alone."""
+    context, ids = texts.sparkSession.sparkContext, texts.select("ids")
+    classes = np.full(size + 1, CLASSES)
+    start = _first_classes(ids, size)
+    classes[:len(start)] = start
     for turn in range(ROUNDS):
-        state = context.broadcast(classes)
+        state, odd = context.broadcast(classes), turn % 2
+        pairs = context.broadcast(_pairs(ids, lambda texts, state=state: state.value[_joined(texts)], KINDS))
 
-        def shares(batches: Iterator[pd.DataFrame], state=state) -> Iterator[pd.DataFrame]:
-            total = np.zeros((2 * NEIGHBOURS, CLASSES), np.int64)
+        def neighbours(batches: Iterator[pd.DataFrame], state=state, odd=odd) -> Iterator[pd.DataFrame]:
+            total = np.zeros((size // 2 + 1) * 2 * KINDS, np.int32)
             for batch in batches:
-                for word, places, n in zip(batch["word"], batch["places"], batch["n"]):
-                    total[places, state.value[word]] += n
-            at = np.flatnonzero(total)
-            yield pd.DataFrame({"at": at, "n": total.ravel()[at]})
-
-        held = np.zeros(2 * NEIGHBOURS * CLASSES)
-        for at, n in table.mapInPandas(shares, "at long, n long").groupBy("at").agg(F.sum("n")).collect():
-            held[at] = n
-        held = context.broadcast((held.reshape(-1, CLASSES), np.bincount(classes, counts, CLASSES)))
-
-        def exchange(batches: Iterator[pd.DataFrame], state=state, held=held) -> Iterator[pd.DataFrame]:
-            near, total = held.value
+                words = _joined(batch["ids"])
+                own = state.value[words]
+                at = np.flatnonzero((words % 2 == odd) & (words < size))
+                row = words[at].astype(np.int64) // 2 * 2 * KINDS
+                np.add.at(total, row + own[at - 1], np.int32(1))
+                np.add.at(total, row + KINDS + own[(at + 1) % len(own)], np.int32(1))
+            step = _BLOCK * 2 * KINDS
+            for block in range(0, len(total), step):
+                places = np.flatnonzero(total[block:block + step])
+                if len(places):
+                    yield pd.DataFrame({"block": [block // step], "places": [places.astype(np.int32).tobytes()], "n": [total[block + places].tobytes()]})
+
+        def exchange(batches: Iterator[pd.DataFrame], state=state, odd=odd, pairs=pairs, last=turn >= ROUNDS - 2) -> Iterator[pd.DataFrame]:
+            found: dict[int, np.ndarray] = {}
             for batch in batches:
-                best = []
-                for word, places, n in zip(batch["word"], batch["places"], batch["n"]):
-                    own, rows, n = state.value[word], near[places], np.asarray(n, float)[:, None]
-                    rows, rest = rows.copy(), total.copy()
-                    rows[:, own] -= n[:, 0]
-                    rest[own] -= counts[word]
-                    gain = (_x_log_x(rows + n) - _x_log_x(rows)).sum(axis=0) - 2 * (_x_log_x(rest + counts[word]) - _x_log_x(rest))
-                    best.append(int(gain.argmax()))
-                yield pd.DataFrame({"word": batch["word"], "best": best})
-
-        moved = table.where(F.col("word") % 2 == turn % 2).mapInPandas(exchange, "word int, best int").collect()
+                for block, places, n in zip(batch["block"], batch["places"], batch["n"]):
+                    total = found.setdefault(block, np.zeros(_BLOCK * 2 * KINDS, np.int64))
+                    total[np.frombuffer(places, np.int32)] += np.frombuffer(n, np.int32)
+            for block, total in found.items():
+                words = np.arange(block * _BLOCK, (block + 1) * _BLOCK) * 2 + odd
+                words = words[words < size]
+                counts = total.reshape(_BLOCK, -1)[:len(words)]
+                ready = (counts.sum(axis=1) > counts[:, [CLASSES, -1]].sum(axis=1)) | last
+                words, counts = words[ready], counts[ready]
+                best = _best_classes(counts, state.value[words], pairs.value)
+                yield pd.DataFrame({"word": words, "best": best})
+
+        moved = ids.mapInPandas(neighbours, "block int, places binary, n binary").repartition("block").mapInPandas(exchange, "word int, best int").toPandas()
         classes = classes.copy()
-        for word, best in moved:
-            classes[word] = best
-    return classes
-
+        classes[moved["word"]] = moved["best"]
+    return classes[:size]
 
-def _transitions(texts: DataFrame, classes: Broadcast) -> np.ndarray:
-    """Smoothed log10 probabilities of a class after another; a text starts after an end."""
-    kinds = CLASSES + 1
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(kinds * kinds, np.int64)
-        for batch in batches:
-            own = classes.value[_joined(batch["ids"])]
-            total += np.bincount(np.roll(own, 1) * kinds + own, minlength=kinds * kinds)
-        yield pd.DataFrame({"at": np.arange(kinds * kinds), "n": total})
-
-    table = np.full(kinds * kinds, 0.5)
-    for at, n in texts.select("ids").mapInPandas(count, "at int, n long").groupBy("at").agg(F.sum("n")).collect():
-        table[at] += n
-    table = table.reshape(kinds, kinds)
+def _transitions(pairs: np.ndarray) -> np.ndarray:
+    """Smoothed log10 probabilities of a class after another."""
+    table = pairs + 0.5
     return np.log10(table / table.sum(axis=1, keepdims=True))
 
 
@@ -194,9 +232,9 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     training = numbered.where(~F.col("held_out"))
 
     # The last number and class are those of all other words.
-    own = cluster_words(training, seen) if top else np.empty(0, np.int64)
+    own = cluster_words(training, len(top)) if top else np.empty(0, np.int64)
     classes = context.broadcast(np.append(own, CLASSES))
-    steps = _transitions(training, classes)
+    steps = _transitions(_pairs(training.select("ids"), lambda texts: classes.value[_joined(texts)], KINDS))
     base_size = all_n + 0.5 * (all_words + 1)
     other_size = all_n - seen.sum() + 0.5 * (all_words - len(top) + 1)
     base = np.append(np.log10((seen + 0.5) / base_size), 0.0)
