@@ -7,10 +7,11 @@ probable. All neighbours count, by the class they have at the time. The words to
 cluster are dealt over the cluster; all of them see the same counts and half of
 them may move in a round.
 
-The most frequent words have numbers that every task knows. All others share one
-class, and their counts are looked up by a join, so the vocabulary may be of any
-size. Texts are split into words twice: to count them, and to store them as
-numbers, from which everything else is computed.
+The most frequent words have numbers that every task knows, and are clustered in
+rounds. Every other word of the training texts then gets the class that suits its
+neighbours best; these classes are a table that is joined to the texts, so the
+vocabulary may be of any size. Texts are split into words twice: to count them, and
+to store them as numbers, from which everything else is computed.
 """
 
 from __future__ import annotations
@@ -57,18 +58,19 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
-    """The most frequent words with their counts, ``FREQUENT`` at most.
+    """The most frequent words with their counts, about ``FREQUENT`` at most.
 
-    Words are first tallied by how frequent they are, so the driver gets no more
-    words than it keeps. If those on the last level are too many, all of them are left out."""
+    Words are first tallied by how frequent they are, so the driver gets about as
+    many words as it keeps. Of the last level, a share goes in that fills the room."""
     short = counts.where(F.length("word") <= _LONGEST).withColumn("level", F.floor(F.log("n") * 1000))
-    room, last = FREQUENT, None
+    room, last, share = FREQUENT, -1, 1.0
     for level, n in sorted(short.groupBy("level").agg(F.count("*")).collect(), reverse=True):
-        room -= n
-        if room < 0:
+        if n > room:
+            last, share = level, room / n
             break
-        last = level
-    found = short.where(F.col("level") >= last).select("word", "n").collect() if last is not None else []
+        room -= n
+    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))
+    found = short.where((F.col("level") > last) | (F.col("level") == last) & drawn).select("word", "n").collect()
     return sorted(((bytes(r.word), r.n) for r in found), key=lambda w: (-w[1], w[0]))
 
 
@@ -87,9 +89,9 @@ def _numbering(numbers: Broadcast, size: int) -> Callable[[Column], Column]:
     return number
 
 
-def _joined(ids: pd.Series) -> np.ndarray:
+def _joined(texts: pd.Series, kind: type = np.int32) -> np.ndarray:
     """The numbers of several texts in a row. Each text ends with the end token, so the next one starts after it."""
-    return np.frombuffer(b"".join(ids), np.int32)
+    return np.frombuffer(b"".join(texts), kind)
 
 
 def _pairs(texts: DataFrame, kinds: Callable[[pd.Series], np.ndarray], size: int) -> np.ndarray:
@@ -115,10 +117,11 @@ def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def _best_classes(counts: np.ndarray, own: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def _best_classes(counts: np.ndarray, own: np.ndarray, pairs: np.ndarray, alone: bool = False) -> np.ndarray:
     """The class that makes each word's neighbours most probable.
 
-    A row of ``counts`` has a word's neighbours before it by class, then those after it."""
+    A row of ``counts`` has a word's neighbours before it by class, then those after it.
+    Only words that move ``alone`` may go to an empty class, as all others would go there together."""
     near, total = np.concatenate([pairs[:, :CLASSES], pairs.T[:, :CLASSES]]), pairs[:, :CLASSES].sum(axis=0)
     best = np.zeros(len(counts), np.int64)
     for start in range(0, len(counts), _BLOCK):
@@ -130,6 +133,8 @@ def _best_classes(counts: np.ndarray, own: np.ndarray, pairs: np.ndarray) -> np.
         gain = -2 * (_x_log_x(rest + size) - _x_log_x(rest))
         first = np.flatnonzero(np.diff(word, prepend=-1))
         gain[word[first]] += np.add.reduceat(_x_log_x(rows + n) - _x_log_x(rows), first)
+        if not alone:
+            gain[:, total == 0] = -np.inf
         best[start:start + _BLOCK] = gain.argmax(axis=1)
     return best
 
@@ -144,7 +149,7 @@ def _first_classes(ids: DataFrame, size: int) -> np.ndarray:
     for _ in range(ROUNDS):
         for word in range(first):
             near = np.concatenate([pairs[:, word] @ member, after[word]])
-            best = _best_classes(near[None], own[word:word + 1], member.T @ after)[0]
+            best = _best_classes(near[None], own[word:word + 1], member.T @ after, alone=True)[0]
             if best != own[word]:
                 after[:, own[word]] -= pairs[:, word]
                 after[:, best] += pairs[:, word]
@@ -203,10 +208,41 @@ def cluster_words(texts: DataFrame, size: int) -> np.ndarray:
     return classes[:size]
 
 
-def _transitions(pairs: np.ndarray) -> np.ndarray:
-    """Smoothed log10 probabilities of a class after another."""
+def place_other_words(texts: DataFrame, classes: Broadcast, pairs: np.ndarray) -> DataFrame:
+    """``word``, its count ``n`` and its best ``class``, for each word without a number."""
+    pairs = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    @F.pandas_udf("array<int>")
+    def around(texts: pd.Series) -> pd.Series:
+        ids = _joined(texts)
+        own = classes.value[ids]
+        codes, other = np.roll(own, 1) * KINDS + np.roll(own, -1), ids == len(classes.value) - 1
+        ends = np.cumsum(texts.map(len).to_numpy() // 4)
+        return pd.Series([codes[a:b][other[a:b]] for a, b in zip([0, *ends], ends)])
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, code = np.repeat(np.arange(len(batch)), batch["codes"].map(len)), np.concatenate([*batch["codes"], []]).astype(np.int64)
+            n, counts = np.concatenate([*batch["times"], []]), np.zeros((len(batch), 2 * KINDS))
+            np.add.at(counts, (row, code // KINDS), n)
+            np.add.at(counts, (row, KINDS + code % KINDS), n)
+            best = _best_classes(counts, np.full(len(batch), CLASSES), pairs.value)
+            yield pd.DataFrame({"word": batch["word"], "n": batch["n"], "class": best})
+
+    found = texts.select(F.explode(F.arrays_zip(F.col("others").alias("word"), around("ids").alias("code"))).alias("x")).select("x.*")
+    return (found.groupBy("word", "code").agg(F.count("*").alias("times"))
+            .groupBy("word").agg(F.sum("times").alias("n"), F.collect_list("code").alias("codes"), F.collect_list("times").alias("times"))
+            .mapInPandas(place, "word binary, n long, class int"))
+
+
+def _steps(pairs: np.ndarray) -> np.ndarray:
+    """Smoothed log10 probability of a class after another, less the log10 of its size.
+
+    With the log10 of a word's count, it gives the word's probability. New words have
+    a class of their own; what follows them is as likely as anywhere."""
     table = pairs + 0.5
-    return np.log10(table / table.sum(axis=1, keepdims=True))
+    table[CLASSES] += pairs.sum(axis=0)
+    return np.log10(table / table.sum(axis=1, keepdims=True)) - np.log10(np.maximum(pairs.sum(axis=0), 1))
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,34 +267,47 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     numbered = checkpointed(rows.select("id", "held_out", number("text").alias("t")).select("id", "held_out", "t.*", F.monotonically_increasing_id().alias("row")))
     training = numbered.where(~F.col("held_out"))
 
-    # The last number and class are those of all other words.
-    own = cluster_words(training, len(top)) if top else np.empty(0, np.int64)
-    classes = context.broadcast(np.append(own, CLASSES))
-    steps = _transitions(_pairs(training.select("ids"), lambda texts: classes.value[_joined(texts)], KINDS))
-    base_size = all_n + 0.5 * (all_words + 1)
-    other_size = all_n - seen.sum() + 0.5 * (all_words - len(top) + 1)
-    base = np.append(np.log10((seen + 0.5) / base_size), 0.0)
-    within = np.append(np.log10(seen / np.bincount(own, seen, CLASSES)[own]), 0.0)
-    model = context.broadcast((steps, base, within))
-
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        steps, base, within = model.value
+    # The last number is that of all other words, the last class that of words without one.
+    classes = context.broadcast(np.append(cluster_words(training, len(top)) if top else np.empty(0, np.int64), CLASSES))
+    pairs = _pairs(training.select("ids"), lambda texts: classes.value[_joined(texts)], KINDS)
+    others = (numbered.select("row", F.posexplode("others").alias("at", "word")).join(place_other_words(training, classes, pairs), "word", "left")
+              .groupBy("row").agg(F.collect_list(F.col("at").cast("long") * KINDS + F.coalesce("class", F.lit(CLASSES))).alias("codes"), F.count("n").alias("known"),
+                                  F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("base"), F.sum(F.log10("n")).alias("logs")))
+    logs = context.broadcast(np.log10([np.append(seen + 0.5, 1), np.append(seen, 1)]))
+
+    @F.pandas_udf("n_tokens long, n_known long, base double, logs double, classes binary")
+    def looked_up(texts: pd.Series) -> pd.DataFrame:
         ids, sizes = _joined(texts), texts.map(len).to_numpy() // 4
-        own = classes.value[ids]
-        total = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
-        return pd.DataFrame({"n_tokens": sizes, "n_known": total((ids < len(base) - 1).astype(np.int64)),
-                             "base": total(base[ids]), "score": total(steps[np.roll(own, 1), own] + within[ids])})
-
-    scored = numbered.select("row", "id", "held_out", score("ids").alias("s")).select("row", "id", "held_out", "s.*")
-    rare = (numbered.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-            .join(counts, "word", "left").groupBy("row").agg(
-                F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"), F.sum("times").alias("times"),
-                F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known")))
-    extra = lambda total: F.coalesce(F.col("logs") - F.col("times") * float(np.log10(total)), F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(all_n).cast("long").alias("train_tokens"),
-        (F.col("base") + extra(base_size)).alias("base_score"), (F.col("score") + extra(other_size)).alias("score"))
+        ends, own = np.cumsum(sizes), classes.value[ids].astype(np.uint8)
+        total = lambda values: np.add.reduceat(values, ends - sizes)
+        return pd.DataFrame({"n_tokens": sizes, "n_known": total((ids < len(classes.value) - 1).astype(np.int64)), "base": total(logs.value[0][ids]),
+                             "logs": total(logs.value[1][ids]), "classes": [own[a:b].tobytes() for a, b in zip(ends - sizes, ends)]})
+
+    @F.pandas_udf("binary")
+    def filled(texts: pd.Series, codes: pd.Series) -> pd.Series:
+        out = []
+        for text, found in zip(texts, codes):
+            if found is not None:
+                own = np.frombuffer(text, np.uint8).copy()
+                own[own == CLASSES] = np.sort(found) % KINDS
+                text = own.tobytes()
+            out.append(text)
+        return pd.Series(out)
+
+    sum_of = lambda name, other: (F.col(f"t.{name}") + F.coalesce(other, F.lit(0))).alias(name)
+    classed = checkpointed(numbered.select("row", "id", "held_out", looked_up("ids").alias("t")).join(others, "row", "left").select(
+        "id", "held_out", "t.n_tokens", sum_of("n_known", "known"), sum_of("base", others["base"]), sum_of("logs", others["logs"]), filled("t.classes", "codes").alias("classes")))
+    pairs = _pairs(classed.where(~F.col("held_out")).select("classes"), lambda texts: _joined(texts, np.uint8), KINDS)
+    steps = context.broadcast(_steps(pairs))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        own, sizes = _joined(texts, np.uint8), texts.map(len).to_numpy()
+        return pd.Series(np.add.reduceat(steps.value[np.roll(own, 1), own], np.cumsum(sizes) - sizes))
+
+    base_size = float(np.log10(all_n + 0.5 * (all_words + 1)))
+    return classed.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(all_n).cast("long").alias("train_tokens"),
+                          (F.col("base") - F.col("n_tokens") * base_size).alias("base_score"), (F.col("logs") + score("classes")).alias("score"))
 
 
 def run_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

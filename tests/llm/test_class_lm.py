@@ -31,7 +31,7 @@ def test_counts_and_scores(spark, monkeypatch, frequent):
         assert isclose(row.base_score, want, rel_tol=1e-9)
     held_out = [r for r in found.values() if r.held_out and r.doc_id > 5]
     gain = sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out)
-    assert gain > (0.3 if frequent > 12 else 0.05)
+    assert gain > (0.3 if frequent > 12 else 0.2)
 
 
 def test_words_without_frequent_neighbours_get_a_class(spark):
@@ -46,6 +46,23 @@ def test_words_without_frequent_neighbours_get_a_class(spark):
     assert sum(n for _, n in found.most_common(2)) > 0.9 * found.total()
 
 
+def test_words_beyond_the_frequent_ones_have_classes_too(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "FREQUENT", 13)
+    rng = random.Random(5)
+    word = lambda group: f"{group}{rng.randrange(4) if rng.random() < 0.8 else rng.randrange(4, 40)}"
+    texts = ["d0 n9 v0 d9 n0 v1", "d0 d9 v0 n9 n0 v1"] + [" ".join(word("dnv"[k % 3]) for k in range(60)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in class_lm.score_documents(docs, F.col("doc_id") < 2).where("held_out").collect()}
+    assert isclose(found[0].base_score, found[1].base_score) and found[0].score > found[1].score + 1
+
+
+def test_equally_frequent_words_fill_the_room(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "FREQUENT", 1000)
+    counts = spark.createDataFrame([(bytearray(b"w%d" % i), 1 + (i < 10)) for i in range(5000)], "word binary, n long")
+    found = class_lm.frequent_words(counts)
+    assert 850 < len(found) < 1150 and [n for _, n in found[:11]] == [2] * 10 + [1]
+
+
 def test_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert [(r.n_tokens, r.n_known, r.base_score) for r in class_lm.score_documents(docs, F.lit(True)).orderBy("doc_id").collect()] == [(3, 0, 0.0), (1, 0, 0.0)]
