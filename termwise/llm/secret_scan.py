@@ -3,7 +3,8 @@
 Three patterns catch what is marked as a secret by its surroundings or form.
 The rest are strings that merely look random: two Markov models of character
 pairs, one of random strings and one of ordinary identifiers, are compared by
-the log of their likelihood ratio. Everything is a Spark SQL expression.
+the log of their likelihood ratio. The best stretch of a string counts, so that
+ordinary words joined to a secret do not hide it. Everything is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ RANDOM = "random"
 #: Strings that the Markov models judge.
 _CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
 _BLOCK, _ASCII = 128, 128
+#: Least score of a secret where there are no samples to learn it from.
+MIN_RATIO = 10.0
+#: No secret scores less, as texts hold more kinds of ordinary strings than the samples.
+LOWEST = 5.0
 
 
 def _sum(values: Column) -> Column:
@@ -72,6 +77,32 @@ def train_markov(samples: DataFrame) -> list[float]:
     return table
 
 
+def _score(word: Column, table: Column) -> Column:
+    """The highest sum of log-likelihood ratios over any stretch of a word."""
+    start = F.struct(F.lit(0.0).alias("here"), F.lit(0.0).alias("best"))
+    return F.aggregate(_pairs(word), start, lambda x, pair: F.struct(
+        F.greatest(x.here + F.get(table, pair), F.lit(0.0)).alias("here"), F.greatest(x.best, x.here + F.get(table, pair)).alias("best")), lambda x: x.best)
+
+
+def _table(ratios: list[float]) -> Column:
+    return F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+
+
+def train_detector(samples: DataFrame) -> tuple[list[float], float]:
+    """The ratios of ``train_markov`` and the least score of a secret.
+
+    A fifth of the samples is held out. The least score is the lowest that all but 0.1%
+    of the ordinary ones stay below, so that as many random ones as possible are found,
+    but no more than what 99% of the random ones reach with 16 characters."""
+    held_out = F.pmod(F.xxhash64("word"), F.lit(5)) == 0
+    ratios = train_markov(samples.where(~held_out))
+    scored = samples.where(held_out & (~F.col("random") | (F.length("word") >= 16))).select(
+        "random", _score(F.when(F.col("random"), F.right("word", F.lit(16))).otherwise(F.col("word")), _table(ratios)).alias("score"))
+    reached, ordinary = scored.agg(F.percentile_approx(F.when(F.col("random"), F.col("score")), 0.01, 10_000),
+                                   F.percentile_approx(F.when(~F.col("random"), F.col("score")), 0.999, 10_000)).first()
+    return ratios, MIN_RATIO if reached is None or ordinary is None else max(min(reached, ordinary), LOWEST)
+
+
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples from a corpus: what the patterns find is random; long words of letters alone are ordinary."""
     text = text_or_empty(text_col)
@@ -83,14 +114,14 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.explode(both).alias("sample")).select("sample.*")
 
 
-def find_secrets(text: Column, ratios: list[float], min_ratio: float = 10.0) -> Column:
+def find_secrets(text: Column, ratios: list[float], min_ratio: float = MIN_RATIO) -> Column:
     """Array of (start, kind number, end, kind), in that order, for each secret in a text.
 
     Kinds are those of ``PATTERNS``, then ``random``: a string of 16 or more
-    characters that is at least exp(``min_ratio``) times as likely a random
-    string as an identifier, and touches no other secret. Null and empty texts
+    characters with a stretch that is at least exp(``min_ratio``) times as likely
+    random as part of an identifier, and that touches no other secret. Null and empty texts
     have none. Positions count code points; ends are exclusive."""
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    table = _table(ratios)
     span = lambda m, number, kind: F.struct(m.start.alias("start"), F.lit(number).alias("number"), m.end.alias("end"), F.lit(kind).alias("kind"))
 
     def spans(number: int, kind: str) -> Column:
@@ -99,8 +130,7 @@ def find_secrets(text: Column, ratios: list[float], min_ratio: float = 10.0) ->
             found = F.filter(found, lambda m: F.length(F.regexp_extract(m.body, ASSIGNED, 1)) >= 12)
         return F.transform(found, lambda m: span(m, number, kind))
 
-    score = lambda word: F.aggregate(_pairs(word), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-    odd = F.filter(_matches(text, _CANDIDATE), lambda m: score(m.body) >= min_ratio)
+    odd = F.filter(_matches(text, _CANDIDATE), lambda m: _score(m.body, table) >= min_ratio)
     base = F.concat(*[spans(k, kind) for k, kind in enumerate(PATTERNS)])
     return let(F.struct(base.alias("base"), odd.alias("odd")), lambda x: F.array_sort(F.concat(x.base, F.transform(
         F.filter(x.odd, lambda m: ~F.exists(x.base, lambda b: (b.start < m.end) & (m.start < b.end))), lambda m: span(m, len(PATTERNS), RANDOM)))))
@@ -109,7 +139,7 @@ def find_secrets(text: Column, ratios: list[float], min_ratio: float = 10.0) ->
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of each document: counts for each pattern, and all places."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", find_secrets(text_or_empty("text"), train_markov(labelled_samples(docs))).alias("found"))
+    found = docs.select("doc_id", find_secrets(text_or_empty("text"), *train_detector(labelled_samples(docs))).alias("found"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, [*PATTERNS, RANDOM]), F.sha2(listed(F.filter("found", lambda s: s.kind != RANDOM)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

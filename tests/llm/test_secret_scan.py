@@ -4,7 +4,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from termwise.llm.secret_scan import PATTERNS, find_secrets, labelled_samples, train_markov
+from termwise.llm.secret_scan import PATTERNS, find_secrets, labelled_samples, train_detector, train_markov
 
 # All credentials here are made up for the test.
 BASE = {"assign": re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
@@ -44,3 +44,16 @@ def test_markov_models_tell_random_strings_from_identifiers(spark):
     assert sum(bool(r.found) == r.label for r in found) >= 390
     assert all((s.start, s.end, s.kind) == (2, len(r.text) - 2, "random") for r in found for s in r.found)
     assert train_markov(labelled_samples(docs.limit(0))) == [0.0] * 128 * 128 and len(PATTERNS) == 3
+
+
+def test_words_joined_to_a_random_string_do_not_hide_it(spark):
+    rng = random.Random(10)
+    words = ["customers", "documents", "download", "documentation", "archive", "configuration", "management", "service", "handler"]
+    path = lambda: "/" + "/".join(rng.choices(words, k=4)) + "/"
+    key = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
+    texts = [f"see {'_'.join(rng.choices(words, k=3))} with secret={key(24)}" for _ in range(2000)]
+    detector = train_detector(labelled_samples(spark.createDataFrame([(t,) for t in texts], "text string")))
+    rows = [(path() + key(20), "joined") for _ in range(200)] + [(key(16), "short") for _ in range(200)] + [(path() + rng.choice(words), "none") for _ in range(200)]
+    found = spark.createDataFrame(rows, "text string, label string").groupBy("label").agg(F.sum((F.size(find_secrets(F.col("text"), *detector)) > 0).cast("int")).alias("n"))
+    n = {r.label: r.n for r in found.collect()}
+    assert n["joined"] >= 190 and n["short"] >= 190 and n["none"] <= 10, n
