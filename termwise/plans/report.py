@@ -15,7 +15,7 @@ from . import term_calendar as cal
 from . import classify as cl
 from . import progress as pg
 from . import roster as ro
-from ..sources.sinks import output_root, write_atomically
+from ..sources.sinks import output_root, publish_view, write_atomically
 from ..sources.tables import Sources
 from .roster import ReportRun
 
@@ -26,10 +26,13 @@ def run_student_roster(spark: SparkSession, base_dir: str, cfg: ReportConfig = D
 
 
 def publish_student_roster(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
-                           out_dir: str | None = None) -> DataFrame:
-    """Write the roster as the next version of the table the BI tool reads, and return it as read back."""
+                           out_dir: str | None = None, view: str = "student_roster") -> DataFrame:
+    """Write the roster as the next version of its table, point the catalog view that the BI tool
+    reads to it, and return the roster as read back."""
     root = (out_dir or output_root(spark)).rstrip("/")
-    return spark.read.parquet(write_atomically(run_student_roster(spark, base_dir, cfg), f"{root}/student_roster"))
+    version = write_atomically(run_student_roster(spark, base_dir, cfg), f"{root}/student_roster")
+    publish_view(spark, view, version)
+    return spark.read.parquet(version)
 
 
 def run_report_population(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

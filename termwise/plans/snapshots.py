@@ -1,10 +1,10 @@
 """Dated roster snapshots for the BI tool, their history per student, and the
 difference between two runs of the roster.
 
-A snapshot is one ``snapshot_date=YYYY-MM-DD`` folder of versions. A new version
-is compared with the computed roster while it is still in a staging folder, and
-published with one rename, so readers of a date always find a complete snapshot;
-rerunning a date adds a version to that date only.
+A snapshot is a published table of its own, ``snapshot_date=YYYY-MM-DD``. A new
+version is compared with the computed roster while it is still in a staging folder,
+and published with one rename, so readers of a date always find one complete
+snapshot; rerunning a date adds a version to that date only.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..operators.relational import bounded_broadcast
-from ..sources.sinks import child_numbers, commit_folder, current_version, output_root
+from ..sources.sinks import commit_folder, current_version, next_version, output_root
 from ..sources.tables import table_path
 from .report import run_student_roster
 from .roster import ROSTER_COLUMNS
@@ -56,8 +56,7 @@ def write_snapshot(roster: DataFrame, folder: str, snapshot_date: _dt.date, fmt:
     found = _reader(spark, rows.schema, fmt).load(staged).agg(*_checksum()).first().asDict()
     if found != computed.get:
         raise RuntimeError(f"the files in {staged} do not hold the roster: {found} != {computed.get}")
-    versions = f"{folder.rstrip('/')}/snapshot_date={snapshot_date.isoformat()}"
-    final = f"{versions}/v={max(child_numbers(spark, versions, 'v='), default=0) + 1}"
+    final = next_version(spark, f"{folder.rstrip('/')}/snapshot_date={snapshot_date.isoformat()}")
     commit_folder(spark, staged, final)
     back = _reader(spark, rows.schema, fmt).load(final)
     return back.select(F.lit(snapshot_date).cast(T.DateType()).alias("snapshot_date"), *ROSTER_COLUMNS)
@@ -69,7 +68,8 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     files = dates.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(dates)
     names = sorted(f.getPath().getName() for f in files if f.getPath().getName().startswith("snapshot_date="))
     current = [v for v in (current_version(spark, f"{folder.rstrip('/')}/{name}") for name in names) if v]
-    return spark.read.option("basePath", folder).parquet(*current).drop("v")
+    date = F.regexp_extract("_metadata.file_path", "/snapshot_date=([0-9-]+)/", 1).cast("date")
+    return spark.read.parquet(*current).select(date.alias("snapshot_date"), *ROSTER_COLUMNS)
 
 
 def run_roster_snapshot_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -1,10 +1,14 @@
 """Writing results so that readers only ever see whole versions.
 
-A published table is a folder of versions, ``v=<number>``. Spark writes a version
-into a staging folder, and one rename gives it its name; the highest number is
-the current one. No version is ever changed, moved or deleted, so there is no
-moment without a complete table, whenever a job is stopped, and readers that
-have opened a version can finish with it.
+A published table keeps its versions in ``<table>/_versions/v=<number>``. Spark
+writes a version into a staging folder, and one rename gives it its name; the
+highest number is the current one. No version is ever changed, moved or deleted,
+so there is no moment without a complete table, whenever a job is stopped, and
+readers that have opened a version can finish with it.
+
+Spark's readers skip folders whose names start with an underscore, so reading the
+table's own folder fails instead of adding its versions up. Readers open
+:func:`current_version`, or a view that :func:`publish_view` points to it.
 """
 
 from __future__ import annotations
@@ -80,15 +84,42 @@ def write_once(df: DataFrame, final: str) -> None:
     commit_folder(df.sparkSession, staged, final)
 
 
+def version_path(table: str, number: int) -> str:
+    """Where version ``number`` of a published table lies."""
+    return f"{table.rstrip('/')}/_versions/v={number}"
+
+
+def _version_numbers(spark: SparkSession, table: str) -> list[int]:
+    return child_numbers(spark, _parent(version_path(table, 0)), "v=")
+
+
 def current_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
     """Folder of the table's highest version (under ``below``); None before the first."""
-    versions = [v for v in child_numbers(spark, table, "v=") if below is None or v < below]
-    return f"{table.rstrip('/')}/v={versions[-1]}" if versions else None
+    versions = [v for v in _version_numbers(spark, table) if below is None or v < below]
+    return version_path(table, versions[-1]) if versions else None
+
+
+def next_version(spark: SparkSession, table: str) -> str:
+    """Folder that the table's next version will have."""
+    return version_path(table, max(_version_numbers(spark, table), default=0) + 1)
+
+
+def superseded_versions(spark: SparkSession, table: str, keep: int = 1) -> list[str]:
+    """Folders of all but the ``keep`` highest versions, which readers no longer open anew.
+
+    The library deletes no published data; whoever runs it can delete these once
+    no running job reads them."""
+    return [version_path(table, v) for v in _version_numbers(spark, table)[: -max(keep, 1)]]
 
 
 def write_atomically(df: DataFrame, table: str) -> str:
     """Publish ``df`` as the next version of ``table`` and return that version's folder."""
-    spark, table = df.sparkSession, table.rstrip("/")
-    final = f"{table}/v={max(child_numbers(spark, table, 'v='), default=0) + 1}"
+    final = next_version(df.sparkSession, table)
     write_once(df, final)
     return final
+
+
+def publish_view(spark: SparkSession, name: str, version: str) -> None:
+    """Point the catalog view ``name`` to a published version, in one step for its readers."""
+    path = version.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.merge import apply_net_changes, clean_changes, join_net_changes, net_changes
-from ..sources.sinks import current_version, write_once
+from ..sources.sinks import current_version, version_path, write_once
 from ..sources.tables import Sources
 from .feeds import feed_path, job_folder, read_feed, run_to_end
 
@@ -21,7 +21,7 @@ def merge_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: in
     """Publish version ``batch_id``: the version below it joined with the batch's changes."""
     net = net_changes(clean_changes(batch))
     before = current_version(spark, folder, below=batch_id)
-    write_once(net if before is None else join_net_changes(spark.read.parquet(before), net), f"{folder}/v={batch_id}")
+    write_once(net if before is None else join_net_changes(spark.read.parquet(before), net), version_path(folder, batch_id))
 
 
 def run_enrollment_merge_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

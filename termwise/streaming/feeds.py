@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import child_numbers, current_version, output_root, path_exists, write_once
+from ..sources.sinks import child_numbers, current_version, output_root, path_exists, version_path, write_once
 from ..sources.tables import SCHEMAS
 
 
@@ -43,11 +43,11 @@ def job_folder(spark: SparkSession, job: str, source: str, out_dir: str | None)
 
 
 class BatchStore:
-    """Append-only table made of one ``batch=<id>`` folder per micro-batch.
+    """Append-only table made of one ``_batches/batch=<id>`` folder per micro-batch.
 
     Every ``compact_every`` batches, the batches since the last time are joined
-    into one segment, ``compacted/upto=<id>``; readers open the segments and the
-    batches after the last one. Each row is so rewritten once, however long the
+    into one segment, ``_segments/upto=<id>``; :meth:`read` opens the segments and
+    the batches after the last one. Spark's own readers see neither folder. Each row is so rewritten once, however long the
     feed runs, and a replayed batch leaves the same state.
     """
 
@@ -56,7 +56,7 @@ class BatchStore:
         self.compact_every = compact_every
 
     def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+        return f"{self.path}/_batches/batch={batch_id}"
 
     def has(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._batch_path(batch_id))
@@ -67,18 +67,18 @@ class BatchStore:
             self._compact(batch_id)
 
     def _compact(self, upto: int) -> None:
-        segment = f"{self.path}/compacted/upto={upto}"
+        segment = f"{self.path}/_segments/upto={upto}"
         batches = self._loose_batches(upto - 1, upto)
         if batches and not path_exists(self.spark, segment):
             write_once(self._open(batches), segment)
 
     def _segments(self, upto: int | None) -> list[int]:
-        return [c for c in child_numbers(self.spark, f"{self.path}/compacted", "upto=") if upto is None or c <= upto]
+        return [c for c in child_numbers(self.spark, f"{self.path}/_segments", "upto=") if upto is None or c <= upto]
 
     def _loose_batches(self, segments_upto: int | None, upto: int | None) -> list[str]:
         """Batches after the last segment that ends by ``segments_upto``."""
         after = max(self._segments(segments_upto), default=-1)
-        return [self._batch_path(b) for b in child_numbers(self.spark, self.path, "batch=")
+        return [self._batch_path(b) for b in child_numbers(self.spark, f"{self.path}/_batches", "batch=")
                 if b > after and (upto is None or b <= upto)]
 
     def _open(self, paths: list[str]) -> DataFrame:
@@ -86,7 +86,7 @@ class BatchStore:
 
     def read(self, upto: int | None = None) -> DataFrame | None:
         """Rows of all batches (up to ``upto``), or None before the first is published."""
-        paths = [f"{self.path}/compacted/upto={c}" for c in self._segments(upto)] + self._loose_batches(upto, upto)
+        paths = [f"{self.path}/_segments/upto={c}" for c in self._segments(upto)] + self._loose_batches(upto, upto)
         return self._open(paths) if paths else None
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -101,7 +101,7 @@ def refresh_rollup(spark: SparkSession, path: str, batch_id: int, rows: DataFram
     ``compute`` turns keyed rows into rollup rows. ``prune`` = (raw column, key
     column) restricts the stored rows read to the touched values of a coarse
     key such as the term, as literals the Parquet reader can push down."""
-    if path_exists(spark, f"{path}/v={batch_id}"):
+    if path_exists(spark, version_path(path, batch_id)):
         return
     touched = keyed(new_rows).select(*keys).distinct()
     if touched.limit(1).count() == 0:
@@ -126,7 +126,7 @@ def refresh_rollup(spark: SparkSession, path: str, batch_id: int, rows: DataFram
     before = current_version(spark, path, below=batch_id)
     if before is not None:
         fresh = matching(spark.read.parquet(before), "left_anti").unionByName(fresh)
-    write_once(fresh, f"{path}/v={batch_id}")
+    write_once(fresh, version_path(path, batch_id))
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],

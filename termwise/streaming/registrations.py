@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import course_is
 from ..plans.courses import course_demand_by_term
-from ..sources.sinks import current_version, write_once
+from ..sources.sinks import current_version, version_path, write_once
 from ..sources.tables import SCHEMAS
 from .feeds import BatchStore, feed_path, job_folder, read_feed, refresh_rollup, run_to_end
 
@@ -155,7 +155,7 @@ def run_course_flag_stream(spark: SparkSession, base_dir: str, out_dir: str | No
         F.min("reg_loaded_ts").alias("first_loaded"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{out}/v={batch_id}")
+        write_once(batch, version_path(out, batch_id))
 
     run_to_end(flagged, f"{folder}/_checkpoint", publish, output_mode="complete")
     schema = T.StructType([T.StructField("pidm", T.LongType()), T.StructField("first_loaded", T.TimestampNTZType())])

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from termwise.plans import quality
+from termwise.sources.sinks import current_version
 from termwise.sources.tables import Sources
 from termwise.sqlref import reference_sql
 
@@ -39,7 +40,7 @@ def test_quarantine_is_complete(spark, data_root, table, runner, folder):
     out = tempfile.mkdtemp(prefix="termwise-quarantine-")
     bad = runner(spark, base, out)
     assert_same(bad, base, reference_sql(table.rstrip("s") + "_quarantine"))
-    clean = spark.read.parquet(f"{out}/clean/{table}")
+    clean = spark.read.parquet(current_version(spark, f"{out}/clean/{table}"))
     source = Sources(spark, base).table(table)
     n_clean, n_bad = clean.count(), bad.count()
     assert n_clean + n_bad == source.count()
@@ -47,7 +48,7 @@ def test_quarantine_is_complete(spark, data_root, table, runner, folder):
     # Rerunning replaces the published version instead of adding to it.
     again = runner(spark, base, out)
     assert again.count() == n_bad
-    assert spark.read.parquet(f"{out}/clean/{table}").count() == n_clean
+    assert spark.read.parquet(current_version(spark, f"{out}/clean/{table}")).count() == n_clean
 
 
 def test_load_fails_on_a_retyped_column(spark, data_root):

@@ -127,9 +127,9 @@ def test_store_compaction_keeps_every_row_once(spark, tmp_path):
     store.write(spark.createDataFrame([(4, "r4")], REG_SCHEMA_FOR_TEST), 4)   # a replayed batch
     got = sorted(tuple(r) for r in store.read().collect())
     assert got == [(b, f"r{b}") for b in range(7)]
-    assert os.path.isdir(tmp_path / "store" / "compacted" / "upto=6")
+    assert os.path.isdir(tmp_path / "store" / "_segments" / "upto=6")
     # A later segment holds only what came after the one before it.
-    segments = {k: spark.read.parquet(str(tmp_path / "store" / "compacted" / f"upto={k}")).count() for k in (2, 4, 6)}
+    segments = {k: spark.read.parquet(str(tmp_path / "store" / "_segments" / f"upto={k}")).count() for k in (2, 4, 6)}
     assert segments == {2: 3, 4: 2, 6: 2}
 
 
