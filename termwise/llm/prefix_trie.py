@@ -14,6 +14,7 @@ children) is counted by the task that has the node's last conversation.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -251,3 +252,27 @@ def opening_tree(turns: DataFrame, conversations: DataFrame | None = None, conv_
     ends = (seen.where(F.size("ends") > 0).join(names, F.col("node") == F.col("of"), "left")
             .select(F.coalesce("named", "conv").alias("conv_id"), "depth", "run", "ends"))
     return Trie(nodes, ends)
+
+
+def _running_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One digest for each run of rows of the same node, without holding its conversations."""
+    node, digest = None, hashlib.sha256()
+    for batch in batches:
+        done = []
+        for conv, depth, ends in zip(batch.conv_id, batch.depth, batch.ends):
+            if (conv, depth) != node:
+                done += [] if node is None else [(*node, digest.hexdigest())]
+                node, digest = (conv, depth), hashlib.sha256()
+            else:
+                digest.update(b",")
+            digest.update(",".join(map(str, ends.tolist())).encode())
+        yield pd.DataFrame(done, columns=["conv_id", "depth", "ends_sha256"])
+    if node is not None:
+        yield pd.DataFrame([(*node, digest.hexdigest())], columns=["conv_id", "depth", "ends_sha256"])
+
+
+def node_digests(trie: Trie) -> DataFrame:
+    """The tree's nodes with ``ends_sha256``, a digest of the ids of the conversations that end there, in ascending order, joined by commas."""
+    ends = trie.ends.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "run")
+    digests = ends.mapInPandas(_running_digests, "conv_id long, depth long, ends_sha256 string")
+    return trie.nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
