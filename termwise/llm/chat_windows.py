@@ -83,10 +83,10 @@ def chat_windows(turns: DataFrame, budget: int = 4096, history_tokens: int = 512
     estimate = F.ceil(F.octet_length(text) / _BYTES)
     tokens = F.coalesce(F.col(tokens_col), estimate) if tokens_col else estimate
     section = F.coalesce(F.floor(F.greatest(F.col(turn_col), F.lit(0)) / section_turns), F.lit(0)).cast("int")
-    rows = turns.select(F.struct(F.col(conv_col).alias("id")).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), escape(text).alias("text"),
+    rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), escape(text).alias("text"),
                         (tokens + _MARKS).cast("long").alias("tokens"), section.alias("home"))
-    later = turns.where(F.col(turn_col) >= section_turns).groupBy(F.struct(F.col(conv_col).alias("id")).alias("conv")).agg(F.collect_set(section).alias("later"))
-    rows = rows.join(bounded_broadcast(later), "conv", "left")
+    later = turns.where(F.col(turn_col) >= section_turns).groupBy(F.col(conv_col).alias("of")).agg(F.collect_set(section).alias("later"))
+    rows = rows.join(bounded_broadcast(later), F.col("conv").eqNullSafe(F.col("of")), "left")
     # A system turn goes to all later sections, the last turns of a section to the next one.
     near = (F.col("turn") % section_turns >= section_turns - history_turns)
     goes_to = F.filter("later", lambda s: (s > F.col("home")) & ((F.col("role") == "system") | near & (s == F.col("home") + 1)))
@@ -124,7 +124,7 @@ def chat_windows(turns: DataFrame, budget: int = 4096, history_tokens: int = 512
     made = made.withColumn("system", kept).where(F.exists("turns", lambda t: ~t.repeated))
     absent = F.col("system").isNotNull() & ~F.exists("turns", lambda t: t.place == F.col("system.place"))
     made = made.withColumn("turns", F.when(absent, F.concat(F.array("system"), "turns")).otherwise(F.col("turns")))
-    return made.select(F.col("conv.id").alias(conv_col), "section", "window", F.array_join(F.transform("turns", _written), "").alias("text"),
+    return made.select(F.col("conv").alias(conv_col), "section", "window", F.array_join(F.transform("turns", _written), "").alias("text"),
                        _loss_spans(F.col("turns")).alias("loss"), F.col("turns.repeated").alias("repeated"), "sectioned")
 
 
@@ -137,7 +137,7 @@ def conversation_digests(windows: DataFrame, conv_col: str = "conv_id") -> DataF
     turns = F.filter(F.arrays_zip(read_turns(F.col("text")).alias("turn"), F.col("repeated").alias("repeated")), lambda t: ~t.repeated)
     loss = F.transform("loss", lambda s: unescape(F.substring(F.col("text"), s.start + 1, s.end - s.start)))
     read = windows.select(
-        F.struct(F.col(conv_col).alias("id")).alias("conv"), "section", "window", "sectioned", F.size(turns).cast("long").alias("n"), F.char_length("text").cast("long").alias("size"),
+        F.col(conv_col).alias("conv"), "section", "window", "sectioned", F.size(turns).cast("long").alias("n"), F.char_length("text").cast("long").alias("size"),
         F.array_join(F.transform(turns, lambda t: F.concat(t.turn.role, F.lit("\n"), t.turn.text, F.lit("\n"))), "").alias("turns"),
         F.array_join(loss, "").alias("loss"))
 
@@ -152,5 +152,5 @@ def conversation_digests(windows: DataFrame, conv_col: str = "conv_id") -> DataF
     light = sections.withColumns({"chars": F.char_length("loss").cast("long"), **digests}).withColumns(texts)
     whole = light.groupBy("conv").agg(*[F.sum(c).alias(c) for c in ("n", "size", "chars")], *[F.max(c).alias(c) for c in digests], in_order("section").alias("p"))
     digest = lambda c: F.coalesce(f"{c}_sha256", F.sha2(F.array_join(f"p.{c}", ""), 256)).alias(f"{c}_sha256")
-    return whole.select(F.col("conv.id").alias(conv_col), F.col("n").alias("n_turns"), digest("turns"), F.col("chars").alias("loss_chars"), digest("loss"),
+    return whole.select(F.col("conv").alias(conv_col), F.col("n").alias("n_turns"), digest("turns"), F.col("chars").alias("loss_chars"), digest("loss"),
                         F.col("size").alias("formatted_chars"))

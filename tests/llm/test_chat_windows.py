@@ -67,7 +67,9 @@ def test_rows_without_an_id_ties_and_empty_tables(spark):
     assert conversation_digests(chat_windows(table.limit(0))).count() == 0
 
 
-def test_no_python_workers(spark):
+def test_no_python_workers_and_one_shuffle_of_texts(spark):
     table = spark.createDataFrame([(1, 1, "user", "a")], "conv_id long, turn int, role string, text string")
     plan = conversation_digests(chat_windows(table))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+    # One by conversation and section, one for the digests, one for the list of long conversations.
+    assert plan.count("Exchange hashpartitioning") == 3
