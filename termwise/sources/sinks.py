@@ -39,6 +39,23 @@ def output_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder.
+
+    The folder is the one ``spark.checkpoint.dir`` names, which every executor
+    can read, so a lost executor costs nothing that was finished. Only a
+    local-mode session without that setting gets a scratch folder of its own.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoint-"))
+    return df.checkpoint()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -119,6 +136,23 @@ def write_atomically(df: DataFrame, table: str) -> str:
     return final
 
 
+def publish_bucketed(df: DataFrame, view: str, folder: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a catalog table bucketed and sorted by ``key`` under ``folder``,
+    point the catalog view ``view`` to it, and return it as read back.
+
+    Joins and aggregates by ``key`` over the view need no shuffle. Each call makes
+    a table of its own, which is in the catalog only once it is complete. The
+    number of buckets defaults to the session's shuffle partitions; every bucket
+    is one file."""
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{view}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", f"{folder.rstrip('/')}/_builds/{name}").saveAsTable(name))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {name}")
+    return spark.table(view)
+
+
 def publish_view(spark: SparkSession, name: str, version: str) -> None:
     """Point the catalog view ``name`` to a published version, in one step for its readers."""
     path = version.replace("`", "``")

@@ -1,12 +1,17 @@
 """Reference SQL of the jobs, written for DuckDB over the source tables
 registered as views under their table names. Tests run each job and its
-reference query on the same files and compare the rows."""
+reference query on the same files and compare the rows.
+
+``{other_job}`` in a query stands for that job's query, and
+``{other_job AS OF 2021-01-15}`` for the same with another "today"."""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
+_INCLUDED = re.compile(r"\{([a-z]\w+)(?: AS OF ([\d-]+))?\}")
 
 
 def reference_sql(name: str) -> str:
@@ -14,7 +19,7 @@ def reference_sql(name: str) -> str:
     hits = sorted(_ROOT.rglob(f"{name}.sql"))
     if not hits:
         raise KeyError(name)
-    return hits[0].read_text()
+    return _INCLUDED.sub(lambda m: reference_sql(m[1]).replace("2021-04-15", m[2] or "2021-04-15"), hits[0].read_text())
 
 
 def reference_sql_names() -> list[str]:
