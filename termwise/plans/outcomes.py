@@ -22,7 +22,7 @@ from ..functions.expressions import term_suffix
 from ..operators.relational import bounded_broadcast
 from ..sources.tables import Sources
 from . import progress as pg
-from .roster import ReportRun
+from .roster import ReportRun, student_contact
 
 
 def regular_terms(calendar: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -287,3 +287,24 @@ def run_enrollment_state_projection(spark: SparkSession, base_dir: str,
     schema = T.StructType([T.StructField("step", T.IntegerType()), T.StructField("state", T.StringType()),
                            T.StructField("expected", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
+
+
+def registration_outreach(students: DataFrame, enrollments: DataFrame, applications: DataFrame, degrees: DataFrame,
+                          cur: int | None) -> DataFrame:
+    """Students of the current term who are not enrolled for a later one, have no
+    degree from it on and no application to graduate in it: whom coaches call
+    before the next term starts. One row per program, campus and coach."""
+    here = enrollments.where(F.col("enr_term_code") == F.lit(cur)).select(
+        F.col("enr_pidm").alias("pidm"), F.col("enr_program_code").alias("program"), F.col("enr_campus_code").alias("campus"),
+        F.col("enr_advisor").alias("coach")).distinct()
+    settled = (enrollments.where(F.col("enr_term_code") > F.lit(cur)).select(F.col("enr_pidm").alias("pidm"))
+               .union(degrees.where(F.col("deg_term_code") >= F.lit(cur)).select("deg_pidm"))
+               .union(applications.where(F.col("dap_term_code") == F.lit(cur)).select("dap_pidm")))
+    contacts = student_contact(students).select("pidm", "name", "email")
+    return here.join(settled, "pidm", "left_anti").join(contacts, "pidm", "left").select("pidm", "name", "email", "program", "campus", "coach")
+
+
+def run_registration_outreach(spark: SparkSession, base_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    run = ReportRun.open(spark, base_dir, cfg)
+    src = run.src
+    return registration_outreach(src.students, src.enrollments, src.degree_applications, src.degrees_awarded, run.cur)
