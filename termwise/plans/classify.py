@@ -39,23 +39,37 @@ def credit_columns(level: str, credits: str, cfg: ReportConfig) -> tuple[Column,
     return (F.when(is_ug, c0), F.when(is_ug, band(c0, cfg.credit_bands)))
 
 
-def school_year(level: str, partnership: str, year: str, credits: str, cfg: ReportConfig) -> Column:
-    """Class standing: Masters by level; cohort year for cohort students; else by credits."""
+CONTINUING = "Continuing Senior"
+
+
+def first_match(tests: list[Column], values: list[Column]) -> Column:
+    """CASE over ordered rules: the value of the first test that holds."""
+    expr = F.when(tests[0], values[0])
+    for test, value in zip(tests[1:], values[1:]):
+        expr = expr.when(test, value)
+    return expr
+
+
+def school_year_tests(level: str, partnership: str, year: str, credits: str, cfg: ReportConfig) -> list[Column]:
+    """The ordered tests of class standing: masters level, cohort year, cohort year
+    past the fourth, and the four credit standings."""
     lvl, part, yr, cr = F.col(level), F.col(partnership), F.col(year), F.col(credits)
     cohort = part == cfg.cohort_partnership
     other = part != cfg.cohort_partnership
-    expr = F.when(lvl == cfg.masters_level, F.lit("Masters"))
-    for code, standing in cfg.cohort_standings:
-        expr = expr.when(cohort & (yr == code), F.lit(standing))
     # Credit standings reuse the band limits: Sophomore, Junior, Senior bands.
-    _, lo2, hi2 = cfg.credit_bands[1]
-    _, lo3, hi3 = cfg.credit_bands[2]
-    lo4 = cfg.credit_bands[3][1]
-    expr = (expr.when(other & (cr.isNull() | (cr < F.lit(lo2))), F.lit("Freshman"))
-            .when(other & cr.between(F.lit(lo2), F.lit(hi2)), F.lit("Sophomore"))
-            .when(other & cr.between(F.lit(lo3), F.lit(hi3)), F.lit("Junior"))
-            .when(cr >= F.lit(lo4), F.lit("Senior")))
-    return expr
+    (_, lo2, hi2), (_, lo3, hi3), (_, lo4, _) = cfg.credit_bands[1:4]
+    return [lvl == cfg.masters_level,
+            cohort & yr.isin([code for code, standing in cfg.cohort_standings if standing != CONTINUING]),
+            cohort & yr.isin([code for code, standing in cfg.cohort_standings if standing == CONTINUING]),
+            other & (cr.isNull() | (cr < F.lit(lo2))), other & cr.between(F.lit(lo2), F.lit(hi2)),
+            other & cr.between(F.lit(lo3), F.lit(hi3)), cr >= F.lit(lo4)]
+
+
+def school_year(level: str, partnership: str, year: str, credits: str, cfg: ReportConfig) -> Column:
+    """Class standing: Masters by level; cohort year for cohort students; else by credits."""
+    by_year = first_match([F.col(year) == code for code, _ in cfg.cohort_standings], [F.lit(s) for _, s in cfg.cohort_standings])
+    return first_match(school_year_tests(level, partnership, year, credits, cfg),
+                       [F.lit("Masters"), by_year, by_year, *map(F.lit, ("Freshman", "Sophomore", "Junior", "Senior"))])
 
 
 def _rule_test(rule: AdvisorRule, level: Column, partnership: Column, campus: Column,
@@ -87,14 +101,15 @@ def _rule_test(rule: AdvisorRule, level: Column, partnership: Column, campus: Co
     return out
 
 
+def career_advisor_tests(level: str, partnership: str, campus: str, program: str, cfg: ReportConfig) -> list[Column]:
+    """The ordered routing tests."""
+    return [_rule_test(rule, *map(F.col, (level, partnership, campus, program))) for rule in cfg.advisor_rules]
+
+
 def career_advisor(level: str, partnership: str, campus: str, program: str, cfg: ReportConfig) -> Column:
     """Fold the ordered routing rules into one CASE; NULL tests fall through."""
-    args = [F.col(level), F.col(partnership), F.col(campus), F.col(program)]
-    expr = None
-    for rule in cfg.advisor_rules:
-        test = _rule_test(rule, *args)
-        expr = F.when(test, F.lit(rule.advisor)) if expr is None else expr.when(test, F.lit(rule.advisor))
-    return expr.otherwise(F.lit(cfg.unassigned_advisor))
+    return first_match(career_advisor_tests(level, partnership, campus, program, cfg),
+                       [F.lit(rule.advisor) for rule in cfg.advisor_rules]).otherwise(F.lit(cfg.unassigned_advisor))
 
 
 def cohort_year_lookup(members: DataFrame, years: DataFrame) -> DataFrame:
@@ -116,21 +131,36 @@ def course_registrants(registrations: DataFrame, cur: int | None, cfg: ReportCon
     return registrations.where(hit).select(F.col("reg_pidm").alias("pidm")).distinct()
 
 
-def graduation_outcome(cfg: ReportConfig, pidm: str = "pidm", partnership: str = "partnership") -> Column:
-    """Graduation outlook from joined lookups (grad_*, app_*, near_*) and the
-    projected terms; a lookup that found several values fails only when its arm
-    is taken."""
+def graduation_tests(cfg: ReportConfig, partnership: str = "partnership") -> list[Column]:
+    """The ordered tests of the graduation outlook, from joined lookups (grad_*,
+    app_*, near_*) and the projected terms."""
     part = F.col(partnership)
+    return [F.col("grad_n") > 0, F.col("app_n") > 0, F.col("near_n") > 0,
+            F.col("term_no_summer").isNull() | F.col("term_all").isNull(),
+            part == cfg.cohort_partnership, part.isin(list(cfg.transfer_partnerships))]
+
+
+def graduation_outcome(cfg: ReportConfig, pidm: str = "pidm", partnership: str = "partnership") -> Column:
+    """Graduation outlook; a lookup that found several values fails only when its
+    arm is taken."""
     grad = single_value("grad_n", "grad_desc", "degree term", pidm)
     app = single_value("app_n", "app_desc", "open application", pidm)
     near = single_value("near_n", "near_desc", "near completion", pidm)
-    return (F.when(F.col("grad_n") > 0, concat_skip_null(grad, F.lit(" Graduate")))
-            .when(F.col("app_n") > 0, concat_skip_null(app, F.lit(" Degree Applicant")))
-            .when(F.col("near_n") > 0, concat_skip_null(near, F.lit(" Estimated")))
-            .when(F.col("term_no_summer").isNull() | F.col("term_all").isNull(), F.lit("N/A"))
-            .when(part == cfg.cohort_partnership, concat_skip_null("term_no_summer", F.lit(" Estimated")))
-            .when(part.isin(list(cfg.transfer_partnerships)), concat_skip_null("term_all", F.lit(" Estimated")))
-            .otherwise(F.lit("Missed")))
+    return first_match(graduation_tests(cfg, partnership), [
+        concat_skip_null(grad, F.lit(" Graduate")), concat_skip_null(app, F.lit(" Degree Applicant")),
+        concat_skip_null(near, F.lit(" Estimated")), F.lit("N/A"), concat_skip_null("term_no_summer", F.lit(" Estimated")),
+        concat_skip_null("term_all", F.lit(" Estimated"))]).otherwise(F.lit("Missed"))
+
+
+def several_values(cfg: ReportConfig, partnership: str = "partnership") -> Column:
+    """Name of the lookup for which the graduation outlook or the transfer label of a
+    row would fail, NULL if neither would."""
+    def where(count: str, name: str) -> Column:
+        return F.when(F.col(count) > 1, F.lit(name))
+
+    taken = first_match(graduation_tests(cfg, partnership)[:3],
+                        [where("grad_n", "degree term"), where("app_n", "open application"), where("near_n", "near completion")])
+    return F.coalesce(taken, F.when(F.col(partnership).isin(list(cfg.transfer_partnerships)), where("ms_n", "transfer milestone")))
 
 
 def transfer_label(cfg: ReportConfig, pidm: str = "pidm", partnership: str = "partnership") -> Column:

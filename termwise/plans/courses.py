@@ -11,11 +11,15 @@ before it is reduced to one row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.relational import pairs_within_groups
+from ..operators.relational import bounded_broadcast, pairs_within_groups
+from ..sources.sinks import checkpointed
 from ..sources.tables import Sources
 
 ACTIVE_STATUSES = ("RE", "RW")
@@ -199,3 +203,69 @@ def section_demand_by_term(registrations: DataFrame) -> DataFrame:
 
 def run_section_demand_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
     return section_demand_by_term(Sources(spark, base_dir).registrations)
+
+
+def registration_pace(calendar: DataFrame, registrations: DataFrame) -> DataFrame:
+    """How each term fills up: per day relative to its start, seats and students so
+    far, and the students of the same season a year earlier by the same day.
+
+    Rows are reduced to one per term and day before the running totals, and the
+    term a year later reads this term's days as events of its own, so no two
+    days are ever compared with each other.
+    """
+    starts = bounded_broadcast(calendar.select(F.col("term_code").alias("reg_term_code"), "term_start_date"))
+    day = F.datediff(F.to_date("reg_activity_ts"), "term_start_date").alias("day")
+    active = registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)).distinct().join(starts, "reg_term_code")
+    per = active.groupBy(F.col("reg_term_code").alias("termcode"), "reg_pidm", day).agg(F.count(F.lit(1)).alias("seats"))
+    # A student counts from the first day on which they have a registration.
+    first = F.min("day").over(Window.partitionBy("termcode", "reg_pidm"))
+    days = per.withColumn("new", F.col("reg_pidm").isNotNull() & (F.col("day") == first)).groupBy("termcode", "day").agg(
+        F.sum("seats").alias("seats"), F.count_if("new").alias("students"))
+    events = days.withColumn("before", F.lit(None).cast("long")).unionByName(days.select(
+        (F.col("termcode") + 100).alias("termcode"), "day", F.lit(None).cast("long").alias("seats"), F.lit(None).cast("long").alias("students"),
+        F.col("students").alias("before")))
+    merged = events.groupBy("termcode", "day").agg(*[F.sum(c).alias(c) for c in ("seats", "students", "before")])
+    # At most one row for each day of a term from here on.
+    so_far = Window.partitionBy("termcode").orderBy("day")
+    earlier = F.when(F.count("before").over(Window.partitionBy("termcode")) > 0, F.coalesce(F.sum("before").over(so_far), F.lit(0)))
+    totals = merged.select("termcode", "day", F.col("seats").alias("here"), F.sum("students").over(so_far).alias("students"),
+                           F.sum("seats").over(so_far).alias("seats"), earlier.alias("students_year_ago"))
+    return totals.where("here is not null").drop("here")
+
+
+def run_registration_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily registration progress of every term against the year before."""
+    src = Sources(spark, base_dir)
+    return registration_pace(src.term_calendar, src.registrations)
+
+
+def graduate_course_paths(registrations: DataFrame, degrees: DataFrame, min_share: Decimal = Decimal("0.1")) -> DataFrame:
+    """Course orders that at least ``min_share`` of all graduates followed: each
+    course in a later term than the one before it, with any others in between.
+
+    A graduate's history is one short sequence of terms, each with its set of
+    courses; Spark ML's PrefixSpan mines the sequences. Its patterns may also take
+    several courses from one term, and those are left out.
+    """
+    until = degrees.where(F.col("deg_pidm").isNotNull()).groupBy(F.col("deg_pidm").alias("pidm")).agg(F.min("deg_term_code").alias("until"))
+    taken = (registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES))
+             .select(F.col("reg_pidm").alias("pidm"), F.col("reg_term_code").alias("term"),
+                     F.concat("reg_crse_subj_code", F.lit(" "), "reg_crse_numb").alias("course")))
+    terms = taken.join(until, "pidm").where("term <= until").groupBy("pidm", "term").agg(F.collect_set("course").alias("courses"))
+    histories = terms.groupBy("pidm").agg(F.sort_array(F.collect_list(F.struct("term", "courses"))).alias("terms"))
+    # Graduates without any course count as graduates, too.
+    sequences = checkpointed(until.join(histories, "pidm", "left").select(
+        F.coalesce("terms.courses", F.array().cast("array<array<string>>")).alias("sequence")))
+    graduates = sequences.count()
+    least = -(-graduates * min_share.as_integer_ratio()[0] // min_share.as_integer_ratio()[1])
+    # Half a graduate less, so that rounding never asks for one more.
+    miner = PrefixSpan(minSupport=max(least - 0.5, 0.5) / max(graduates, 1), maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(sequences).where(F.forall("sequence", lambda courses: F.size(courses) == 1))
+    return found.select(F.array_join(F.flatten("sequence"), " > ").alias("path"), F.size("sequence").alias("courses"),
+                        F.col("freq").alias("students"), (F.col("freq") / F.lit(max(graduates, 1))).alias("share"))
+
+
+def run_graduate_course_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Common orders in which graduates took their courses."""
+    src = Sources(spark, base_dir)
+    return graduate_course_paths(src.registrations, src.degrees_awarded)

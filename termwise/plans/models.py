@@ -3,8 +3,9 @@ when a student is likely to graduate.
 
 Features are per (student, regular term) snapshots computed with grouped
 aggregates and per-student windows over distinct (student, term) rows; only
-data dated at or before the snapshot term enters a snapshot. Training and
-scoring run in the JVM (Spark ML), never row by row in Python.
+data dated at or before the snapshot term enters a snapshot. They are computed
+once and stored, as a fit passes over them many times. Training and scoring run
+in the JVM (Spark ML), never row by row in Python.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..operators.relational import bounded_broadcast
+from ..sources.sinks import checkpointed
 from ..sources.tables import Sources
 from .outcomes import first_degree_terms, regular_term_codes, regular_terms
 
@@ -83,9 +85,8 @@ def persistence_scores(src: Sources, train_until: int = 202090, score_term: int
                        cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Probability that each student enrolled in ``score_term`` enrolls in the
     next regular term, from a model trained on terms up to ``train_until``."""
-    snap = term_snapshots(src, cfg)
-    train = with_next_term_label(snap.where(F.col("t") <= train_until), src.enrollments)
-    model = persistence_pipeline().fit(train)
+    snap = checkpointed(with_next_term_label(term_snapshots(src, cfg).where(F.col("t") <= max(train_until, score_term)), src.enrollments))
+    model = persistence_pipeline().fit(snap.where(F.col("t") <= train_until))
     scored = model.transform(snap.where(F.col("t") == score_term))
     return scored.select("pidm", vector_to_array("probability")[1].alias("prob"))
 
@@ -94,17 +95,15 @@ def run_persistence_model(spark: SparkSession, base_dir: str, cfg: ReportConfig
     return persistence_scores(Sources(spark, base_dir), cfg=cfg)
 
 
-def graduation_examples(src: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def graduation_examples(snap: DataFrame, calendar: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Snapshots of students up to the term of their first degree, labelled with
     the number of regular terms until it, the snapshot's own term counted as 1.
     The degree itself is not yet known in that term, so it is no feature."""
-    calendar = src.term_calendar
     codes = regular_term_codes(calendar, cfg)
 
     def ordinal(c: str):
         return F.size(F.filter(F.array(*[F.lit(x) for x in codes]), lambda x: x <= F.col(c)))
 
-    snap = term_snapshots(src, cfg)
     return (snap.where(F.col("degree_term").isNotNull() & (F.col("t") <= F.col("degree_term")))
             .withColumn("has_degree", F.lit(0.0))
             .withColumn("terms_to_degree", (ordinal("degree_term") - ordinal("t") + 1).cast("double")))
@@ -125,9 +124,10 @@ def graduation_term_forecast(src: Sources, cur: int, cfg: ReportConfig = DEFAULT
     """For students enrolled in the current term without a degree: the learned
     number of regular terms to graduation and the term it points to, next to
     the fixed projection (remaining credits over 15 per term)."""
-    train = with_pace(graduation_examples(src, cfg).where(F.col("t") < cur))
+    snap = checkpointed(term_snapshots(src, cfg))
+    train = with_pace(graduation_examples(snap, src.term_calendar, cfg).where(F.col("t") < cur))
     model = graduation_pipeline().fit(train)
-    current = with_pace(term_snapshots(src, cfg).where((F.col("t") == cur) & (F.col("has_degree") == 0)))
+    current = with_pace(snap.where((F.col("t") == cur) & (F.col("has_degree") == 0)))
     pred = model.transform(current).withColumn(
         "predicted_terms", F.greatest(F.round("prediction"), F.lit(1.0)).cast("int"))
     seq = (regular_terms(src.term_calendar, cfg).where(F.col("term") >= cur)

@@ -87,16 +87,16 @@ def source_validation(src: Sources, tables: tuple[str, ...] = tuple(SCHEMAS)) ->
 COPY_CHUNK = 100_000
 
 
-def _regenerate_copies(groups: DataFrame, n: str, chunk: int = COPY_CHUNK) -> DataFrame:
-    """``n - 1`` rows per group (the surplus copies of a repeated row).
+def copies_of(groups: DataFrame, n: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """``n`` rows for each row of ``groups``.
 
     A group is first cut into chunks of at most ``chunk`` copies; the chunk
     rows are spread round-robin over the cluster before each is expanded, so a
     row repeated millions of times is regenerated by many tasks, not one.
     """
-    extra = F.col(n) - 1
-    chunks = groups.where(extra > 0).withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.floor((extra - 1) / chunk))))
-    chunks = chunks.withColumn("__size", F.least(F.lit(chunk), extra - F.col("__chunk") * chunk))
+    copies = F.col(n)
+    chunks = groups.where(copies > 0).withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.floor((copies - 1) / chunk))))
+    chunks = chunks.withColumn("__size", F.least(F.lit(chunk), copies - F.col("__chunk") * chunk))
     spread = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
     return spread.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__size")))).drop(
         "__chunk", "__size", "__copy")
@@ -114,7 +114,7 @@ def _quarantine(df: DataFrame, reason: Column, out_cols: list[str]) -> tuple[Dat
     groups = (tagged.where(F.col("__reason").isNull()).drop("__reason")
               .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")))
     clean = groups.drop("__n")
-    copies = _regenerate_copies(groups.where(F.col("__n") > 1), "__n").withColumn("__reason", F.lit("repeated_row"))
+    copies = copies_of(groups.withColumn("__n", F.col("__n") - 1), "__n").withColumn("__reason", F.lit("repeated_row"))
     quarantined = (flagged.select(*out_cols, F.col("__reason").alias("reason"))
                    .unionByName(copies.select(*out_cols, F.col("__reason").alias("reason"))))
     return clean, quarantined

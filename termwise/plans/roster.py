@@ -151,8 +151,8 @@ def course_flags(run: ReportRun) -> DataFrame:
     return out.select("pidm", F.when(F.col("__hit"), F.lit("Yes")).otherwise(F.lit("No")).alias("car_218"))
 
 
-def student_roster(run: ReportRun) -> DataFrame:
-    """The 26-column roster, distinct over all columns."""
+def roster_inputs(run: ReportRun) -> DataFrame:
+    """Latest enrollments of the population with everything the roster's rules read."""
     src, cfg, cur = run.src, run.cfg, run.cur
     # The inner join with the contact columns also requires a students row.
     rows = population_latest(run, require_student=False)
@@ -163,7 +163,11 @@ def student_roster(run: ReportRun) -> DataFrame:
     milestones = pg.transfer_milestone(src.students, src.enrollments, src.gpa_lifetime,
                                        src.cohort_members, cur, cfg)
     rows = rows.join(pg.milestone_lookup(milestones), "pidm", "left")
-    rows = with_membership(rows, cl.course_registrants(src.registrations, cur, cfg), [("pidm", "pidm")], "__car")
+    return with_membership(rows, cl.course_registrants(src.registrations, cur, cfg), [("pidm", "pidm")], "__car")
+
+
+def roster_rows(rows: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """The roster's 26 columns from its inputs, distinct over all of them."""
     credits, band = cl.credit_columns("deg_level", "credits", cfg)
     out = rows.select(
         "pidm", "id", "first", "last", "name", "email", "deg_level", "college", "program", "prog_desc",
@@ -184,3 +188,8 @@ def student_roster(run: ReportRun) -> DataFrame:
     )
     out = out.withColumnRenamed("partnership_out", "partnership").withColumnRenamed("credits_out", "credits")
     return out.select(*ROSTER_COLUMNS).distinct()
+
+
+def student_roster(run: ReportRun) -> DataFrame:
+    """The 26-column roster, distinct over all columns."""
+    return roster_rows(roster_inputs(run), run.cfg)

@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _S = T.LongType(), T.IntegerType(), T.StringType()
@@ -128,3 +129,16 @@ class Sources:
         if name not in self._loaded:
             self._loaded[name] = load_table(self.spark, self.base_dir, name)
         return self._loaded[name]
+
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """The same sources with some tables replaced."""
+        return Sources(self.spark, self.base_dir, self._loaded | tables)
+
+    def of_students(self, pidms: DataFrame) -> "Sources":
+        """Only the rows of the students in ``pidms`` (one column, ``pidm``). Rows
+        without a student stay, as an exclusion list with a NULL excludes everyone."""
+        def cut(name: str, key: str) -> DataFrame:
+            table = self.table(name)
+            return table.join(pidms, table[key] == pidms["pidm"], "left_semi").unionByName(table.where(F.col(key).isNull()))
+
+        return self.with_tables(**{name: cut(name, key) for name, key in STUDENT_KEY.items()})

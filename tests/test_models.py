@@ -29,7 +29,7 @@ def test_persistence_auc_on_held_out_term(spark, data_root, folder):
 def test_graduation_model_beats_constant_on_held_out_students(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     src = Sources(spark, base)
-    examples = models.with_pace(models.graduation_examples(src))
+    examples = models.with_pace(models.graduation_examples(models.term_snapshots(src), src.term_calendar))
     held = F.abs(F.xxhash64("pidm")) % 5 == 0
     train, test = examples.where(~held), examples.where(held)
     model = models.graduation_pipeline().fit(train)
@@ -49,7 +49,7 @@ def test_graduation_forecast_rows(spark, data_root):
 def test_terms_to_degree_count_the_current_term_as_one(spark, data_root):
     src = Sources(spark, os.path.join(data_root, "sf0.01"))
     terms = [r.term for r in models.regular_terms(src.term_calendar, models.DEFAULT_CONFIG).orderBy("term").collect()]
-    examples = models.graduation_examples(src).select("t", "degree_term", "terms_to_degree").distinct().collect()
+    examples = models.graduation_examples(models.term_snapshots(src), src.term_calendar).select("t", "degree_term", "terms_to_degree").distinct().collect()
     regular = [e for e in examples if e.t in terms and e.degree_term in terms]
     assert any(e.t == e.degree_term for e in regular)
     # The same count leads from the current term to the predicted one.
