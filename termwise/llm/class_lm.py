@@ -26,11 +26,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import bounded_batches, checkpointed, read_table
+from termwise.llm.shared import bounded_batches, read_table
+from termwise.sources.sinks import checkpointed
 
 #: Stands for the end of a text; no word can hold a line break.
 END = b"\n"
-#: Words with numbers, those of them that are clustered first, classes, and rounds.
+#: Words with numbers by default, those of them that are clustered first, classes, and rounds.
 FREQUENT, FIRST, CLASSES, ROUNDS = 150_000, 500, 32, 6
 #: The last kind is that of words without a class.
 KINDS = CLASSES + 1
@@ -57,14 +58,15 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
-    """The most frequent words with their counts, about ``FREQUENT`` at most.
+def frequent_words(counts: DataFrame, room: int | None) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, about ``room`` at most, or all of them.
 
     Words are first tallied by how frequent they are, so the driver gets about as
     many words as it keeps. Of the last level, a share goes in that fills the room."""
-    short = counts.where(F.length("word") <= _LONGEST).withColumn("level", F.floor(F.log("n") * 1000))
-    room, last, share = FREQUENT, -1, 1.0
-    for level, n in sorted(short.groupBy("level").agg(F.count("*")).collect(), reverse=True):
+    short = counts.where(F.length("word") <= _LONGEST) if room is not None else counts
+    short, last, share = short.withColumn("level", F.floor(F.log("n") * 1000)), -1, 1.0
+    levels = short.groupBy("level").agg(F.count("*")).collect() if room is not None else []
+    for level, n in sorted(levels, reverse=True):
         if n > room:
             last, share = level, room / n
             break
@@ -245,7 +247,8 @@ def _steps(pairs: np.ndarray) -> np.ndarray:
     return np.log10(table / table.sum(axis=1, keepdims=True)) - np.log10(np.maximum(pairs.sum(axis=0), 1))
 
 
-def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
+                    clustered_words: int | None = FREQUENT) -> DataFrame:
     """One row per document with the log10 probability of its text and end.
 
     The model learns from the documents for which ``held_out`` is false. Words
@@ -255,13 +258,17 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     one, each count half a time more than seen) and ``score`` (the class
     model). Repeated rows are scored each for itself. Other columns are left
     out. Without training texts, all words are equally likely.
+
+    About ``clustered_words`` of the most frequent words, of up to 100 bytes each, take part in every round
+    of the clustering; each other word gets its class afterwards. With None, all
+    words take part, however many and long they are; then every task holds the whole vocabulary.
     """
     bounded_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
     counts = checkpointed(count_tokens(rows.where(~F.col("held_out"))))
     all_n, all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = frequent_words(counts)
+    top = frequent_words(counts, clustered_words)
     seen = np.array([n for _, n in top], float)
     number = _numbering(context.broadcast({word: k for k, (word, _) in enumerate(top)}), len(top))
     numbered = checkpointed(rows.select("id", "held_out", number("text").alias("t")).select("id", "held_out", "t.*", F.monotonically_increasing_id().alias("row")))

@@ -7,7 +7,8 @@ full containment). Where that shingle turns up, its place in the window fixes
 where the window would start and end, and only there are the words compared.
 
 The benchmark is the stated query set. It is broadcast in blocks of a bounded
-number of words, and every document is held against every block.
+number of words, and every document is held against every block. One block is
+done before the next is read, so a benchmark of any size takes no more memory.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm.shared import bounded_batches, free_name, read_table
+from termwise.sources.sinks import checkpointed
 
 #: Words are ASCII digits and letters and all other characters beyond ASCII; A-Z become lower case.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -156,28 +158,30 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
         raise ValueError(f"block_words must be under {1 << _BITS - 1}")
     bounded_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
-    found = []
+    marked, parts, ordered = docs, [], None
     for block in _blocks(benchmark, item_id_col, item_text_col, window, block_words):
+        if ordered is not None:
+            marked = checkpointed(marked)
+            ordered.unpersist()
         plain = context.broadcast(block)
         shingles = docs.select(text_col).mapInPandas(_counter(plain), "width int, code long, n long").groupBy("width", "code").agg(F.sum("n"))
         block.order({(width, code): n for width, code, n in shingles.collect()})
         plain.unpersist()
         ordered = context.broadcast(block)
-
-        found.append(_finder(ordered)(F.col(text_col)))
-    if not found:
+        parts.append(free_name(marked, "block"))
+        marked = marked.withColumn(parts[-1], _finder(ordered)(F.col(text_col)))
+    if not parts:
         @F.pandas_udf("long")
         def count(texts: pd.Series) -> pd.Series:
             return pd.Series([len(words_of(t)) for t in texts], dtype="int64")
 
-        found = [F.from_json(F.lit('{"spans":[],"item_ids":[]}'), FOUND).withField("n_words", count(F.col(text_col)))]
+        parts = [free_name(docs, "block")]
+        marked = docs.withColumn(parts[0], F.from_json(F.lit('{"spans":[],"item_ids":[]}'), FOUND).withField("n_words", count(F.col(text_col))))
     name = free_name(docs, "passages")
-    parts = [free_name(docs, f"block_{k}") for k in range(len(found))]
-    marked = docs.withColumns(dict(zip(parts, found)))
     return marked.withColumn(name, F.struct(
         F.col(parts[0]).n_words.alias("n_words"),
         F.concat(*[F.col(p).spans for p in parts]).alias("spans"),
-        F.array_sort(F.array_distinct(F.concat(*[F.col(p).item_ids for p in parts]))).alias("item_ids"))).drop(*parts)
+        F.array_sort(F.array_distinct(F.concat(*[F.col(p).item_ids for p in parts]))).alias("item_ids"))).select(*docs.columns, name)
 
 
 def run_benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

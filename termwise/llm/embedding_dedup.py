@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.components import connected_components
-from termwise.llm.shared import checkpointed, read_table
+from termwise.llm.shared import read_table
+from termwise.operators.components import connected_components
+from termwise.sources.sinks import checkpointed
 
 #: Blocks, coordinates of a block that the grid uses, its cells' width, and members of a tile's side.
 _BLOCKS, _GRID, _WIDTH, _TILE = 8, 3, 0.25, 2000
@@ -41,7 +42,12 @@ def _edges(size: int) -> list[int]:
     return [size * k // min(_BLOCKS, size) for k in range(min(_BLOCKS, size) + 1)]
 
 
-def _cells(vectors: pd.Series, reach: float) -> Iterator[list[dict]]:
+def _budget(least: float, blocks: int) -> float:
+    """A block's part of the squared distance, with room for rounding."""
+    return (2 - 2 * least) / blocks + _SLACK
+
+
+def _cells(vectors: pd.Series, least: float) -> list[list[dict]]:
     """For each vector and block, its own cell (home) and those within reach."""
     sizes = vectors.map(len).to_numpy()
     out: list[list[dict]] = [[] for _ in sizes]
@@ -50,7 +56,8 @@ def _cells(vectors: pd.Series, reach: float) -> Iterator[list[dict]]:
         turned, edges = _rotated(np.stack(vectors.iloc[places]).astype(float)), _edges(size)
         for block, (start, end) in enumerate(zip(edges, edges[1:])):
             part = turned[:, start: min(end, start + _GRID)]
-            limit = reach / np.sqrt(len(edges) - 1) + _SLACK
+            # What keeps to the block's part in a tile must have met in a cell, whatever was rounded.
+            limit = np.sqrt(_budget(least, len(edges) - 1)) + _SLACK
             home, low, high = (np.floor((part + d) / _WIDTH).astype(int) for d in (0, -limit, limit))
             for row, own, a, b in zip(places, home.tolist(), low.tolist(), high.tolist()):
                 for cell in product(*(range(x, y + 1) for x, y in zip(a, b))):
@@ -67,7 +74,7 @@ def _compare(least: float):
         nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
         home, guest = (np.flatnonzero(rows[side]) for side in ("as_home", "as_guest"))
         turned, edges = _rotated(vectors), _edges(vectors.shape[1])
-        limit, norms = (2 - 2 * least) / (len(edges) - 1) + _SLACK, np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        limit, norms = _budget(least, len(edges) - 1), np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
         def near(k: int) -> np.ndarray:
             a, b = turned[home, edges[k]: edges[k + 1]], turned[guest, edges[k]: edges[k + 1]]
@@ -114,11 +121,10 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     rows = vectors.select(F.col(id_col).alias("id"), F.when(sound, F.struct(F.col(label_col).alias("label"), values.alias("vector"))).alias("key"))
     distinct = checkpointed(rows.where("key is not null").groupBy("key").agg(F.count("*").alias("weight"), F.min("id").alias("least"))
                             .withColumn("node", F.monotonically_increasing_id()))
-    reach = float(np.sqrt(2 - 2 * least))
 
     @F.pandas_udf("array<struct<cell:string,home:boolean>>")
     def cells(batch: pd.Series) -> pd.Series:
-        return pd.Series(_cells(batch, reach))
+        return pd.Series(_cells(batch, least))
 
     members = (distinct.select("node", "weight", "key.label", F.col("key.vector").alias("vector"), F.explode(cells("key.vector")).alias("at"))
                .select("node", "weight", "label", "vector", "at.*"))

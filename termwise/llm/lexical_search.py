@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termwise.llm.decontamination import words_of
-from termwise.llm.shared import bounded_batches, checkpointed, read_table
+from termwise.llm.shared import bounded_batches, read_table
+from termwise.sources.sinks import checkpointed
 
 #: Slices a word sets, slices for each word of the document that has the most, and documents in a block.
 _HASHES, _SPARE, _BLOCK = 2, 8, 2048

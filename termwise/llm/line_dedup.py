@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import checkpointed, free_name, let, read_table
+from termwise.llm.shared import free_name, let, read_table
+from termwise.sources.sinks import checkpointed
 
 WINDOW = 3
 #: Up to so many removed lines, their numbers are sent to the texts; beyond, both are shuffled.

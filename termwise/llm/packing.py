@@ -22,7 +22,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.shared import bounded_batches, checkpointed, read_table
+from termwise.llm.shared import bounded_batches, read_table
+from termwise.sources.sinks import checkpointed
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,19 +27,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the checkpoint folder.
-
-    The folder is the one ``spark.checkpoint.dir`` names, which every executor
-    can read, so a lost executor costs nothing that was finished. Only a
-    session without that setting gets a scratch folder of its own.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoint-"))
-    return df.checkpoint()
-
-
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

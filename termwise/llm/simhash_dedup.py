@@ -24,9 +24,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termwise.llm.components import connected_components
-from termwise.llm.shared import bounded_batches, checkpointed, read_table
+from termwise.llm.shared import bounded_batches, read_table
+from termwise.operators.components import connected_components
 from termwise.operators.relational import bounded_broadcast
+from termwise.sources.sinks import checkpointed
 
 BITS = 64
 _CHUNK = 1 << 16
@@ -83,7 +84,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     short, far = _masks(max_bits)
     flips = _array(short + far)
     # Each row becomes hundreds: a fixed number of tasks, as a count fitted to the short rows would be far too small.
-    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    # Dealt by the fingerprint itself, rows that an aggregate has dealt so before would stay in the few tasks they are in.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fingerprint"))
     own = F.when(F.bit_count("fingerprint") % 2 == 1, flips).otherwise(_array(short)) if far else flips
     # A flip's number takes two bytes in the shuffle, where the fingerprint would take eight; both lead back to it.
     met = (spread.select("fingerprint", F.posexplode(own).alias("number", "flip"))

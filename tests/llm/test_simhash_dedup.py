@@ -1,9 +1,10 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
-from termwise.llm.components import connected_components
 from termwise.llm.simhash_dedup import fingerprint_links, keep_one_of_each, near_duplicates, simhash
+from termwise.operators.components import connected_components
 
 
 def plain_simhash(text, width):
@@ -76,3 +77,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "node long, hub long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 1000 for i in range(1000, 1300)}
+
+
+def test_flips_are_made_by_all_tasks(spark):
+    # An aggregate has dealt the fingerprints already, into few tasks.
+    prints = spark.range(1000).groupBy(F.col("id").alias("fingerprint")).agg(F.count("*")).select("fingerprint")
+    plan = fingerprint_links(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan[plan.index("Generate"):]
