@@ -14,7 +14,6 @@ group it finds, never its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
