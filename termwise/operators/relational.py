@@ -20,6 +20,19 @@ from ..functions.expressions import col
 MAX_BROADCAST_ROWS = 100_000
 
 
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that tell rows apart by ``columns``. Which of them are NULL is
+    hashed too, as a NULL alone leaves a hash as it is."""
+    missing = F.array(*[F.col(c).isNull() for c in columns])
+    return [F.xxhash64(F.lit(seed), missing, *[F.col(c) for c in columns]).alias(f"__hash{seed}") for seed in (1, 2)]
+
+
+def distinct_rows(df: DataFrame, *kept: str) -> DataFrame:
+    """The columns ``kept`` of each distinct row of ``df``. The others are hashed before
+    the shuffle, so rows that repeat in all columns are found without moving them all."""
+    return df.select(*kept, *row_hashes(df.columns)).distinct().select(*kept)
+
+
 def latest_rows(df: DataFrame, keys: str | Sequence[str], order: str) -> DataFrame:
     """Rows at each key's highest ``order`` value, all ties kept.
 

@@ -9,8 +9,7 @@ aggregations on the grouping keys plus the student key.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,14 +91,14 @@ def run_advisor_caseload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def credit_band_mix(roster: DataFrame) -> DataFrame:
     """Distinct students per (partnership group, credit band, standing) and their
-    share of all roster students (one scalar total, computed as an aggregate)."""
+    share of all roster students. A student in several groups counts for the total
+    in the first of them, so one pass gives both."""
     keys = ["partnership", "credit_band", "school_year"]
-    # Kept for the second pass (the total), so the roster is computed once.
-    rows = roster.select(*keys, "pidm").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    total = rows.where(F.col("pidm").isNotNull()).select("pidm").distinct().count()
-    grouped = rows.groupBy(*keys).agg(F.count(F.col("pidm")).cast("long").alias("students"))
-    share = F.col("students") / F.lit(float(total)) if total else F.lit(None).cast("double")
-    return grouped.select(*keys, "students", share.cast("double").alias("share"))
+    rows = roster.where(F.col("pidm").isNotNull()).select(*keys, "pidm").distinct()
+    first = F.row_number().over(Window.partitionBy("pidm").orderBy(*keys)) == 1
+    grouped = rows.withColumn("__first", first).groupBy(*keys).agg(F.count(F.lit(1)).alias("students"), F.count_if("__first").alias("__firsts"))
+    # A handful of groups.
+    return grouped.select(*keys, "students", (F.col("students") / F.sum("__firsts").over(Window.partitionBy())).alias("share"))
 
 
 def run_credit_band_mix(spark: SparkSession, base_dir: str) -> DataFrame:

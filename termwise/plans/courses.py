@@ -18,44 +18,54 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.relational import bounded_broadcast, pairs_within_groups
+from ..operators.relational import bounded_broadcast, distinct_rows, pairs_within_groups
 from ..sources.sinks import checkpointed
 from ..sources.tables import Sources
 
 ACTIVE_STATUSES = ("RE", "RW")
+COURSE = ("reg_crse_subj_code", "reg_crse_numb")
 
 
 def _status(code: str):
     return (F.col("reg_crse_status_code") == code).cast("long")
 
 
-def _demand(rows: DataFrame, keys: list, with_unknown: bool) -> DataFrame:
-    """Seats, distinct students, drops, withdrawals (and NULL-status rows) per
-    group, as one chain of partial aggregates: first per (group, student), then
-    per group. The busiest group is spread over many tasks by student before
-    it is reduced to one row, and no row is duplicated for the distinct count."""
-    active = F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)
-    per = rows.groupBy(*keys, "reg_pidm").agg(
-        F.sum(active.cast("long")).alias("__seats"),
-        F.sum(_status("DD")).alias("__drops"),
-        F.sum(_status("WD")).alias("__wd"),
-        F.sum(F.col("reg_crse_status_code").isNull().cast("long")).alias("__unknown"))
-    group_cols = [c for c in per.columns if c not in ("reg_pidm", "__seats", "__drops", "__wd", "__unknown")]
-    aggs = [F.coalesce(F.sum("__seats"), F.lit(0)).cast("long").alias("seats"),
-            F.count(F.when((F.col("__seats") > 0) & F.col("reg_pidm").isNotNull(), F.lit(1))).cast("long")
-            .alias("students"),
-            F.coalesce(F.sum("__drops"), F.lit(0)).cast("long").alias("drops"),
-            F.coalesce(F.sum("__wd"), F.lit(0)).cast("long").alias("withdrawals")]
+COUNTS = ("__seats", "__drops", "__wd", "__unknown")
+
+
+def student_counts(rows: DataFrame, keys: list) -> DataFrame:
+    """Seats, drops, withdrawals and NULL-status rows of each student in each group.
+
+    Counts of different rows can be added, see :func:`add_counts`."""
+    counted = [F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES), F.col("reg_crse_status_code") == "DD",
+               F.col("reg_crse_status_code") == "WD", F.col("reg_crse_status_code").isNull()]
+    return rows.groupBy(*keys, "reg_pidm").agg(*[F.count_if(c).alias(name) for c, name in zip(counted, COUNTS)])
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """One row per group and student from the counts of several parts of the registrations."""
+    return counts.groupBy(*[c for c in counts.columns if c not in COUNTS]).agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def demand(per: DataFrame, with_unknown: bool = True) -> DataFrame:
+    """Seats, distinct students, drops and withdrawals per group from :func:`student_counts`.
+
+    The busiest group is spread over many tasks by student before it is reduced
+    to one row, and no row is duplicated for the distinct count."""
+    aggs = [F.sum("__seats").alias("seats"), F.count_if((F.col("__seats") > 0) & F.col("reg_pidm").isNotNull()).alias("students"),
+            F.sum("__drops").alias("drops"), F.sum("__wd").alias("withdrawals")]
     if with_unknown:
-        aggs.append(F.coalesce(F.sum("__unknown"), F.lit(0)).cast("long").alias("unknown"))
-    return per.groupBy(*group_cols).agg(*aggs)
+        aggs.append(F.sum("__unknown").alias("unknown"))
+    return per.groupBy(*[c for c in per.columns if c not in ("reg_pidm", *COUNTS)]).agg(*aggs)
+
+
+def course_keys() -> list:
+    return [F.col("reg_term_code").alias("termcode"), F.col("reg_crse_subj_code").alias("subject"), F.col("reg_crse_numb").alias("number")]
 
 
 def course_demand_by_term(registrations: DataFrame) -> DataFrame:
     """Seats, students, drops, withdrawals and unknown-status rows per course and term."""
-    keys = [F.col("reg_term_code").alias("termcode"), F.col("reg_crse_subj_code").alias("subject"),
-            F.col("reg_crse_numb").alias("number")]
-    return _demand(registrations.distinct(), keys, with_unknown=True)
+    return demand(student_counts(distinct_rows(registrations, "reg_pidm", "reg_term_code", *COURSE, "reg_crse_status_code"), course_keys()))
 
 
 def run_course_demand_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +74,7 @@ def run_course_demand_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def course_drop_rates(registrations: DataFrame) -> DataFrame:
     """Dropped and withdrawn shares per course over all terms (NULL status ignored)."""
-    rows = registrations.distinct().where(F.col("reg_crse_status_code").isNotNull())
+    rows = distinct_rows(registrations.where(F.col("reg_crse_status_code").isNotNull()), *COURSE, "reg_crse_status_code")
     out = rows.groupBy(F.col("reg_crse_subj_code").alias("subject"), F.col("reg_crse_numb").alias("number")).agg(
         F.count(F.lit(1)).cast("long").alias("registrations"),
         F.sum(_status("DD")).cast("long").alias("dropped"),
@@ -102,10 +112,10 @@ def run_course_pairs_same_term(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def billed_vs_registered_hours(enrollments: DataFrame, registrations: DataFrame) -> DataFrame:
     """Billed hours against registered credit hours per enrolled student-term."""
-    billed = (enrollments.distinct()
+    billed = (distinct_rows(enrollments, "enr_pidm", "enr_term_code", "enr_hours_bill")
               .groupBy(F.col("enr_pidm").alias("pidm"), F.col("enr_term_code").alias("termcode"))
               .agg(F.sum("enr_hours_bill").cast(T.DecimalType(17, 2)).alias("billed")))
-    registered = (registrations.distinct().where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES))
+    registered = (distinct_rows(registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)), "reg_pidm", "reg_term_code", "reg_credit_hr")
                   .groupBy(F.col("reg_pidm").alias("pidm"), F.col("reg_term_code").alias("termcode"))
                   .agg(F.sum("reg_credit_hr").cast(T.DecimalType(15, 2)).alias("registered")))
     out = billed.join(registered, ["pidm", "termcode"], "left")
@@ -121,7 +131,7 @@ def run_billed_vs_registered_hours(spark: SparkSession, base_dir: str) -> DataFr
 
 def grade_distribution_by_course(registrations: DataFrame) -> DataFrame:
     """Rows per final grade and the grade's share of the course's graded rows."""
-    rows = registrations.distinct().where(F.col("reg_grade_code").isNotNull())
+    rows = distinct_rows(registrations.where(F.col("reg_grade_code").isNotNull()), *COURSE, "reg_grade_code")
     per = rows.groupBy(F.col("reg_crse_subj_code").alias("subject"), F.col("reg_crse_numb").alias("number"),
                        F.col("reg_grade_code").alias("grade")).agg(F.count(F.lit(1)).cast("long").alias("graded"))
     # The window runs over the grouped counts: a handful of grades per course.
@@ -177,7 +187,7 @@ def frequent_courses(registrations: DataFrame, min_share: float = 0.05) -> DataF
     as a sketch here because the number of courses per term is small; the
     term totals come from a window over those per-course counts.
     """
-    rows = registrations.distinct().where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES))
+    rows = distinct_rows(registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)), "reg_term_code", *COURSE)
     per = rows.groupBy(F.col("reg_term_code").alias("termcode"), F.col("reg_crse_subj_code").alias("subject"),
                        F.col("reg_crse_numb").alias("number")).agg(F.count(F.lit(1)).alias("__n"))
     term = Window.partitionBy("termcode")
@@ -198,7 +208,8 @@ def section_demand_by_term(registrations: DataFrame) -> DataFrame:
     """
     keys = [F.col("reg_term_code").alias("termcode"), F.col("reg_crn").alias("crn"),
             F.col("reg_crse_subj_code").alias("subject"), F.col("reg_crse_numb").alias("number")]
-    return _demand(registrations.distinct(), keys, with_unknown=False)
+    rows = distinct_rows(registrations, "reg_pidm", "reg_term_code", "reg_crn", *COURSE, "reg_crse_status_code")
+    return demand(student_counts(rows, keys), with_unknown=False)
 
 
 def run_section_demand_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +226,8 @@ def registration_pace(calendar: DataFrame, registrations: DataFrame) -> DataFram
     """
     starts = bounded_broadcast(calendar.select(F.col("term_code").alias("reg_term_code"), "term_start_date"))
     day = F.datediff(F.to_date("reg_activity_ts"), "term_start_date").alias("day")
-    active = registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)).distinct().join(starts, "reg_term_code")
+    active = distinct_rows(registrations.where(F.col("reg_crse_status_code").isin(*ACTIVE_STATUSES)), "reg_term_code", "reg_pidm", "reg_activity_ts")
+    active = active.join(starts, "reg_term_code")
     per = active.groupBy(F.col("reg_term_code").alias("termcode"), "reg_pidm", day).agg(F.count(F.lit(1)).alias("seats"))
     # A student counts from the first day on which they have a registration.
     first = F.min("day").over(Window.partitionBy("termcode", "reg_pidm"))

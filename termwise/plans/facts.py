@@ -7,18 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
+from ..operators.relational import distinct_rows
 from ..sources.sinks import output_root, publish_bucketed
 from ..sources.tables import Sources
 from .courses import ACTIVE_STATUSES
 
 
-def _distinct(df: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns of each distinct row. Rows are told apart by 128 bits of
-    hashes, so the other columns are not shuffled."""
-    hashes = [F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).alias(f"__h{seed}") for seed in (1, 2)]
-    return df.select(*kept, *hashes).distinct().select(*kept)
-
-
 def _by_term(df: DataFrame, pidm: str, term: str, *aggregates: Column) -> DataFrame:
     return df.groupBy(F.col(pidm).alias("pidm"), F.col(term).alias("termcode")).agg(*aggregates)
 
@@ -31,13 +25,13 @@ def student_term_facts(src: Sources, cfg: ReportConfig = DEFAULT_CONFIG) -> Data
     Term records of terms without an enrollment stay until the last step, as they
     may hold the credits that a later term starts from.
     """
-    enrolled = _by_term(_distinct(src.enrollments, "enr_pidm", "enr_term_code", "enr_program_code", "enr_hours_bill")
+    enrolled = _by_term(distinct_rows(src.enrollments, "enr_pidm", "enr_term_code", "enr_program_code", "enr_hours_bill")
                         .groupBy("enr_pidm", "enr_term_code", "enr_program_code").agg(F.sum("enr_hours_bill").alias("hours")),
                         "enr_pidm", "enr_term_code", F.count("enr_program_code").alias("programs"), F.sum("hours").cast("decimal(17,2)").alias("billed"))
     status = F.col("reg_crse_status_code")
     active = status.isin(*ACTIVE_STATUSES)
     course = ("reg_crse_subj_code", "reg_crse_numb")
-    registered = _by_term(_distinct(src.registrations, "reg_pidm", "reg_term_code", *course, "reg_crse_status_code", "reg_credit_hr")
+    registered = _by_term(distinct_rows(src.registrations, "reg_pidm", "reg_term_code", *course, "reg_crse_status_code", "reg_credit_hr")
                           .groupBy("reg_pidm", "reg_term_code", *course).agg(
                               F.sum(F.when(active, F.col("reg_credit_hr"))).alias("hours"), F.max(active).alias("taken"),
                               F.count_if(status.isin("DD", "WD")).alias("drops")),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.sinks import output_root, write_atomically
+from ..sources.sinks import checkpointed, output_root, write_atomically
 from ..sources.tables import SCHEMAS, Sources
 
 KEY = ("enr_pidm", "enr_term_code", "enr_program_code")
@@ -38,9 +38,9 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*KEY).agg(last.alias("last"), F.max((F.col("op") == "D").cast("int")).alias("any_d"))
 
 
-def join_net_changes(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Net changes of two parts of a feed, in whatever order they arrived."""
-    return first.unionByName(second).groupBy(*KEY).agg(
+def join_net_changes(parts: DataFrame) -> DataFrame:
+    """Net changes of several parts of a feed, in whatever order they arrived."""
+    return parts.groupBy(*KEY).agg(
         F.max_by("last", F.col("last.upd_id")).alias("last"), F.max("any_d").alias("any_d"))
 
 
@@ -73,5 +73,8 @@ def run_enrollment_merge_updates(spark: SparkSession, base_dir: str, out_dir: st
     merged enrollments table (readers see the old or the new table, never a
     half-applied one); returns the table as read back."""
     root = (out_dir or output_root(spark)).rstrip("/")
-    path = write_atomically(merged_enrollments(Sources(spark, base_dir)), f"{root}/enrollments_merged")
+    src = Sources(spark, base_dir)
+    # The table is split by these keys and joined with them, so they are computed once.
+    net = checkpointed(net_changes(clean_changes(src.enrollment_updates)))
+    path = write_atomically(apply_net_changes(src.enrollments, net), f"{root}/enrollments_merged")
     return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.relational import PAIR_CHUNK, bounded_broadcast, pairs_within_groups
+from ..operators.relational import PAIR_CHUNK, bounded_broadcast, pairs_within_groups, row_hashes
 from ..sources.sinks import output_root, write_atomically
 from ..sources.tables import SCHEMAS, STUDENT_KEY, TERM_KEY, Sources
 
@@ -44,11 +44,11 @@ def source_validation(src: Sources, tables: tuple[str, ...] = tuple(SCHEMAS)) ->
 
     Rules: null_key, repeated_row (rows minus distinct rows), unknown_term
     (term not in the calendar) and orphan_student (pidm not in students).
-    Each table is read once and grouped by all its columns, which tells rows
-    from distinct rows. Those groups are counted per student and term, and the
-    counts of all tables meet the calendar and the students in one join each.
+    Each table is read once, and all go through one shuffle as their keys and
+    two hashes of the row, which tell rows from distinct rows. Their counts per
+    student and term meet the calendar and the students in one join each.
     """
-    rules, keys = [], None
+    rules, rows = [], None
     for name in tables:
         df = src.table(name)
         term = TERM_KEY.get(name)
@@ -56,13 +56,11 @@ def source_validation(src: Sources, tables: tuple[str, ...] = tuple(SCHEMAS)) ->
         rules += [(name, "null_key"), (name, "repeated_row")]
         rules += [(name, "unknown_term")] * bool(term) + [(name, "orphan_student")] * bool(pidm)
         null_key = reduce(Column.__or__, [F.col(c).isNull() for c in null_key_columns(name)])
-        part = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-                .select((F.col(pidm) if pidm else F.lit(None).cast("long")).alias("__pidm"),
-                        (F.col(term) if term else F.lit(None).cast("int")).alias("__term"),
-                        null_key.alias("__null"), "__n")
-                .groupBy("__pidm", "__term", "__null").agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__distinct"))
-                .withColumn("table_name", F.lit(name)))
-        keys = part if keys is None else keys.unionByName(part)
+        part = df.select(F.lit(name).alias("table_name"), (F.col(pidm) if pidm else F.lit(None).cast("long")).alias("__pidm"),
+                         (F.col(term) if term else F.lit(None).cast("int")).alias("__term"), null_key.alias("__null"), *row_hashes(df.columns))
+        rows = part if rows is None else rows.unionByName(part)
+    keys = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+            .groupBy("table_name", "__pidm", "__term", "__null").agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__distinct")))
     terms = bounded_broadcast(src.term_calendar.select(F.col("term_code").alias("__term")).distinct()
                               .withColumn("__known_term", F.lit(True)))
     students = (src.students.select(F.col("stu_pidm").alias("__pidm")).distinct()

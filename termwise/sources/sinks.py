@@ -110,9 +110,9 @@ def _version_numbers(spark: SparkSession, table: str) -> list[int]:
     return child_numbers(spark, _parent(version_path(table, 0)), "v=")
 
 
-def current_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
-    """Folder of the table's highest version (under ``below``); None before the first."""
-    versions = [v for v in _version_numbers(spark, table) if below is None or v < below]
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the table's highest version; None before the first."""
+    versions = _version_numbers(spark, table)
     return version_path(table, versions[-1]) if versions else None
 
 

@@ -1,10 +1,10 @@
 """The enrollment change feed applied continuously to the enrollments table.
 
 The base table is never rewritten, and no batch reads it. Each micro-batch
-publishes a version of what the feed amounts to so far: per key, its last change
-and whether any delete was among them. Both can be joined in any order, so
-changes may arrive late or twice. The current table is the base with that
-version applied, when it is read.
+stores what its changes amount to: per key, the last change and whether any
+delete was among them. Such parts can be joined in any order, so changes may
+arrive late or twice. The current table is the base with all parts applied, when
+it is read.
 """
 
 from __future__ import annotations
@@ -12,16 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.merge import apply_net_changes, clean_changes, join_net_changes, net_changes
-from ..sources.sinks import current_version, version_path, write_once
-from ..sources.tables import Sources
-from .feeds import feed_path, job_folder, read_feed, run_to_end
-
-
-def merge_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> None:
-    """Publish version ``batch_id``: the version below it joined with the batch's changes."""
-    net = net_changes(clean_changes(batch))
-    before = current_version(spark, folder, below=batch_id)
-    write_once(net if before is None else join_net_changes(spark.read.parquet(before), net), version_path(folder, batch_id))
+from ..sources.tables import SCHEMAS, Sources
+from .feeds import BatchStore, feed_path, job_folder, read_feed, run_to_end
 
 
 def run_enrollment_merge_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -29,11 +21,11 @@ def run_enrollment_merge_stream(spark: SparkSession, base_dir: str, out_dir: str
     """Stream the change feed into the enrollments table; return the current table."""
     src = source or feed_path(base_dir, "enrollment_updates")
     folder = job_folder(spark, "enrollment_merge", src, out_dir)
-    versions = f"{folder}/versions"
+    schema = net_changes(clean_changes(spark.createDataFrame([], SCHEMAS["enrollment_updates"]))).schema
+    changes = BatchStore(spark, f"{folder}/changes", schema, combine=join_net_changes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, versions, batch, batch_id)
+        changes.write(net_changes(clean_changes(batch)), batch_id)
 
     run_to_end(read_feed(spark, src, "enrollment_updates", max_files), f"{folder}/_checkpoint", handle)
-    base, current = Sources(spark, base_dir).enrollments, current_version(spark, versions)
-    return apply_net_changes(base, spark.read.parquet(current)) if current else base
+    return apply_net_changes(Sources(spark, base_dir).enrollments, changes.read())

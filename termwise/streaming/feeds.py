@@ -1,24 +1,23 @@
-"""Building blocks of the streaming jobs: feed sources, an append-only
-per-batch store, and rollups refreshed for the keys a batch touched.
+"""Building blocks of the streaming jobs: feed sources and an append-only
+per-batch store for rows or for counts that add up.
 
 Exactly-once across stops and restarts rests on two facts. Structured
 Streaming replays a micro-batch with the same batch id (and the state it had
 before it) after a failure, and every write here is named after that id and
 published with one rename, so a replayed batch finds its output already there.
-A rollup's version for a batch is built from the version below that id, never
-from its own, so a stop between any two steps leaves nothing half done.
+No batch reads what earlier ones wrote: it stores what it adds, and readers put
+the parts together.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import child_numbers, current_version, output_root, path_exists, version_path, write_once
+from ..sources.sinks import child_numbers, output_root, path_exists, write_once
 from ..sources.tables import SCHEMAS
 
 
@@ -47,20 +46,23 @@ class BatchStore:
 
     Every ``compact_every`` batches, the batches since the last time are joined
     into one segment, ``_segments/upto=<id>``; :meth:`read` opens the segments and
-    the batches after the last one. Spark's own readers see neither folder. Each row is so rewritten once, however long the
-    feed runs, and a replayed batch leaves the same state.
+    the batches after the last one. Spark's own readers see neither folder. Each row
+    is so rewritten once, however long the feed runs, and a replayed batch leaves
+    the same state.
+
+    ``combine`` puts rows of several batches together, such as counts of the same
+    key; it is applied to segments and to what readers get, so it must not matter
+    in which parts and order the rows come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compact_every: int = 50):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compact_every: int = 50,
+                 combine: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.compact_every = compact_every
+        self.compact_every, self.combine = compact_every, combine
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/_batches/batch={batch_id}"
 
-    def has(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._batch_path(batch_id))
-
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_once(df.select(*self.schema.fieldNames()), self._batch_path(batch_id))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
@@ -70,7 +72,7 @@ class BatchStore:
         segment = f"{self.path}/_segments/upto={upto}"
         batches = self._loose_batches(upto - 1, upto)
         if batches and not path_exists(self.spark, segment):
-            write_once(self._open(batches), segment)
+            write_once(self.combine(self._open(batches)), segment)
 
     def _segments(self, upto: int | None) -> list[int]:
         return [c for c in child_numbers(self.spark, f"{self.path}/_segments", "upto=") if upto is None or c <= upto]
@@ -84,49 +86,10 @@ class BatchStore:
     def _open(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """Rows of all batches (up to ``upto``), or None before the first is published."""
-        paths = [f"{self.path}/_segments/upto={c}" for c in self._segments(upto)] + self._loose_batches(upto, upto)
-        return self._open(paths) if paths else None
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._open([self._batch_path(batch_id)])
-
-
-def refresh_rollup(spark: SparkSession, path: str, batch_id: int, rows: DataFrame, new_rows: DataFrame,
-                   keys: Sequence[str], keyed: Callable[[DataFrame], DataFrame],
-                   compute: Callable[[DataFrame], DataFrame], prune: tuple[str, str] | None = None) -> None:
-    """Recompute the rollup for the keys ``new_rows`` touched and publish, as
-    version ``batch_id``, the version before it with those keys replaced. ``keyed`` adds the key columns to raw rows;
-    ``compute`` turns keyed rows into rollup rows. ``prune`` = (raw column, key
-    column) restricts the stored rows read to the touched values of a coarse
-    key such as the term, as literals the Parquet reader can push down."""
-    if path_exists(spark, version_path(path, batch_id)):
-        return
-    touched = keyed(new_rows).select(*keys).distinct()
-    if touched.limit(1).count() == 0:
-        return
-    if prune is not None:
-        raw, key = prune
-        values = [r[0] for r in touched.select(key).distinct().collect()]
-        keep = F.col(raw).isin([v for v in values if v is not None])
-        if any(v is None for v in values):
-            keep = keep | F.col(raw).isNull()
-        rows = rows.where(keep)
-    t = touched.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
-
-    def matching(df: DataFrame, how: str) -> DataFrame:
-        cond = None
-        for k in keys:
-            c = df[k].eqNullSafe(t[f"__t_{k}"])
-            cond = c if cond is None else cond & c
-        return df.join(t, cond, how)
-
-    fresh = compute(matching(keyed(rows), "left_semi"))
-    before = current_version(spark, path, below=batch_id)
-    if before is not None:
-        fresh = matching(spark.read.parquet(before), "left_anti").unionByName(fresh)
-    write_once(fresh, version_path(path, batch_id))
+    def read(self) -> DataFrame:
+        """Rows of all batches, combined; no rows before the first batch."""
+        paths = [f"{self.path}/_segments/upto={c}" for c in self._segments(None)] + self._loose_batches(None, None)
+        return self.combine(self._open(paths) if paths else self.spark.createDataFrame([], self.schema))
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],

@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import course_is
-from ..plans.courses import course_demand_by_term
+from ..plans.courses import add_counts, course_keys, demand, student_counts
 from ..sources.sinks import current_version, version_path, write_once
 from ..sources.tables import SCHEMAS
-from .feeds import BatchStore, feed_path, job_folder, read_feed, refresh_rollup, run_to_end
+from .feeds import BatchStore, feed_path, job_folder, read_feed, run_to_end
 
 REG_SCHEMA = SCHEMAS["registrations"]
 LATE_SCHEMA = T.StructType(REG_SCHEMA.fields + [T.StructField("missed_watermark", T.TimestampNTZType())])
@@ -32,25 +32,23 @@ def _source(base_dir: str, source: str | None) -> str:
     return source or feed_path(base_dir, "registrations")
 
 
-def land_distinct(spark: SparkSession, src: str, folder: str, max_files: int | None = None,
-                  on_new: Callable[[int, DataFrame, DataFrame], None] | None = None) -> BatchStore:
-    """Land each distinct registration row once in ``folder/rows``; ``on_new``
-    sees each batch's number and the rows it added, and all rows stored by then.
+def store_distinct(spark: SparkSession, src: str, folder: str, max_files: int | None, store: BatchStore,
+                   reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Store each distinct registration row once, or what ``reduce`` makes of each
+    batch's new rows, and return what the store then holds.
 
     Redelivered copies are dropped by the stream's own deduplication state
     (all ten columns, NULLs equal), kept in the checkpoint with the progress;
     a replayed batch recomputes the same rows and finds its folder published.
     """
-    store = BatchStore(spark, f"{folder}/rows", REG_SCHEMA)
+    stream = read_feed(spark, src, "registrations", max_files).dropDuplicates()
+    run_to_end(stream, f"{folder}/_checkpoint", lambda batch, batch_id: store.write(reduce(batch), batch_id))
+    return store.read()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, batch_id)
-        if on_new is not None:
-            on_new(batch_id, store.read_batch(batch_id), store.read(batch_id))
 
-    stream = read_feed(spark, src, "registrations", max_files).dropDuplicates()
-    run_to_end(stream, f"{folder}/_checkpoint", handle)
-    return store
+def _totals_store(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame],
+                  combine: Callable[[DataFrame], DataFrame]) -> BatchStore:
+    return BatchStore(spark, path, reduce(spark.createDataFrame([], REG_SCHEMA)).schema, combine=combine)
 
 
 def run_registration_stream_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -58,33 +56,20 @@ def run_registration_stream_dedup(spark: SparkSession, base_dir: str, out_dir: s
     """The registration feed landed without redelivered copies."""
     src = _source(base_dir, source)
     folder = job_folder(spark, "registration_dedup", src, out_dir)
-    store = land_distinct(spark, src, folder, max_files)
-    rows = store.read()
-    return rows if rows is not None else spark.createDataFrame([], REG_SCHEMA)
-
-
-def _course_keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn("termcode", F.col("reg_term_code")).withColumn(
-        "subject", F.col("reg_crse_subj_code")).withColumn("number", F.col("reg_crse_numb"))
+    return store_distinct(spark, src, folder, max_files, BatchStore(spark, f"{folder}/rows", REG_SCHEMA))
 
 
 def run_registration_stream_course_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                           source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Per-course, per-term demand kept current as registrations arrive; each
-    batch recomputes only the courses it touched from the landed distinct rows."""
+    """Per-course, per-term demand kept current as registrations arrive: each batch
+    adds its counts per course and student, and reads no earlier registration."""
     src = _source(base_dir, source)
     folder = job_folder(spark, "registration_course_counts", src, out_dir)
-    counts = f"{folder}/counts"
 
-    def refresh(batch_id: int, new: DataFrame, rows: DataFrame) -> None:
-        refresh_rollup(spark, counts, batch_id, rows, new, ("termcode", "subject", "number"), _course_keyed,
-                       lambda keyed: course_demand_by_term(keyed.select(*REG_SCHEMA.fieldNames())),
-                       prune=("reg_term_code", "termcode"))
+    def counts(rows: DataFrame) -> DataFrame:
+        return student_counts(rows, course_keys())
 
-    land_distinct(spark, src, folder, max_files, refresh)
-    if current := current_version(spark, counts):
-        return spark.read.parquet(current)
-    return course_demand_by_term(spark.createDataFrame([], REG_SCHEMA))
+    return demand(store_distinct(spark, src, folder, max_files, _totals_store(spark, f"{folder}/counts", counts, add_counts), counts))
 
 
 def _ntz(value: _dt.datetime | None):
@@ -94,48 +79,25 @@ def _ntz(value: _dt.datetime | None):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _within_days_of(rows: DataFrame, new: DataFrame, ts: str) -> DataFrame:
-    """Stored rows whose ``ts`` falls on a day spanned by the new rows (one
-    min/max aggregate; the range is pushed down to the Parquet reader)."""
-    lo, hi = new.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts))).first()
-    if lo is None:
-        return rows.where(F.col(ts).isNull())
-    start = _dt.datetime.combine(lo, _dt.time())
-    end = _dt.datetime.combine(hi + _dt.timedelta(days=1), _dt.time())
-    in_range = (F.col(ts) >= _ntz(start)) & (F.col(ts) < _ntz(end))
-    return rows.where(in_range | F.col(ts).isNull())
-
-
-def _load_day_keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn("load_date", F.to_date("reg_loaded_ts"))
-
-
-def lateness_by_load_day(keyed: DataFrame, late_after_days: int = 7) -> DataFrame:
+def lateness_by_load_day(rows: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Rows, rows later than the threshold, and the largest lag in days per load day."""
     # Wall-clock difference of two zone-less timestamps, independent of the session time zone.
     lag_days = F.expr("timestampdiff(MICROSECOND, reg_activity_ts, reg_loaded_ts)").cast("double") / 86400e6
-    return keyed.groupBy("load_date").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.sum((lag_days > late_after_days).cast("long")).cast("long").alias("late_rows"),
-        F.max(lag_days).alias("max_lag_days"))
+    return rows.groupBy(F.to_date("reg_loaded_ts").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(lag_days > late_after_days).alias("late_rows"), F.max(lag_days).alias("max_lag_days"))
 
 
 def run_registration_lateness_monitor(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                       source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """How late registration events reach the extract, per load day, from the
-    distinct landed rows."""
+    """How late registration events reach the extract, per load day, over distinct rows."""
     src = _source(base_dir, source)
     folder = job_folder(spark, "registration_lateness", src, out_dir)
-    monitor = f"{folder}/monitor"
 
-    def refresh(batch_id: int, new: DataFrame, rows: DataFrame) -> None:
-        refresh_rollup(spark, monitor, batch_id, _within_days_of(rows, new, "reg_loaded_ts"), new, ("load_date",),
-                       _load_day_keyed, lateness_by_load_day)
+    def add(days: DataFrame) -> DataFrame:
+        return days.groupBy("load_date").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"), F.max("max_lag_days").alias("max_lag_days"))
 
-    land_distinct(spark, src, folder, max_files, refresh)
-    if current := current_version(spark, monitor):
-        return spark.read.parquet(current)
-    return lateness_by_load_day(_load_day_keyed(spark.createDataFrame([], REG_SCHEMA)))
+    store = _totals_store(spark, f"{folder}/monitor", lateness_by_load_day, add)
+    return store_distinct(spark, src, folder, max_files, store, lateness_by_load_day)
 
 
 def run_course_flag_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -163,12 +125,13 @@ def run_course_flag_stream(spark: SparkSession, base_dir: str, out_dir: str | No
     return spark.read.parquet(current) if current else spark.createDataFrame([], schema)
 
 
-def _activity_day_keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn("activity_date", F.to_date("reg_activity_ts"))
+def _daily_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.to_date("reg_activity_ts").alias("activity_date")).agg(
+        F.count(F.lit(1)).alias("registrations"), F.max("reg_loaded_ts").alias("loaded"))
 
 
-def _daily_counts(keyed: DataFrame) -> DataFrame:
-    return keyed.groupBy("activity_date").agg(F.count(F.lit(1)).cast("long").alias("registrations"))
+def _add_daily_counts(days: DataFrame) -> DataFrame:
+    return days.groupBy("activity_date").agg(F.sum("registrations").alias("registrations"), F.max("loaded").alias("loaded"))
 
 
 def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -185,9 +148,8 @@ def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: s
     """
     src = _source(base_dir, source)
     folder = job_folder(spark, "late_registration_windows", src, out_dir)
-    on_time = BatchStore(spark, f"{folder}/on_time", REG_SCHEMA)
+    on_time = _totals_store(spark, f"{folder}/daily", _daily_counts, _add_daily_counts)
     late = BatchStore(spark, f"{folder}/late", LATE_SCHEMA)
-    counts = f"{folder}/daily"
 
     def day_end(column: str):
         return F.date_add(F.to_date(column), 1).cast("timestamp_ntz")
@@ -197,26 +159,18 @@ def run_late_registration_windows(spark: SparkSession, base_dir: str, out_dir: s
         tagged = (batch.withColumn("missed_watermark", watermark)
                   .withColumn("__late", F.coalesce(day_end("reg_activity_ts") <= F.col("missed_watermark"), F.lit(False))))
         late.write(tagged.where("__late"), batch_id)
-        on_time.write(tagged.where(~F.col("__late")), batch_id)
-        new = on_time.read_batch(batch_id)
-        refresh_rollup(spark, counts, batch_id, _within_days_of(on_time.read(batch_id), new, "reg_activity_ts"), new,
-                       ("activity_date",), _activity_day_keyed, _daily_counts)
+        on_time.write(_daily_counts(tagged.where(~F.col("__late"))), batch_id)
 
     run_to_end(read_feed(spark, src, "registrations", max_files), f"{folder}/_checkpoint", handle)
-    current = current_version(spark, counts)
-    if current is None:
-        schema = T.StructType([T.StructField("activity_date", T.DateType()),
-                               T.StructField("registrations", T.LongType()),
-                               T.StructField("closed", T.BooleanType())])
-        return spark.createDataFrame([], schema)
-    latest = max(filter(None, (s.read().agg(F.max("reg_loaded_ts")).first()[0] for s in (on_time, late))), default=None)
-    watermark = None if latest is None else latest - _dt.timedelta(days=delay_days)
+    counts = on_time.read()
+    loaded = counts.agg(F.max("loaded")).union(late.read().agg(F.max("reg_loaded_ts"))).agg(F.max("max(loaded)")).first()[0]
+    watermark = None if loaded is None else loaded - _dt.timedelta(days=delay_days)
     closed = F.coalesce(day_end("activity_date") <= _ntz(watermark), F.lit(False))
-    return spark.read.parquet(current).withColumn("closed", closed)
+    return counts.select("activity_date", "registrations", closed.alias("closed"))
 
 
 def set_aside_registrations(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            source: str | None = None) -> DataFrame | None:
+                            source: str | None = None) -> DataFrame:
     """Rows the daily windows set aside as too late, with the watermark they missed."""
     src = _source(base_dir, source)
     folder = job_folder(spark, "late_registration_windows", src, out_dir)

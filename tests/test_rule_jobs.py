@@ -2,7 +2,6 @@
 
 import itertools
 import os
-import tempfile
 from collections import Counter
 
 import pytest

@@ -67,7 +67,7 @@ def test_course_counts_equal_batch(spark, feed):
 
 def test_lateness_monitor_equals_batch(spark, feed):
     result = _run_in_stages(rs.run_registration_lateness_monitor, spark, feed)
-    batch = rs.lateness_by_load_day(feed[1].distinct().withColumn("load_date", F.to_date("reg_loaded_ts")))
+    batch = rs.lateness_by_load_day(feed[1].distinct())
     assert rows(result.collect()) == rows(batch.collect())
 
 
@@ -90,7 +90,7 @@ def test_late_windows_account_for_every_row(spark, feed):
     _release(parts, watched, files[3:])
     daily = rs.run_late_registration_windows(spark, base, out, source=watched, max_files=1)
     late = rs.set_aside_registrations(spark, base, out, source=watched)
-    n_late = late.count() if late is not None else 0
+    n_late = late.count()
     counted = daily.agg(F.sum("registrations")).first()[0]
     assert counted + n_late == table.count()
     assert n_late > 0
@@ -133,6 +133,18 @@ def test_store_compaction_keeps_every_row_once(spark, tmp_path):
     assert segments == {2: 3, 4: 2, 6: 2}
 
 
+def test_segments_hold_added_counts(spark, tmp_path):
+    from termwise.streaming.feeds import BatchStore
+    # Made-up counts: every batch adds one to the same key.
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    store = BatchStore(spark, str(tmp_path / "store"), schema, compact_every=3, combine=lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    assert store.read().count() == 0
+    for b in range(8):
+        store.write(spark.createDataFrame([(1, 1)], schema), b)
+    assert [tuple(r) for r in store.read().collect()] == [(1, 8)]
+    assert spark.read.parquet(str(tmp_path / "store" / "_segments" / "upto=6")).count() == 1
+
+
 class Stopped(Exception):
     pass
 
