@@ -9,6 +9,7 @@ ordinary words joined to a secret do not hide it. Everything is a Spark SQL expr
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +58,10 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _pairs(word: Column) -> Column:
-    """A number for each two neighbouring characters."""
-    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.ascii(F.substr(word, i, F.lit(1))) * _ASCII + F.ascii(F.substr(word, i + 1, F.lit(1))))
+    """A number for each two neighbouring characters. The word is split once, as
+    looking up each character from the start would take long in long words."""
+    codes = F.transform(F.slice(F.split(word, ""), F.lit(1), F.length(word)), F.ascii)
+    return let(codes, lambda c: F.transform(F.slice(c, F.lit(2), F.size(c)), lambda second, i: F.get(c, i) * _ASCII + second))
 
 
 def train_markov(samples: DataFrame) -> list[float]:
@@ -114,6 +117,21 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.explode(both).alias("sample")).select("sample.*")
 
 
+def _overlaps(spans: Column, match: Column) -> Column:
+    """Whether one of the spans, which are sorted and apart from each other, shares a character with the match.
+
+    Only the first span that ends after the match's start can; halving finds it among any number of spans."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1)).cast("int"))
+
+    def halve(x: Column, _: Column) -> Column:
+        middle = F.floor((x.low + x.high) / 2).cast("int")
+        ends_after = F.get(spans, middle).end > match.start
+        return F.when(x.low >= x.high, x).when(ends_after, F.struct(x.low.alias("low"), middle.alias("high"))).otherwise(F.struct((middle + 1).alias("low"), x.high.alias("high")))
+
+    first = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve, lambda x: x.low)
+    return F.coalesce(F.get(spans, first).start < match.end, F.lit(False))
+
+
 def find_secrets(text: Column, ratios: list[float], min_ratio: float = MIN_RATIO) -> Column:
     """Array of (start, kind number, end, kind), in that order, for each secret in a text.
 
@@ -131,9 +149,10 @@ def find_secrets(text: Column, ratios: list[float], min_ratio: float = MIN_RATIO
         return F.transform(found, lambda m: span(m, number, kind))
 
     odd = F.filter(_matches(text, _CANDIDATE), lambda m: _score(m.body, table) >= min_ratio)
-    base = F.concat(*[spans(k, kind) for k, kind in enumerate(PATTERNS)])
-    return let(F.struct(base.alias("base"), odd.alias("odd")), lambda x: F.array_sort(F.concat(x.base, F.transform(
-        F.filter(x.odd, lambda m: ~F.exists(x.base, lambda b: (b.start < m.end) & (m.start < b.end))), lambda m: span(m, len(PATTERNS), RANDOM)))))
+    parts = F.struct(*[spans(k, kind).alias(kind) for k, kind in enumerate(PATTERNS)], odd.alias("odd"))
+    touches = lambda x, m: reduce(Column.__or__, [_overlaps(x[kind], m) for kind in PATTERNS])
+    return let(parts, lambda x: F.array_sort(F.concat(*[x[kind] for kind in PATTERNS], F.transform(
+        F.filter(x.odd, lambda m: ~touches(x, m)), lambda m: span(m, len(PATTERNS), RANDOM)))))
 
 
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
