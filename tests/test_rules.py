@@ -106,7 +106,7 @@ def test_quarantine_regenerates_copies_in_chunks(spark):
     df = spark.createDataFrame(made_up, "a int, b string")
     clean, bad = quality._quarantine(df, F.lit(None).cast("string"), ["a", "b"])
     assert sorted(tuple(r) for r in clean.collect()) == sorted([(1, "x"), (2, "y"), (3, None)], key=repr)
-    copies = quality._regenerate_copies(df.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "n", chunk=3)
+    copies = quality.copies_of(df.groupBy("a", "b").agg((F.count(F.lit(1)) - 1).alias("n")), "n", chunk=3)
     assert sorted(tuple(r)[:2] for r in copies.collect()) == [(1, "x")] * 9 + [(2, "y")]
 
 
