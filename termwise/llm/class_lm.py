@@ -16,12 +16,12 @@ to store them as numbers, from which everything else is computed.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,27 +35,29 @@ END = b"\n"
 FREQUENT, FIRST, CLASSES, ROUNDS = 150_000, 500, 32, 6
 #: The last kind is that of words without a class.
 KINDS = CLASSES + 1
-_LONGEST, _KEPT, _BLOCK = 100, 400_000, 512
+_LONGEST, _BLOCK = 100, 512
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of several texts in a row, with an end after each text, and where each text stops."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = parts.flatten().cast(pa.binary())
+    # Blanks around a text leave empty words.
+    full = np.flatnonzero(pc.binary_length(words))
+    stops = np.searchsorted(full, np.cumsum(pc.list_value_length(parts)))
+    order = np.insert(full, stops, len(words))
+    return pa.concat_arrays([words, pa.array([END])]).take(pa.array(order)), stops + np.arange(1, len(stops) + 1)
 
 
 def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word`` and its count ``n`` over all texts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.iloc[:, 0]:
-                seen.update(tokens(text))
-                if len(seen) > _KEPT:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+            found = pc.value_counts(tokens(batch.column(0))[0])
+            yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
 
-    return docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(counts: DataFrame, room: int | None) -> list[tuple[bytes, int]]:
@@ -76,17 +78,18 @@ def frequent_words(counts: DataFrame, room: int | None) -> list[tuple[bytes, int
     return sorted(((bytes(r.word), r.n) for r in found), key=lambda w: (-w[1], w[0]))
 
 
-def _numbering(numbers: Broadcast, size: int) -> Callable[[Column], Column]:
-    """A text's tokens as 32-bit numbers, and the tokens without one, which have the number ``size``."""
+def _numbering(numbered: Broadcast) -> Callable[[Column], Column]:
+    """A text's tokens as 32-bit numbers, their places among the ``numbered`` words, and the tokens without one, which all have the next number."""
 
-    @F.pandas_udf("ids binary, others array<binary>")
-    def number(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in texts:
-            words = tokens(text)
-            ids = np.fromiter(map(numbers.value.get, words, repeat(size)), np.int32, len(words))
-            out.append((ids.tobytes(), [words[k] for k in np.flatnonzero(ids == size)]))
-        return pd.DataFrame(out, columns=["ids", "others"])
+    @F.arrow_udf("ids binary, others array<binary>")
+    def number(texts: pa.Array) -> pa.Array:
+        words, stops = tokens(texts)
+        ids = pc.fill_null(pc.index_in(words, value_set=numbered.value), len(numbered.value)).to_numpy()
+        other = ids == len(numbered.value)
+        stops = np.append(0, stops)
+        places = pa.py_buffer((stops * 4).astype(np.int32))
+        others = pa.ListArray.from_arrays(np.append(0, np.cumsum(other))[stops].astype(np.int32), words.filter(pa.array(other)))
+        return pa.StructArray.from_arrays([pa.Array.from_buffers(pa.binary(), len(texts), [None, places, pa.py_buffer(ids)]), others], ["ids", "others"])
 
     return number
 
@@ -270,7 +273,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     all_n, all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = frequent_words(counts, clustered_words)
     seen = np.array([n for _, n in top], float)
-    number = _numbering(context.broadcast({word: k for k, (word, _) in enumerate(top)}), len(top))
+    number = _numbering(context.broadcast(pa.array([word for word, _ in top], pa.binary())))
     numbered = checkpointed(rows.select("id", "held_out", number("text").alias("t")).select("id", "held_out", "t.*", F.monotonically_increasing_id().alias("row")))
     training = numbered.where(~F.col("held_out"))
 

@@ -37,9 +37,9 @@ def test_words_without_frequent_neighbours_get_a_class(spark):
     # Texts of two kinds; x words stand between m words only, and those are not among the most frequent ones.
     rng = random.Random(3)
     texts = [" ".join(f"{kind}{part}{rng.randrange(250 if part == 'f' else 200)}" for part in "ffffmxm" * 30 + "f") for _ in range(100) for kind in "ab"]
-    counts = Counter(w for t in texts for w in class_lm.tokens(t))
+    counts = Counter(w for t in texts for w in plain_tokens(t))
     number = {w: k for k, (w, _) in enumerate(counts.most_common())}
-    rows = [(bytearray(np.array([number[w] for w in class_lm.tokens(t)], np.int32).tobytes()),) for t in texts]
+    rows = [(bytearray(np.array([number[w] for w in plain_tokens(t)], np.int32).tobytes()),) for t in texts]
     classes = class_lm.cluster_words(spark.createDataFrame(rows, "ids binary").repartition(3), len(number))
     found = Counter(int(classes[k]) for w, k in number.items() if w[1:2] == b"x")
     assert sum(n for _, n in found.most_common(2)) > 0.9 * found.total()
