@@ -225,19 +225,28 @@ def place_other_words(texts: DataFrame, classes: Broadcast, pairs: np.ndarray) -
         ends = np.cumsum(texts.map(len).to_numpy() // 4)
         return pd.Series([codes[a:b][other[a:b]] for a, b in zip([0, *ends], ends)])
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def best(word: np.ndarray, code: np.ndarray, times: np.ndarray, size: int) -> np.ndarray:
+        counts = np.zeros((size, 2 * KINDS))
+        np.add.at(counts, (word, code // KINDS), times)
+        np.add.at(counts, (word, KINDS + code % KINDS), times)
+        return _best_classes(counts, np.full(size, CLASSES), pairs.value)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most words stand in one place only, so their class follows from the two neighbours there.
+        every = np.arange(KINDS * KINDS)
+        once = best(every, every, np.ones(len(every)), len(every))
         for batch in batches:
-            row, code = np.repeat(np.arange(len(batch)), batch["codes"].map(len)), np.concatenate([*batch["codes"], []]).astype(np.int64)
-            n, counts = np.concatenate([*batch["times"], []]), np.zeros((len(batch), 2 * KINDS))
-            np.add.at(counts, (row, code // KINDS), n)
-            np.add.at(counts, (row, KINDS + code % KINDS), n)
-            best = _best_classes(counts, np.full(len(batch), CLASSES), pairs.value)
-            yield pd.DataFrame({"word": batch["word"], "n": batch["n"], "class": best})
+            word, n, codes, times = batch.columns
+            sizes, codes, times = pc.list_value_length(codes).to_numpy(), codes.flatten().to_numpy(), times.flatten().to_numpy()
+            found, often = once[codes[np.cumsum(sizes) - sizes]], n.to_numpy() > 1
+            part = np.repeat(often, sizes)
+            found[often] = best(np.repeat(np.arange(often.sum()), sizes[often]), codes[part], times[part], often.sum())
+            yield pa.RecordBatch.from_arrays([word, n, pa.array(found, pa.int32())], ["word", "n", "class"])
 
     found = texts.select(F.explode(F.arrays_zip(F.col("others").alias("word"), around("ids").alias("code"))).alias("x")).select("x.*")
     return (found.groupBy("word", "code").agg(F.count("*").alias("times"))
             .groupBy("word").agg(F.sum("times").alias("n"), F.collect_list("code").alias("codes"), F.collect_list("times").alias("times"))
-            .mapInPandas(place, "word binary, n long, class int"))
+            .mapInArrow(place, "word binary, n long, class int"))
 
 
 def _steps(pairs: np.ndarray) -> np.ndarray:
