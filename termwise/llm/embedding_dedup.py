@@ -3,9 +3,14 @@
 Unit vectors with a cosine of at least c are at most 2 - 2c apart, squared. If a
 rotated vector is split into blocks, at least one block of such a pair keeps to
 its proportional part of that distance. So each block is joined by range on its
-own, through a grid over its first coordinates: a vector lies in one cell and
-visits the others that are within reach. What meets in a cell and keeps to the
-block's part is checked exactly, on the whole vectors.
+own, through a grid over its coordinates: a vector lives in one cell and visits
+those that the block's part of the distance reaches. What meets in a cell and
+keeps to that part is checked exactly, on the whole vectors.
+
+The more vectors a label has, the finer its grid: cells are halved until they
+hold about as many vectors as one task compares at once. The rotation and the
+places of the cuts are fitted on a bounded sample. They decide how evenly the
+cells are filled, never which links are found.
 
 Equal vectors are one row with a weight. A crowded cell is cut into tiles that
 separate tasks compare; a tile returns counts and a link to one member of each
@@ -14,31 +19,31 @@ group it finds, never its pairs.
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm.shared import read_table
 from termwise.operators.components import connected_components
+from termwise.operators.relational import bounded_broadcast
 from termwise.sources.sinks import checkpointed
 
-#: Blocks, coordinates of a block that the grid uses, its cells' width, and members of a tile's side.
-_BLOCKS, _GRID, _WIDTH, _TILE = 8, 3, 0.25, 2000
+#: Blocks of a vector, members of a tile's side, and vectors in the sample.
+_BLOCKS, _TILE, _SAMPLE = 8, 2000, 4096
+#: How often one coordinate can be halved.
+_HALVINGS = 6
 _SLACK = 1e-9
 
 
-def _rotated(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors turned by a fixed random rotation, so that no block holds most of the distance."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    turn, _ = np.linalg.qr(np.random.default_rng(11).standard_normal((vectors.shape[1],) * 2))
-    return unit @ turn
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _edges(size: int) -> list[int]:
-    return [size * k // min(_BLOCKS, size) for k in range(min(_BLOCKS, size) + 1)]
+    blocks = min(_BLOCKS, size)
+    return [0, *np.cumsum([len(range(k, size, blocks)) for k in range(blocks)]).tolist()]
 
 
 def _budget(least: float, blocks: int) -> float:
@@ -46,33 +51,70 @@ def _budget(least: float, blocks: int) -> float:
     return (2 - 2 * least) / blocks + _SLACK
 
 
-def _cells(vectors: pd.Series, least: float) -> list[list[dict]]:
-    """For each vector and block, its own cell (home) and those within reach."""
-    sizes = vectors.map(len).to_numpy()
-    out: list[list[dict]] = [[] for _ in sizes]
-    for size in np.unique(sizes):
-        places = np.flatnonzero(sizes == size)
-        turned, edges = _rotated(np.stack(vectors.iloc[places]).astype(float)), _edges(size)
+def _fit(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A rotation to the sample's main axes, and the quantiles of each turned coordinate.
+
+    The axes are dealt to the blocks in turn, so that no block holds most of the distance."""
+    unit, blocks = _unit(sample), min(_BLOCKS, sample.shape[1])
+    axes = np.linalg.eigh(np.atleast_2d(np.cov(unit.T, bias=True)))[1][:, ::-1]
+    turn = np.hstack([axes[:, k::blocks] for k in range(blocks)])
+    return turn, np.quantile(unit @ turn, np.arange(1, 1 << _HALVINGS) / (1 << _HALVINGS), axis=0)
+
+
+def _turn(model: dict, size: int) -> np.ndarray:
+    """The rotation for vectors of a length; those that the sample lacks stay as they are."""
+    return model[size][0] if size in model else np.eye(size)
+
+
+def _cuts(quantiles: np.ndarray, halvings: int) -> list[np.ndarray]:
+    """Where to cut each coordinate of a block, the widest first, to halve its cells so many times."""
+    width, taken = quantiles[-1] - quantiles[0], np.zeros(quantiles.shape[1], int)
+    for _ in range(min(halvings, _HALVINGS * len(taken))):
+        taken[np.argmax(np.where(taken < _HALVINGS, width / 2.0 ** taken, -1))] += 1
+    return [places[(1 << _HALVINGS - n) - 1:: 1 << _HALVINGS - n] for places, n in zip(quantiles.T, taken)]
+
+
+def _reached(part: np.ndarray, cuts: list[np.ndarray], limit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``part`` with each cell at most ``limit`` away, squared, and whether they live there."""
+    rows, cell, spent, own = np.arange(len(part)), np.zeros(len(part), np.int64), np.zeros(len(part)), np.zeros(len(part), np.int64)
+    for x, places in zip(part.T, cuts):
+        if len(places):
+            away = np.maximum(0, np.maximum(np.append(-np.inf, places) - x[:, None], x[:, None] - np.append(places, np.inf))) ** 2
+            total = spent[:, None] + away[rows]
+            at, side = np.nonzero(total <= limit)
+            rows, cell, spent = rows[at], cell[at] * (len(places) + 1) + side, total[at, side]
+            own = own * (len(places) + 1) + np.searchsorted(places, x, "right")
+    return rows, cell, cell == own[rows]
+
+
+def _cells(vectors: pd.Series, halvings: pd.Series, least: float, model: dict) -> pd.Series:
+    """For each vector, the cells that it reaches in all blocks, as (cell * blocks + block) * 2, plus 1 where it lives."""
+    out = np.empty(len(vectors), object)
+    kinds = pd.DataFrame({"size": vectors.map(len).to_numpy(), "halvings": halvings.to_numpy()})
+    for (size, times), places in kinds.groupby(["size", "halvings"]).indices.items():
+        turned, edges = _unit(np.stack(vectors.iloc[places]).astype(float)) @ _turn(model, size), _edges(size)
+        # What keeps to the block's part in a tile must have met in a cell, whatever was rounded.
+        limit, rows, codes = _budget(least, len(edges) - 1) + _SLACK, [], []
         for block, (start, end) in enumerate(zip(edges, edges[1:])):
-            part = turned[:, start: min(end, start + _GRID)]
-            # What keeps to the block's part in a tile must have met in a cell, whatever was rounded.
-            limit = np.sqrt(_budget(least, len(edges) - 1)) + _SLACK
-            home, low, high = (np.floor((part + d) / _WIDTH).astype(int) for d in (0, -limit, limit))
-            for row, own, a, b in zip(places, home.tolist(), low.tolist(), high.tolist()):
-                for cell in product(*(range(x, y + 1) for x, y in zip(a, b))):
-                    out[row].append({"cell": f"{size}:{block}:{','.join(map(str, cell))}", "home": list(cell) == own})
-    return out
+            cuts = _cuts(model[size][1][:, start:end], times) if size in model else []
+            row, cell, home = _reached(turned[:, start:end], cuts, limit)
+            rows.append(row)
+            codes.append((cell * _BLOCKS + block) * 2 + home)
+        row, code = np.concatenate(rows), np.concatenate(codes)
+        for place, found in zip(places, np.split(code[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row))[:-1])):
+            out[place] = found
+    return pd.Series(out)
 
 
-def _compare(least: float):
+def _compare(least: float, model: Broadcast):
     def tile(rows: pd.DataFrame) -> pd.DataFrame:
         """Links between the visitors and the residents of one tile. A pair counts
         in the first block that it keeps to, where its later vector lives."""
-        block = int(rows["cell"].iloc[0].split(":")[1])
+        block = int(rows["cell"].iloc[0]) % _BLOCKS
         vectors = np.stack(rows["vector"]).astype(float)
         nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
         home, guest = (np.flatnonzero(rows[side]) for side in ("as_home", "as_guest"))
-        turned, edges = _rotated(vectors), _edges(vectors.shape[1])
+        turned, edges = _unit(vectors) @ _turn(model.value, vectors.shape[1]), _edges(vectors.shape[1])
         limit, norms = _budget(least, len(edges) - 1), np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
         def near(k: int) -> np.ndarray:
@@ -121,21 +163,29 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     distinct = checkpointed(rows.where("key is not null").groupBy("key").agg(F.count("*").alias("weight"), F.min("id").alias("least"))
                             .withColumn("node", F.monotonically_increasing_id()))
 
-    @F.pandas_udf("array<struct<cell:string,home:boolean>>")
-    def cells(batch: pd.Series) -> pd.Series:
-        return pd.Series(_cells(batch, least))
-
-    members = (distinct.select("node", "weight", "key.label", F.col("key.vector").alias("vector"), F.explode(cells("key.vector")).alias("at"))
-               .select("node", "weight", "label", "vector", "at.*"))
-    crowd = members.groupBy("label", "cell").agg(F.ceil(F.count("*") / _TILE).cast("int").alias("sides"), F.sum(F.col("home").cast("int")).alias("homes")).where("homes > 0")
-    dealt = members.join(crowd, ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("node"), "sides").cast("int"))
-    # Tile (h, g) compares the residents of part h with the visitors of part g.
-    spread = F.sequence(F.lit(0), F.col("sides") - 1)
-    tiles = F.array_distinct(F.concat(F.when(F.col("home"), F.transform(spread, lambda g: F.struct(F.col("own").alias("h"), g.alias("g")))).otherwise(F.array()),
-                                      F.transform(spread, lambda h: F.struct(h.alias("h"), F.col("own").alias("g")))))
-    found = checkpointed(dealt.withColumn("tile", F.explode(tiles))
-                         .withColumn("as_home", F.col("home") & (F.col("tile.h") == F.col("own"))).withColumn("as_guest", F.col("tile.g") == F.col("own"))
-                         .groupBy("label", "cell", "tile").applyInPandas(_compare(least), "node long, hub long, links long")
+    size = F.size("key.vector").alias("size")
+    sample = distinct.orderBy(F.xxhash64("node")).limit(_SAMPLE).select("key.vector", size).toPandas()
+    model = vectors.sparkSession.sparkContext.broadcast({n: _fit(np.stack(some).astype(float)) for n, some in sample.groupby("size")["vector"]})
+
+    @F.pandas_udf("array<long>")
+    def cells(batch: pd.Series, halvings: pd.Series) -> pd.Series:
+        return _cells(batch, halvings, least, model.value)
+
+    large = (distinct.groupBy("key.label", size).agg(F.count("*").alias("n")).where(F.col("n") > _TILE)
+             .select("label", "size", F.ceil(F.log2(F.col("n") / _TILE)).cast("int").alias("halvings")))
+    members = (distinct.select("node", "weight", "key.label", "key.vector", size).join(bounded_broadcast(large), ["label", "size"], "left")
+               .withColumn("at", F.explode(cells("vector", F.coalesce("halvings", F.lit(0)))))
+               .select("node", "weight", "label", "size", "vector", F.shiftright("at", 1).alias("cell"), (F.col("at") % 2 == 1).alias("home")))
+    place = ["label", "size", "cell"]
+    crowd = (members.groupBy(*place).agg(F.ceil(F.count_if("home") / _TILE).cast("int").alias("homes"), F.ceil(F.count("*") / _TILE).cast("int").alias("guests"))
+             .where("homes > 0"))
+    dealt = members.join(crowd, place).withColumns({"h": F.pmod(F.xxhash64("node"), "homes").cast("int"), "g": F.pmod(F.xxhash64("node"), "guests").cast("int")})
+    # Tile (h, g) compares the residents of part h with the visitors of part g, residents included.
+    visits = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda h: F.struct(h.alias("h"), F.col("g").alias("g")))
+    stays = F.transform(F.sequence(F.lit(0), F.col("guests") - 1), lambda g: F.struct(F.col("h").alias("h"), g.alias("g")))
+    found = checkpointed(dealt.withColumn("tile", F.explode(F.when(F.col("home"), F.array_union(visits, stays)).otherwise(visits)))
+                         .withColumn("as_home", F.col("home") & (F.col("tile.h") == F.col("h"))).withColumn("as_guest", F.col("tile.g") == F.col("g"))
+                         .groupBy(*place, "tile").applyInPandas(_compare(least, model), "node long, hub long, links long")
                          .groupBy("node", "hub").agg(F.sum("links").alias("links")))
     parts = connected_components(found.select("node", "hub"))
     linked = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(parts, "node", "left").select(
