@@ -34,5 +34,15 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == expected(rows)
 
 
+def test_lengths_that_the_sample_lacks(spark, monkeypatch):
+    monkeypatch.setattr("termwise.llm.embedding_dedup._TILE", 20)
+    monkeypatch.setattr("termwise.llm.embedding_dedup._SAMPLE", 1)
+    rng = np.random.default_rng(2)
+    rows = [(i, (rng.standard_normal(3) + [4, 0, 0]).tolist(), 1) for i in range(60)] + [(100 + i, [x], 1) for i, x in enumerate([1.0, 2.0, -1.0, -3.0, 5.0])]
+    rows += [(200 + i, rng.standard_normal(9).tolist(), 1) for i in range(40)]
+    found = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(tuple(r) for r in found.collect()) == expected(rows)
+
+
 def test_empty_table(spark):
     assert embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
