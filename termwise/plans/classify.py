@@ -140,12 +140,13 @@ def graduation_tests(cfg: ReportConfig, partnership: str = "partnership") -> lis
             part == cfg.cohort_partnership, part.isin(list(cfg.transfer_partnerships))]
 
 
-def graduation_outcome(cfg: ReportConfig, pidm: str = "pidm", partnership: str = "partnership") -> Column:
+def graduation_outcome(cfg: ReportConfig, pidm: str = "pidm", partnership: str = "partnership",
+                       describe_several: bool = False) -> Column:
     """Graduation outlook; a lookup that found several values fails only when its
-    arm is taken."""
-    grad = single_value("grad_n", "grad_desc", "degree term", pidm)
-    app = single_value("app_n", "app_desc", "open application", pidm)
-    near = single_value("near_n", "near_desc", "near completion", pidm)
+    arm is taken, or is described there with ``describe_several``."""
+    grad = single_value("grad_n", "grad_desc", "degree term", pidm, describe_several)
+    app = single_value("app_n", "app_desc", "open application", pidm, describe_several)
+    near = single_value("near_n", "near_desc", "near completion", pidm, describe_several)
     return first_match(graduation_tests(cfg, partnership), [
         concat_skip_null(grad, F.lit(" Graduate")), concat_skip_null(app, F.lit(" Degree Applicant")),
         concat_skip_null(near, F.lit(" Estimated")), F.lit("N/A"), concat_skip_null("term_no_summer", F.lit(" Estimated")),
@@ -163,7 +164,9 @@ def several_values(cfg: ReportConfig, partnership: str = "partnership") -> Colum
     return F.coalesce(taken, F.when(F.col(partnership).isin(list(cfg.transfer_partnerships)), where("ms_n", "transfer milestone")))
 
 
-def transfer_label(cfg: ReportConfig, pidm: str = "pidm", partnership: str = "partnership") -> Column:
-    """Milestone shown for transfer partnerships only; fails when several labels exist."""
+def transfer_label(cfg: ReportConfig, pidm: str = "pidm", partnership: str = "partnership",
+                   describe_several: bool = False) -> Column:
+    """Milestone shown for transfer partnerships only; fails when several labels exist,
+    or describes them with ``describe_several``."""
     return F.when(F.col(partnership).isin(list(cfg.transfer_partnerships)),
-                  single_value("ms_n", "ms_label", "transfer milestone", pidm))
+                  single_value("ms_n", "ms_label", "transfer milestone", pidm, describe_several))

@@ -166,8 +166,9 @@ def roster_inputs(run: ReportRun) -> DataFrame:
     return with_membership(rows, cl.course_registrants(src.registrations, cur, cfg), [("pidm", "pidm")], "__car")
 
 
-def roster_rows(rows: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """The roster's 26 columns from its inputs, distinct over all of them."""
+def roster_rows(rows: DataFrame, cfg: ReportConfig, describe_several: bool = False) -> DataFrame:
+    """The roster's 26 columns from its inputs, distinct over all of them. A lookup that
+    found several values fails the job, or is described in its column with ``describe_several``."""
     credits, band = cl.credit_columns("deg_level", "credits", cfg)
     out = rows.select(
         "pidm", "id", "first", "last", "name", "email", "deg_level", "college", "program", "prog_desc",
@@ -178,10 +179,10 @@ def roster_rows(rows: DataFrame, cfg: ReportConfig) -> DataFrame:
         band.alias("credit_band"),
         F.col("gpa").cast("decimal(9,2)").alias("gpa"),
         term_label("termcode").alias("recent_enrolled"),
-        cl.graduation_outcome(cfg).alias("graduation"),
+        cl.graduation_outcome(cfg, describe_several=describe_several).alias("graduation"),
         "campus",
         cl.school_year("deg_level", "partnership", "cohort_year", "credits", cfg).alias("school_year"),
-        cl.transfer_label(cfg).alias("transfer_ms"),
+        cl.transfer_label(cfg, describe_several=describe_several).alias("transfer_ms"),
         cl.career_advisor("deg_level", "partnership", "campus", "program", cfg).alias("career_advisor"),
         F.when(F.col("__car"), F.lit("Yes")).otherwise(F.lit("No")).alias("car_218"),
         "stu_city", "zipcode", "stu_state",

@@ -1,6 +1,7 @@
 -- Roster changes from the run as of 2021-01-15 to the run as of 2021-04-15, per student.
-WITH before_rows AS ({student_roster AS OF 2021-01-15}),
-after_rows AS ({student_roster}),
+-- Lookups that find several values are compared by what they find.
+WITH before_rows AS ({student_roster AS OF 2021-01-15 MARKED}),
+after_rows AS ({student_roster MARKED}),
 b AS (SELECT pidm, list_sort(list_distinct(list({'id': id, 'first': first, 'last': last, 'name': name, 'email': email, 'deg_level': deg_level, 'college': college, 'program': program, 'prog_desc': prog_desc, 'major': major, 'partnership': partnership, 'coach': coach, 'credits': credits, 'credit_band': credit_band, 'gpa': gpa, 'recent_enrolled': recent_enrolled, 'graduation': graduation, 'campus': campus, 'school_year': school_year, 'transfer_ms': transfer_ms, 'career_advisor': career_advisor, 'car_218': car_218, 'stu_city': stu_city, 'zipcode': zipcode, 'stu_state': stu_state}))) AS all_rows,
        list_sort(list_distinct(list({'v': id}))) AS id,
        list_sort(list_distinct(list({'v': first}))) AS first,

@@ -21,7 +21,7 @@ from ..operators.relational import bounded_broadcast
 from ..sources.sinks import commit_folder, current_version, next_version, output_root
 from ..sources.tables import table_path
 from .report import run_student_roster
-from .roster import ROSTER_COLUMNS
+from .roster import ROSTER_COLUMNS, ReportRun, roster_inputs, roster_rows
 
 
 def _checksum() -> list[Column]:
@@ -111,10 +111,16 @@ def run_roster_changes_between_runs(spark: SparkSession, base_dir: str,
                                     before: _dt.date = _dt.date(2021, 1, 15),
                                     after: _dt.date = _dt.date(2021, 4, 15),
                                     cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Changes of the roster from the run as of ``before`` to the run as of ``after``."""
-    old = run_student_roster(spark, base_dir, cfg.with_(as_of=before))
-    new = run_student_roster(spark, base_dir, cfg.with_(as_of=after))
-    return roster_changes(old, new)
+    """Changes of the roster from the run as of ``before`` to the run as of ``after``.
+
+    Where the roster itself stops because a lookup finds several values, this job
+    goes on and compares what was found: one student with two programs in a past
+    term does not hide everyone's changes."""
+    def roster(as_of: _dt.date) -> DataFrame:
+        run = ReportRun.open(spark, base_dir, cfg.with_(as_of=as_of))
+        return roster_rows(roster_inputs(run), run.cfg, describe_several=True)
+
+    return roster_changes(roster(before), roster(after))
 
 
 def snapshot_history(snapshots: DataFrame) -> DataFrame:

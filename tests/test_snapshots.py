@@ -3,12 +3,15 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from termwise.config import DEFAULT_CONFIG
 from termwise.plans import snapshots
 from termwise.plans.report import run_student_roster
+from termwise.sources.tables import SCHEMAS
 from termwise.sqlref import reference_sql
 
 from .oracle import assert_same
@@ -93,6 +96,31 @@ def test_changes_between_runs_match_reference_sql(spark, data_root):
                 reference_sql("roster_changes_between_runs"))
 
 
+def test_changes_are_listed_although_a_lookup_finds_several_values(spark, tmp_path):
+    # Made-up students: 1 has two programs in the term in progress at the first date, 2 has
+    # two open applications at both dates, 3 has three at the first and two at the second.
+    terms = [(202090, "Fall 2020", 2021, dt.date(2020, 9, 10)), (202110, "Winter 2021", 2021, dt.date(2021, 1, 4)),
+             (202130, "Spring 2021", 2021, dt.date(2021, 4, 1)), (202160, "Summer 2021", 2021, dt.date(2021, 6, 20))]
+    contents = {
+        "term_calendar": [dict(term_code=c, term_desc=d, term_acyr_code=y, term_start_date=s) for c, d, y, s in terms],
+        "students": [dict(stu_pidm=p, stu_id=str(p), stu_last="Example") for p in (1, 2, 3)],
+        "enrollments": [dict(enr_pidm=p, enr_term_code=202110, enr_term_desc="Winter 2021", enr_program_code=program,
+                             enr_hours_bill=Decimal(10), enr_level_code="UG", enr_partnership_type="Pathways")
+                        for p, program in ((1, "BA X"), (1, "BA Y"), (2, "BA X"), (3, "BA X"))],
+        "gpa_lifetime": [dict(lgpa_pidm=1, lgpa_level_code="UG", lgpa_overall_earned=Decimal(175), lgpa_overall_gpa=Decimal(3))],
+        "gpa_terms": [dict(tgpa_pidm=1, tgpa_term_code=202090, tgpa_level_code="UG", tgpa_cumulative_hrs_earned=Decimal(175))],
+        "degree_applications": [dict(dap_pidm=p, dap_term_code=c, dap_term_desc=d) for p, c, d in (
+            (2, 202130, "Spring 2021"), (2, 202160, "Summer 2021"),
+            (3, 202110, "Winter 2021"), (3, 202130, "Spring 2021"), (3, 202160, "Summer 2021"))],
+    }
+    for name, schema in SCHEMAS.items():
+        values = [tuple(row.get(c) for c in schema.names) for row in contents.get(name, [])]
+        pq.write_table(spark.createDataFrame(values, schema).toArrow(), tmp_path / f"{name}.parquet")
+    changes = snapshots.run_roster_changes_between_runs(spark, str(tmp_path))
+    assert {tuple(map(str, r)) for r in changes.collect()} == {("1", "changed", "['graduation']"), ("3", "changed", "['graduation']")}
+    assert_same(changes, str(tmp_path), reference_sql("roster_changes_between_runs"))
+
+
 def test_damaged_files_are_never_published(spark, data_root, monkeypatch):
     folder = tempfile.mkdtemp(prefix="termwise-snap-")
     roster = run_student_roster(spark, os.path.join(data_root, "sf0.001"))
