@@ -8,6 +8,7 @@ only, so Catalyst keeps choosing the physical strategy.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -126,6 +127,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return df
 
 
+ROWS_PER_TASK = 250_000
+
+
+def bounded_tasks(df: DataFrame, rows: int = ROWS_PER_TASK) -> int:
+    """How many partitions hold about ``rows`` rows of ``df`` each, at least one per core.
+
+    Dealt into so many, a table never puts more into one task by growing. Counting a
+    stored Parquet table reads its footers only."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows))
+
+
 def dense_sequence(df: DataFrame, order: Sequence[str], name: str, buckets: int = 256) -> DataFrame:
     """Number all rows 1..N in ``order`` without funnelling them into one task.
 

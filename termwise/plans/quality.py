@@ -2,19 +2,21 @@
 quarantine of untrusted rows, contact standardisation, duplicate and orphan
 detection, and spelling audits of codes the report rules test exactly.
 
-Repeated rows are handled by grouping on all columns (map-side combined, so a
-value repeated a million times costs one partial count per task) and, where
-each copy must appear, regenerating the copies with ``explode``.
+Repeated rows are handled by grouping on all columns and, where each copy must
+appear, regenerating the copies with ``explode``. The quarantines first deal the
+rows by student into tasks of bounded size, which count them and meet the students
+table in the same shuffle; elsewhere rows are counted before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.relational import PAIR_CHUNK, bounded_broadcast, pairs_within_groups, row_hashes
+from ..operators.relational import PAIR_CHUNK, bounded_broadcast, bounded_tasks, pairs_within_groups, row_hashes
 from ..sources.sinks import output_root, write_atomically
 from ..sources.tables import SCHEMAS, STUDENT_KEY, TERM_KEY, Sources
 
@@ -100,57 +102,57 @@ def copies_of(groups: DataFrame, n: str, chunk: int = COPY_CHUNK) -> DataFrame:
         "__chunk", "__size", "__copy")
 
 
-def _quarantine(df: DataFrame, reason: Column, out_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def _quarantine(df: DataFrame, reason: Column, out_cols: list[str],
+                flagged: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
     """Split rows into (clean, quarantined-with-reason).
 
-    Rows with a reason are quarantined as they are. Of the rest, identical
-    rows are grouped: one copy is clean and the other ``n - 1`` are
-    quarantined as ``repeated_row``.
+    Identical rows are counted first; ``flagged`` then adds the columns that
+    ``reason`` reads. All ``n`` copies of a row with a reason are quarantined; of
+    any other row one copy is clean and ``n - 1`` are quarantined as ``repeated_row``.
     """
-    tagged = df.withColumn("__reason", reason)
-    flagged = tagged.where(F.col("__reason").isNotNull())
-    groups = (tagged.where(F.col("__reason").isNull()).drop("__reason")
-              .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")))
-    clean = groups.drop("__n")
-    copies = copies_of(groups.withColumn("__n", F.col("__n") - 1), "__n").withColumn("__reason", F.lit("repeated_row"))
-    quarantined = (flagged.select(*out_cols, F.col("__reason").alias("reason"))
-                   .unionByName(copies.select(*out_cols, F.col("__reason").alias("reason"))))
-    return clean, quarantined
-
-
-def _membership_flags(df: DataFrame, src: Sources, pidm: str, term: str) -> DataFrame:
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    tagged = flagged(groups).withColumn("__reason", reason)
+    clean = tagged.where(F.col("__reason").isNull()).select(*df.columns)
+    surplus = F.when(F.col("__reason").isNull(), F.col("__n") - 1).otherwise(F.col("__n"))
+    bad = tagged.select(*out_cols, F.coalesce("__reason", F.lit("repeated_row")).alias("reason"), surplus.alias("__n"))
+    return clean, copies_of(bad, "__n").drop("__n")
+
+
+def _membership_flags(df: DataFrame, src: Sources, pidm: str, term: str, tasks: int) -> DataFrame:
     terms = bounded_broadcast(src.term_calendar.select(F.col("term_code").alias("__kt")).distinct()
                               .withColumn("__term_ok", F.lit(True)))
-    studs = src.students.select(F.col("stu_pidm").alias("__kp")).distinct().withColumn("__stu_ok", F.lit(True))
+    studs = (src.students.select(F.col("stu_pidm").alias("__kp")).repartition(tasks, "__kp").distinct()
+             .withColumn("__stu_ok", F.lit(True)))
     out = df.join(terms, F.col(term) == F.col("__kt"), "left").drop("__kt")
     return out.join(studs, F.col(pidm) == F.col("__kp"), "left").drop("__kp")
 
 
+def _quarantine_by_student(df: DataFrame, src: Sources, pidm: str, term: str, reason: Column,
+                           out_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`_quarantine` with the term and student known to ``reason`` as ``__term_ok``
+    and ``__stu_ok``. Rows and students are dealt alike, so each row is shuffled once."""
+    tasks = bounded_tasks(df)
+    return _quarantine(df.repartition(tasks, pidm), reason, out_cols,
+                       lambda rows: _membership_flags(rows, src, pidm, term, tasks))
+
+
 def split_enrollments(src: Sources) -> tuple[DataFrame, DataFrame]:
     """(clean enrollments, quarantined rows with reason)."""
-    enr = src.enrollments
-    cols = enr.columns
-    flagged = _membership_flags(enr, src, "enr_pidm", "enr_term_code")
     reason = (F.when(F.col("enr_pidm").isNull() | F.col("enr_term_code").isNull(), F.lit("null_key"))
               .when(F.col("__term_ok").isNull(), F.lit("unknown_term"))
               .when(F.col("__stu_ok").isNull(), F.lit("unknown_student")))
-    clean, bad = _quarantine(flagged.select(*cols, reason.alias("__pre")), F.col("__pre"),
-                             ["enr_pidm", "enr_term_code", "enr_program_code", "enr_activity_ts"])
-    return clean.drop("__pre"), bad
+    return _quarantine_by_student(src.enrollments, src, "enr_pidm", "enr_term_code", reason,
+                                  ["enr_pidm", "enr_term_code", "enr_program_code", "enr_activity_ts"])
 
 
 def split_registrations(src: Sources) -> tuple[DataFrame, DataFrame]:
     """(clean registrations, quarantined rows with reason)."""
-    reg = src.registrations
-    cols = reg.columns
-    flagged = _membership_flags(reg, src, "reg_pidm", "reg_term_code")
     reason = (F.when(F.col("reg_pidm").isNull() | F.col("reg_term_code").isNull(), F.lit("null_key"))
               .when(F.col("__term_ok").isNull(), F.lit("unknown_term"))
               .when(F.col("__stu_ok").isNull(), F.lit("unknown_student"))
               .when(F.col("reg_crse_status_code").isNull(), F.lit("null_status")))
-    clean, bad = _quarantine(flagged.select(*cols, reason.alias("__pre")), F.col("__pre"),
-                             ["reg_pidm", "reg_term_code", "reg_crn", "reg_loaded_ts"])
-    return clean.drop("__pre"), bad
+    return _quarantine_by_student(src.registrations, src, "reg_pidm", "reg_term_code", reason,
+                                  ["reg_pidm", "reg_term_code", "reg_crn", "reg_loaded_ts"])
 
 
 def write_split(spark: SparkSession, clean: DataFrame, bad: DataFrame, table: str,

@@ -4,10 +4,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from termwise.operators.relational import ROWS_PER_TASK
 from termwise.plans import quality
 from termwise.sources.sinks import current_version
-from termwise.sources.tables import Sources
+from termwise.sources.tables import STUDENT_KEY, Sources
 from termwise.sqlref import reference_sql
 
 from .oracle import assert_same
@@ -51,8 +53,28 @@ def test_quarantine_is_complete(spark, data_root, table, runner, folder):
     assert spark.read.parquet(current_version(spark, f"{out}/clean/{table}")).count() == n_clean
 
 
+@pytest.mark.parametrize("table,split", [
+    ("registrations", quality.split_registrations),
+])
+def test_quarantine_tasks_are_bounded_whatever_the_session_sets(spark, data_root, table, split):
+    # Made-up rows of as many students, all clean but for the copy of the first.
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    key, n = STUDENT_KEY[table], 2 * ROWS_PER_TASK
+    students = spark.range(n).select(F.col("id").alias("stu_pidm"))
+    row = src.table(table).dropna().limit(1)
+    rows = spark.range(-1, n).crossJoin(row).withColumn(key, F.greatest("id", F.lit(0))).drop("id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        clean, bad = split(src.with_tables(students=students, **{table: rows}))
+        sizes = [r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == n and max(sizes) < 1.1 * ROWS_PER_TASK
+        assert [(r[0], r.reason) for r in bad.collect()] == [(0, "repeated_row")]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_load_fails_on_a_retyped_column(spark, data_root):
-    from pyspark.sql import functions as F
     from termwise.sources.tables import SchemaMismatch
     base = os.path.join(data_root, "sf0.001")
     folder = tempfile.mkdtemp(prefix="termwise-retyped-")
