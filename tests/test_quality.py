@@ -54,6 +54,7 @@ def test_quarantine_is_complete(spark, data_root, table, runner, folder):
 
 
 @pytest.mark.parametrize("table,split", [
+    ("enrollments", quality.split_enrollments),
     ("registrations", quality.split_registrations),
 ])
 def test_quarantine_tasks_are_bounded_whatever_the_session_sets(spark, data_root, table, split):
