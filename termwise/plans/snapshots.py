@@ -81,12 +81,14 @@ def run_roster_snapshot_export(spark: SparkSession, base_dir: str, out_dir: str
 
 
 def _per_student(roster: DataFrame) -> DataFrame:
-    """Per pidm: the sorted set of its roster rows and, per column, the sorted
-    set of its values (wrapped so NULL counts as a value)."""
+    """Per pidm: the sorted set of its roster rows."""
     cols = [c for c in ROSTER_COLUMNS if c != "pidm"]
-    aggs = [F.array_sort(F.collect_set(F.struct(*cols))).alias("__rows")]
-    aggs += [F.array_sort(F.collect_set(F.struct(F.col(c).alias("v")))).alias(c) for c in cols]
-    return roster.groupBy("pidm").agg(*aggs)
+    return roster.groupBy("pidm").agg(F.array_sort(F.collect_set(F.struct(*cols))).alias("__rows"))
+
+
+def _values(rows: str, column: str) -> Column:
+    """The sorted set of a column's values in a student's rows; NULL counts as a value."""
+    return F.array_sort(F.array_distinct(F.transform(F.col(rows), lambda row: row[column])))
 
 
 def roster_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def roster_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     pidm = F.coalesce(F.col("b.pidm"), F.col("a.pidm"))
     change = (F.when(F.col("b.pidm").isNull(), "added").when(F.col("a.pidm").isNull(), "removed")
               .when(F.col("b.__rows") != F.col("a.__rows"), "changed"))
-    diffs = F.filter(F.array(*[F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")), F.lit(c)) for c in cols]),
+    diffs = F.filter(F.array(*[F.when(~_values("b.__rows", c).eqNullSafe(_values("a.__rows", c)), F.lit(c)) for c in cols]),
                      lambda x: x.isNotNull())
     out = joined.select(pidm.alias("pidm"), change.alias("change"),
                         F.when(change == "changed", diffs).otherwise(F.array().cast("array<string>"))
