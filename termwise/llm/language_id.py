@@ -115,9 +115,9 @@ def identify_languages(records: DataFrame, model: tuple[list[str], np.ndarray],
     scores, names = _text_scores(records.sparkSession.sparkContext.broadcast(table)), [*names, UNKNOWN]
     own = {k: free_name(records, f"evidence_{k}") for k in ("text", "host", "suffix", "declared", "host_n", "suffix_n", "declared_n")}
     known = records.withColumns({own["text"]: scores(text), own["host"]: host, own["suffix"]: F.substring_index(host, ".", -1), own["declared"]: declared})
-    tally = checkpointed(known.where(F.col(own["text"]).isNotNull())
-                         .groupBy(*[F.col(own[k]) for k in ("host", "suffix", "declared")], _best(F.col(own["text"]), names).alias("language"))
-                         .agg(F.count("*").alias("n")))
+    # Texts without a language are left out of the stored counts: a filter on the scores would compute them a second time.
+    tally = checkpointed(known.groupBy(*[F.col(own[k]) for k in ("host", "suffix", "declared")], _best(F.col(own["text"]), names).alias("language"))
+                         .agg(F.count("*").alias("n"))).where("language is not null")
     totals = dict(tally.groupBy("language").agg(F.sum("n")).collect())
     share = np.array([totals.get(name, 0) + 1.0 for name in names])
     for key in ("host", "suffix", "declared"):

@@ -11,12 +11,16 @@ is within the allowed distance, so a point's documents are linked to a single
 one of them: a group of copies costs rows in proportion to its size, never to
 its square. One fingerprint emits each point once, so no point can gather more
 than a small share of the rows, however large a group of near copies is.
+
+A fingerprint emits hundreds of points, and most have no neighbour. So only those
+emit any that agree with another in three of a few pieces of their bits, as all
+neighbours do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -77,6 +81,20 @@ def _array(masks: list[int]) -> Column:
     return F.split(F.lit(",".join(signed)), ",").cast("array<bigint>")
 
 
+def with_possible_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint that may differ from another in at most ``max_bits`` bits.
+
+    So many bits lie in at most as many of ``max_bits + 3`` pieces, so neighbours agree
+    in three pieces. Others seldom do, as three pieces are half of the bits for three
+    bits: of a million random fingerprints, one in 200 stays without a neighbour."""
+    ends = [BITS * n // (max_bits + 3) for n in range(max_bits + 4)]
+    pieces = [(1 << end) - (1 << start) for start, end in pairwise(ends)]
+    parts = (prints.select("fingerprint", F.explode(_array([sum(three) for three in combinations(pieces, 3)])).alias("mask"))
+             .select("fingerprint", F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), "mask").alias("part")))
+    shared = parts.groupBy("part").agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most")).where("least < most")
+    return parts.join(shared, "part", "left_semi").select("fingerprint").distinct()
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (``node``, ``hub``) that join all fingerprints of the column
     ``fingerprint`` that differ in at most ``max_bits`` bits, directly or
@@ -85,7 +103,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     flips = _array(short + far)
     # Each row becomes hundreds: a fixed number of tasks, as a count fitted to the short rows would be far too small.
     # Dealt by the fingerprint itself, rows that an aggregate has dealt so before would stay in the few tasks they are in.
-    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fingerprint"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = with_possible_neighbours(prints, max_bits).repartition(tasks, F.xxhash64("fingerprint"))
     own = F.when(F.bit_count("fingerprint") % 2 == 1, flips).otherwise(_array(short)) if far else flips
     # A flip's number takes two bytes in the shuffle, where the fingerprint would take eight; both lead back to it.
     met = (spread.select("fingerprint", F.posexplode(own).alias("number", "flip"))

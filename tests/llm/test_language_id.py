@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from termwise.llm import language_id
 from termwise.llm.language_id import identify_languages, train_trigrams
 from termwise.llm.markup import declared_language, host, plain_text
 
@@ -34,6 +35,18 @@ def test_held_out_accuracy_and_evidence_beside_the_text(spark):
     assert (got[1001], got[1002], got[1003], got[1004], got[1005], got[1006]) == ("de", "und", "und", "und", "de", "und")
 
 
+def test_texts_are_scored_once_for_the_counts(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(language_id, "checkpointed", stored)
+    identify(spark, [(1, "the", "en", None)], train_trigrams(spark.createDataFrame([("the", "en")], "text string, lang string")))
+    assert plans[0].count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "text string, lang string")
     model = train_trigrams(none)

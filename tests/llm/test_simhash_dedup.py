@@ -3,7 +3,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from termwise.llm.simhash_dedup import fingerprint_links, keep_one_of_each, near_duplicates, simhash
+from termwise.llm.simhash_dedup import fingerprint_links, keep_one_of_each, near_duplicates, simhash, with_possible_neighbours
 from termwise.operators.components import connected_components
 
 
@@ -61,6 +61,14 @@ def test_links_join_exactly_the_fingerprints_within_the_distance(spark):
         assert groups(lambda v: found.get(v, signed(v))) == groups(want.get)
 
 
+def test_fingerprints_far_from_all_others_emit_nothing(spark):
+    rng = random.Random(3)
+    values = [rng.getrandbits(64) for _ in range(2000)]
+    near = [values[0], values[0] ^ 1 << 63 ^ 1 << 31 ^ 1, values[1], values[1] ^ 1 << 40]
+    prints = spark.createDataFrame([(signed(v),) for v in {*values, *near}], "fingerprint long")
+    assert sorted(r.fingerprint for r in with_possible_neighbours(prints, 3).collect()) == sorted(map(signed, near))
+
+
 def test_near_duplicates_with_nulls_repeats_and_clashing_names(spark):
     long_text = " ".join(f"w{i}" for i in range(3000))
     rows = [(7, long_text, 1), (3, long_text.upper(), 2), (3, long_text, 3), (9, None, 4), (8, "", 5), (None, "alone here now", 6), (11, "quite another text", 7)]
