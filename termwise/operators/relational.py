@@ -133,9 +133,13 @@ ROWS_PER_TASK = 250_000
 def bounded_tasks(df: DataFrame, rows: int = ROWS_PER_TASK) -> int:
     """How many partitions hold about ``rows`` rows of ``df`` each, at least one per core.
 
-    Dealt into so many, a table never puts more into one task by growing. Counting a
-    stored Parquet table reads its footers only."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows))
+    They are no more than Spark deals rows into without sorting them first
+    (``spark.shuffle.sort.bypassMergeThreshold``): to sort, a task holds all the rows it
+    has read, which are millions in a well compressed file. Tables too large for that
+    many put more rows into each. Counting a stored Parquet table reads its footers only."""
+    context = df.sparkSession.sparkContext
+    unsorted = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(context.defaultParallelism, min(math.ceil(df.count() / rows), unsorted))
 
 
 def dense_sequence(df: DataFrame, order: Sequence[str], name: str, buckets: int = 256) -> DataFrame:

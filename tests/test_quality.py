@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from termwise.operators.relational import ROWS_PER_TASK
+from termwise.operators.relational import ROWS_PER_TASK, bounded_tasks
 from termwise.plans import quality
 from termwise.sources.sinks import current_version
 from termwise.sources.tables import STUDENT_KEY, Sources
@@ -75,6 +75,11 @@ def test_quarantine_tasks_are_bounded_whatever_the_session_sets(spark, data_root
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_large_tables_are_dealt_without_a_sort(spark):
+    assert bounded_tasks(spark.range(150), rows=1) == 150
+    assert bounded_tasks(spark.range(1000), rows=1) == 200
+
+
 def test_load_fails_on_a_retyped_column(spark, data_root):
     from termwise.sources.tables import SchemaMismatch
     base = os.path.join(data_root, "sf0.001")
